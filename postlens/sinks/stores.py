@@ -137,16 +137,18 @@ def write_search_index(
 ) -> None:
     """Upsert rows into the search index, one document per post id.
 
-    Within a batch the most recently received version of an id is sent, so
-    the result does not depend on write order.
+    Live, the most recently received version of an id in the batch is sent,
+    so the result does not depend on write order.  In files mode every row
+    received is kept with its arrival position and the index is the latest
+    row per id (`read_store`).
     """
-    docs = latest_by_key(rows.select(*POST_COLUMNS, *ARRIVAL_ORDER), "id", ARRIVAL_ORDER)
     if mode == MODE_LIVE:
+        docs = latest_by_key(rows.select(*POST_COLUMNS, *ARRIVAL_ORDER), "id", ARRIVAL_ORDER)
         docs.select(*POST_COLUMNS).write.format(ES_FORMAT).options(**search_index_options(sink)).mode(
             "append"
         ).save()
         return
-    _overwrite_batch(_with_batch(docs, batch_id), store_path(root, sink))
+    _overwrite_batch(_with_batch(rows.select(*POST_COLUMNS, *ARRIVAL_ORDER), batch_id), store_path(root, sink))
 
 
 def write_document_store(
@@ -208,9 +210,14 @@ def fan_out(
     return spark.createDataFrame(report, "name string, engine string, written boolean, rows_sent bigint")
 
 
+def read_store_rows(spark: SparkSession, sink: Sink, root: str) -> DataFrame:
+    """Every row a files-mode store has received."""
+    return spark.read.parquet(store_path(root, sink))
+
+
 def read_store(spark: SparkSession, sink: Sink, root: str) -> DataFrame:
     """Contents of a files-mode store; the search index is keyed by id."""
-    rows = spark.read.parquet(store_path(root, sink))
+    rows = read_store_rows(spark, sink, root)
     if sink.engine == "elasticsearch":
         return latest_by_key(rows.select(*POST_COLUMNS, *ARRIVAL_ORDER), "id", ARRIVAL_ORDER)
     return rows

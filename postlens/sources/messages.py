@@ -22,16 +22,22 @@ def read_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_post_messages_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    """The log as a stream over a folder (or glob) of Parquet files.
+    """The log as a stream over a folder of Parquet files.
 
-    The file source records every file it has consumed in the query's
-    checkpoint, so a restart neither skips nor repeats a message.
+    `file_glob` restricts the files taken from the folder.  The file source
+    records every file it has consumed in the query's checkpoint, so a
+    restart neither skips nor repeats a message.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path).select(*MESSAGE_COLUMNS)
 
 
