@@ -23,7 +23,7 @@ from postlens.operators.geocode import import_cache, locate
 from postlens.operators.parse import parse_messages
 from postlens.operators.topics import phrase_words
 from postlens.schemas import POST_COLUMNS
-from postlens.sources.messages import read_post_messages
+from postlens.sources.messages import read_post_messages, spread_for_parsing
 from postlens.sources.settings import (
     TopicRule,
     collect_sinks,
@@ -98,7 +98,7 @@ def stage_log(
     Valid rows carry the flat post columns; rejected rows carry the payload
     and the reason, for the quarantine.
     """
-    parsed = parse_messages(messages)
+    parsed = parse_messages(spread_for_parsing(messages))
     keep = ("kind", "post_id", "timestamp_text", "reason", "value")
     flat = tagged_posts(flatten_valid(parsed, keep=keep), rules, words)
     valid = F.col("reason").isNull()

@@ -41,6 +41,21 @@ def read_post_messages_stream(
     return reader.parquet(path).select(*MESSAGE_COLUMNS)
 
 
+def spread_for_parsing(messages: DataFrame) -> DataFrame:
+    """Give the parse at least one task per core.
+
+    A log stored as a few large files (one row group each) reads as a few
+    splits; parsing JSON is the expensive step, so such an input is
+    hash-partitioned by log position first.  Logs already split into many
+    files are left as they are (no shuffle).
+    """
+    spark = messages.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= target:
+        return messages
+    return messages.repartition(target * 2, "kafka_partition", "kafka_offset")
+
+
 def kafka_stream_options(
     bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
 ) -> dict[str, str]:

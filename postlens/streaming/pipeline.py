@@ -25,6 +25,7 @@ from postlens.operators.enrich import flatten_valid, tagged_posts
 from postlens.operators.geocode import locate
 from postlens.operators.parse import parse_messages
 from postlens.sinks.stores import MODE_FILES, Sink, fan_out
+from postlens.sources.messages import spread_for_parsing
 from postlens.sources.settings import TopicRule
 from postlens.streaming.geocode import IncrementalCache
 
@@ -45,7 +46,7 @@ class StreamSettings:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings: StreamSettings, cache: IncrementalCache) -> None:
     """Enrich one micro-batch and write it everywhere (idempotent per batch id)."""
-    parsed = parse_messages(batch)
+    parsed = parse_messages(spread_for_parsing(batch))
     keep = ("reason", "value")
     flat = tagged_posts(flatten_valid(parsed, keep=keep), settings.rules, settings.phrase_words).persist()
     try:

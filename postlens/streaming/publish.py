@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import resolve_text, tokens
 from postlens.operators.parse import parse_messages
 from postlens.operators.topics import tracked_expression
+from postlens.sources.messages import spread_for_parsing
 
 
 def tracked_messages(messages: DataFrame, phrase_words: list[list[str]]) -> DataFrame:
@@ -16,7 +17,7 @@ def tracked_messages(messages: DataFrame, phrase_words: list[list[str]]) -> Data
     Any JSON object with a resolved text qualifies, valid post or not;
     notices and unparsable payloads are never forwarded.
     """
-    parsed = parse_messages(messages)
+    parsed = parse_messages(spread_for_parsing(messages))
     text = resolve_text(F.col("p"))
     keep = F.col("is_object") & text.isNotNull() & tracked_expression(tokens(text), phrase_words)
     return parsed.where(keep).select("kafka_partition", "kafka_offset", "value")
