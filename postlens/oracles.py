@@ -1,7 +1,32 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each statement reads the input tables registered as views under their own
-names and is compared with the Spark job in the tests.
+names.  The statements live beside the code they describe
+(`operators/parse_sql.py`, `operators/geocode_sql.py`); this module only
+collects them by job name.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from postlens.operators import geocode_sql as G
+from postlens.operators import parse_sql as P
+
+ORACLE_SQL: dict[str, str] = {
+    "conform_posts": P.CONFORM_POSTS_SQL,
+    "parse_posts": P.PARSE_POSTS_SQL,
+    "rejected_messages": P.REJECTED_MESSAGES_SQL,
+    "rejected_reason_counts": P.REJECTED_REASON_COUNTS_SQL,
+    "resolve_text": P.RESOLVE_TEXT_SQL,
+    "classify_source": P.CLASSIFY_SOURCE_SQL,
+    "project_post": P.PROJECT_POST_SQL,
+    "count_entities": P.COUNT_ENTITIES_SQL,
+    "flatten_author": P.FLATTEN_AUTHOR_SQL,
+    "flag_sensitive": P.FLAG_SENSITIVE_SQL,
+    "format_event_time": P.FORMAT_EVENT_TIME_SQL,
+    "late_arrivals_report": P.LATE_ARRIVALS_REPORT_SQL,
+    "dedupe_redeliveries": P.DEDUPE_REDELIVERIES_SQL,
+    "import_cache": G.IMPORT_CACHE_SQL,
+    "extract_geocodes": G.EXTRACT_GEOCODES_SQL,
+    "update_cache": G.UPDATE_CACHE_SQL,
+    "track_phrases": G.TRACK_PHRASES_SQL,
+    "load_topic_rules": G.LOAD_TOPIC_RULES_SQL,
+    "load_sink_registry": G.LOAD_SINK_REGISTRY_SQL,
+}
