@@ -16,6 +16,9 @@ join would send all of those rows to a single task.
 - every other row joins the remaining keys through a normal shuffle.  Rows of
   hot keys and rows without a key get a unique join key derived from their own
   columns, so they spread evenly over the shuffle and match nothing.
+
+The per-key table is written once to the work folder (it is read by three
+branches of the plan), which also cuts its lineage.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.config import new_run_dir
+
 HOT_KEY_SHARE = 1e-4
 
 _HOT_KEY = "__hot_key"
@@ -43,6 +48,12 @@ def attach_by_key(
     result has exactly the rows of `left`.
     """
     values = [c for c in per_key.columns if c not in (key, rows_col)]
+    # The per-key table feeds three branches (threshold, hot, cold); write it
+    # once so its joins against large lookup tables run once.
+    spark = per_key.sparkSession
+    path = new_run_dir(spark, "lookup")
+    per_key.write.parquet(path)
+    per_key = spark.read.parquet(path)
     total = per_key.select(F.coalesce(F.sum(rows_col), F.lit(0))).scalar()
     threshold = total * F.lit(hot_share)
     is_hot = F.col(rows_col) >= threshold
