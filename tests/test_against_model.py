@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import timezone
 
 import pytest
 
@@ -110,8 +111,8 @@ def test_author_sessions(spark, case):
         want.add((user, start, prev, n))
     got = set()
     for r in jobs.author_sessions(spark, folder).collect():
-        s = int(r["session_start"].replace(tzinfo=__import__("datetime").timezone.utc).timestamp() * 1000)
-        e = int(r["session_end"].replace(tzinfo=__import__("datetime").timezone.utc).timestamp() * 1000)
+        s = int(r["session_start"].replace(tzinfo=timezone.utc).timestamp() * 1000)
+        e = int(r["session_end"].replace(tzinfo=timezone.utc).timestamp() * 1000)
         got.add((r["user_name"], s, e, r["posts"]))
     assert got == want
 
@@ -160,3 +161,84 @@ def test_nearest_place_brute_force(spark, case):
     for i, (d, k) in want.items():
         assert got[i][1] == k
         assert got[i][0] == pytest.approx(d, rel=1e-9, abs=1e-9)
+
+
+def test_publish_tracked_posts(spark, case):
+    import json as _json
+
+    from model import text_of, tokens
+
+    folder, model = case
+    want = set()
+    for m in model.messages:
+        try:
+            d = _json.loads(m["value"])
+        except ValueError:
+            continue
+        if not isinstance(d, dict) or text_of(d) is None or not isinstance(text_of(d), str):
+            continue
+        toks = set(tokens(text_of(d)))
+        if any(all(w in toks for w in ws) for ws in model.phrases):
+            want.add((m["kafka_partition"], m["kafka_offset"], m["value"]))
+    got = set(_rows(jobs.publish_tracked_posts(spark, folder), ["kafka_partition", "kafka_offset", "value"]))
+    assert got == want
+
+
+def test_author_latest_profile(spark, case):
+    folder, model = case
+    by_user = {}
+    for r in model.rows:
+        by_user.setdefault(r["user_name"], []).append(r)
+    want = {}
+    for user, rows in by_user.items():
+        latest = max(rows, key=lambda r: (int(r["timestamp"]), r["_arrival"]))
+        times = [int(r["timestamp"]) for r in rows]
+        want[user] = (latest["followers"], latest["friends"], latest["verified"], latest["geo_enabled"],
+                      len({r["id"] for r in rows}), min(times), max(times))
+    def to_ms(t):
+        return int(t.replace(tzinfo=timezone.utc).timestamp() * 1000)
+
+    got = {}
+    for r in jobs.author_latest_profile(spark, folder).collect():
+        got[r["user_name"]] = (r["followers"], r["friends"], r["verified"], r["geo_enabled"], r["posts"],
+                               to_ms(r["first_seen"]), to_ms(r["last_seen"]))
+    assert got == want
+
+
+def test_approximate_reports_within_bounds(spark, case):
+    folder, model = case
+    current = model.current()
+    authors, followers = {}, {}
+    for r in current:
+        for t in r["topics"]:
+            authors.setdefault(t, set()).add(r["user_name"])
+            followers.setdefault(t, []).append(r["followers"])
+    got = {r["topic"]: r["authors"] for r in jobs.approx_distinct_authors_per_topic(spark, folder).collect()}
+    assert set(got) == set(authors)
+    for t, names in authors.items():
+        assert abs(got[t] - len(names)) <= 0.05 * len(names)
+    for r in jobs.approx_follower_quantiles_per_topic(spark, folder).collect():
+        values = sorted(followers[r["topic"]])
+        n = len(values)
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_topic_leaderboard_rolling(spark, case):
+    folder, model = case
+    as_of = 1778112000000
+    from model import table
+
+    stores = [(s["name"], s["time_minutes"]) for s in table(folder, "sink_registry") if s["time_minutes"] is not None]
+    names = list(dict.fromkeys(r["name"] for r in model.rules))
+    want = set()
+    for store, minutes in stores:
+        counts = {n: sum(1 for r in model.current() if n in r["topics"] and int(r["timestamp"]) >= as_of - minutes * 60000)
+                  for n in names}
+        distinct = sorted(set(counts.values()), reverse=True)
+        for n, c in counts.items():
+            want.add((store, n, c, distinct.index(c) + 1))
+    got = set(_rows(jobs.topic_leaderboard_rolling(spark, folder), ["sink_name", "topic", "posts", "rank"]))
+    assert got == want
