@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.text import is_blank
 from postlens.functions.time import (
     HOUR_MS,
     MINUTE_MS,
@@ -338,10 +339,11 @@ def approx_top_locations(valid: DataFrame, k: int = 20) -> DataFrame:
     Counts are exact (a partial aggregation per key) and the top k is taken
     with a distributed ordered limit, which satisfies any looser estimate.
     """
-    keyed = valid.where(F.col("profile_location").isNotNull() & F.col("address_key").isNotNull())
-    from postlens.functions.text import is_blank
-
-    keyed = keyed.where(~is_blank(F.col("address_key")))
+    keyed = valid.where(
+        F.col("profile_location").isNotNull()
+        & F.col("address_key").isNotNull()
+        & ~is_blank(F.col("address_key"))
+    )
     counts = keyed.groupBy("address_key").agg(F.count(F.lit(1)).alias("posts"))
     return counts.orderBy(F.col("posts").desc(), F.col("address_key").asc()).limit(k)
 

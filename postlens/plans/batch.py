@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.geocode import cache_misses, geocode_addresses
-from postlens.plans.inputs import Inputs
+from postlens.operators.geocode import cache_misses, geocode_addresses, locate
+from postlens.plans.inputs import INTERNAL_COLUMNS, Inputs
+from postlens.schemas import POST_COLUMNS
 from postlens.sinks.archive import read_by_day, write_by_day
 
 
@@ -47,10 +48,6 @@ def run_enrich_batch(spark: SparkSession, inputs: Inputs, root: str) -> BatchRes
     cache = spark.read.parquet(cache_path).select("address_key", "lon", "lat")
     # Posts are located against the cache version just written, so every
     # profile key is resolved once and read back, never resolved again.
-    from postlens.operators.geocode import locate
-    from postlens.plans.inputs import INTERNAL_COLUMNS
-    from postlens.schemas import POST_COLUMNS
-
     located = locate(inputs.valid_posts, cache, spark.createDataFrame([], inputs.gazetteer.schema))
     enriched = located.select(*POST_COLUMNS, *[c for c in INTERNAL_COLUMNS if c not in POST_COLUMNS])
     write_by_day(enriched, archive_path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.config import new_run_dir
+from postlens.functions.geo import point_or_null
 from postlens.operators import analytics as A
 from postlens.operators.archive import current_posts, dedupe_redeliveries as _dedupe
 from postlens.operators.enrich import post_rows
@@ -21,17 +22,21 @@ from postlens.operators.geocode import (
     cache_misses as _cache_misses,
     extract_geocodes as _extract,
     geocode_addresses as _geocode_addresses,
+    key_counts,
     lookup_locations as _lookup,
     normalize_addresses as _normalize,
     reject_zero_point as _reject_zero,
     update_cache as _update_cache,
 )
+from postlens.operators.joins import attach_by_key
 from postlens.operators.spatial import geo_clusters, nearest_places
 from postlens.operators.topics import keyword_hit_counts as _keyword_hits
+from postlens.plans.batch import run_enrich_batch
 from postlens.plans.inputs import Inputs, inputs_for
 from postlens.schemas import POST_COLUMNS
 from postlens.sinks import retention
-from postlens.sinks.snapshots import publish_snapshot
+from postlens.sinks.archive import merge_keyed_archive, read_day_counts, write_by_day
+from postlens.sinks.snapshots import publish_snapshot, read_snapshot
 from postlens.sinks.stores import (
     MODE_FILES,
     fan_out,
@@ -42,6 +47,7 @@ from postlens.sinks.stores import (
 )
 from postlens.sources.settings import load_sink_registry as _load_sinks
 from postlens.sources.settings import track_phrases as _track_phrases
+from postlens.streaming.publish import publish_messages, tracked_messages
 
 KEY = ["kafka_partition", "kafka_offset"]
 
@@ -89,8 +95,6 @@ def track_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relay every payload unchanged to an outgoing folder; return what was sent."""
-    from postlens.streaming.publish import publish_messages
-
     inp = _inputs(spark, tables_dir)
     path = new_run_dir(spark, "publish_raw")
     publish_messages(inp.messages, path)
@@ -99,8 +103,6 @@ def publish_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_tracked_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forward the raw messages whose text matches a tracked phrase."""
-    from postlens.streaming.publish import publish_messages, tracked_messages
-
     inp = _inputs(spark, tables_dir)
     path = new_run_dir(spark, "publish_tracked_posts")
     publish_messages(tracked_messages(inp.messages, inp.phrase_words), path)
@@ -233,10 +235,6 @@ def split_point(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geocode_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the cache from the dump and the reply log; locate profile-only posts."""
-    from postlens.functions.geo import point_or_null
-    from postlens.operators.joins import attach_by_key
-    from postlens.operators.geocode import key_counts
-
     inp = _inputs(spark, tables_dir)
     cache = _update_cache(inp.cache, _extract(inp.table("geocoder_responses")))
     posts = inp.valid_posts.where(
@@ -263,8 +261,6 @@ def enrich_posts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     with its reason.  The cache written is the imported dump plus every
     profile key resolved here (negatives included).
     """
-    from postlens.plans.batch import run_enrich_batch
-
     result = run_enrich_batch(spark, _inputs(spark, tables_dir), new_run_dir(spark, "enrich"))
     return result.archive.select(*POST_COLUMNS)
 
@@ -315,8 +311,6 @@ def fan_out_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_time_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the archive partitioned by UTC event day; report rows per day."""
-    from postlens.sinks.archive import read_day_counts, write_by_day
-
     path = new_run_dir(spark, "archive_by_day")
     write_by_day(_inputs(spark, tables_dir).enriched, path)
     return read_day_counts(spark, path)
@@ -349,13 +343,9 @@ def expire_rolling_stores(
 
 def archive_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the post rows into a keyed archive (latest received version per id)."""
-    from postlens.sinks.archive import merge_keyed_archive
-
     inp = _inputs(spark, tables_dir)
     store = new_run_dir(spark, "keyed_archive")
     merge_keyed_archive(spark, store, inp.enriched)
-    from postlens.sinks.snapshots import read_snapshot
-
     return read_snapshot(spark, store).select(*POST_COLUMNS)
 
 
