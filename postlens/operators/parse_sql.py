@@ -152,3 +152,33 @@ REJECTED_REASON_COUNTS_SQL = CONFORMED_MESSAGES + """
 SELECT date_trunc('hour', kafka_ts) AS hour_start, reason, count(*)::BIGINT AS messages
 FROM c WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+# Lower-cased text as Spark lowers it: a capital dotted I becomes i followed
+# by a combining dot, which is spelled out before DuckDB's lower.
+_LOWERED = "lower(replace(text, 'İ', 'i̇'))"
+
+TAG_TOPICS_SQL = CONFORMED_MESSAGES + """
+, rules AS (
+    SELECT list(struct_pack(name := name, keywords := keywords) ORDER BY rule_order) AS r FROM topic_rules
+)
+SELECT kafka_partition, kafka_offset,
+       coalesce([x.name FOR x IN (SELECT r FROM rules)
+                 IF len([k FOR k IN x.keywords IF contains(lt, k)]) > 0], []) AS topics
+FROM (SELECT kafka_partition, kafka_offset, """ + _LOWERED + """ AS lt FROM v)
+"""
+
+FILTER_TRACKED_SQL = CONFORMED_MESSAGES + """
+, phrases AS (
+    SELECT list(w) AS ws FROM (
+        SELECT list_filter(regexp_split_to_array(lower(p), '[^\\p{L}\\p{N}]+'), lambda t: t <> '') AS w
+        FROM (SELECT unnest(topics) AS p FROM topic_rules)
+    ) WHERE len(w) > 0
+)
+SELECT kafka_partition, kafka_offset, id
+FROM (
+    SELECT kafka_partition, kafka_offset, id,
+           list_filter(regexp_split_to_array(""" + _LOWERED + """, '[^\\p{L}\\p{N}]+'), lambda t: t <> '') AS toks
+    FROM v
+)
+WHERE len([w FOR w IN (SELECT ws FROM phrases) IF list_has_all(toks, w)]) > 0
+"""

@@ -15,6 +15,8 @@ ORACLE_SQL: dict[str, str] = {
     "rejected_messages": P.REJECTED_MESSAGES_SQL,
     "rejected_reason_counts": P.REJECTED_REASON_COUNTS_SQL,
     "resolve_text": P.RESOLVE_TEXT_SQL,
+    "tag_topics": P.TAG_TOPICS_SQL,
+    "filter_tracked": P.FILTER_TRACKED_SQL,
     "classify_source": P.CLASSIFY_SOURCE_SQL,
     "project_post": P.PROJECT_POST_SQL,
     "count_entities": P.COUNT_ENTITIES_SQL,
