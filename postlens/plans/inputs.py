@@ -11,6 +11,7 @@ not from the raw log.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.config import work_dir
+from postlens.operators.archive import current_posts
 from postlens.operators.enrich import LOG_COLUMNS, flatten_valid, tagged_posts
 from postlens.operators.geocode import import_cache, locate
 from postlens.operators.parse import parse_messages
@@ -154,20 +156,29 @@ class Inputs:
     def gazetteer(self) -> DataFrame:
         return self.table("gazetteer")
 
-    @cached_property
-    def staged(self) -> DataFrame:
-        """The staged log: every message, parsed once (see `stage_log`)."""
+    def _materialized(self, name: str, tables: tuple[str, ...], write: Callable[[str], None]) -> DataFrame:
+        """Write a derived table once per session and input version; read it back."""
         key = (
             self.spark.sparkContext.applicationId,
-            _fingerprint(table_path(self.tables_dir, "post_messages")),
+            name,
+            tuple(_fingerprint(table_path(self.tables_dir, t)) for t in tables),
             tuple(self.rules),
         )
         path = _STAGED.get(key)
         if path is None:
-            path = f"{work_dir(self.spark)}/staging/log-{abs(hash(key)):x}"
-            stage_log(self.messages, self.rules, self.phrase_words, path)
+            path = f"{work_dir(self.spark)}/staging/{name}-{abs(hash(key)):x}"
+            write(path)
             _STAGED[key] = path
-        staged = self.spark.read.parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        """The staged log: every message, parsed once (see `stage_log`)."""
+        staged = self._materialized(
+            "log",
+            ("post_messages",),
+            lambda path: stage_log(self.messages, self.rules, self.phrase_words, path),
+        )
         return staged.withColumn("valid", F.col("valid").cast("boolean"))
 
     @property
@@ -187,12 +198,33 @@ class Inputs:
             "kafka_partition", "kafka_offset", "kafka_ts", "value", "reason"
         )
 
-    @property
-    def enriched(self) -> DataFrame:
-        """Every valid message as a located post row, with internal columns."""
+    def locate_posts(self) -> DataFrame:
+        """Every valid message as a located post row (computed, not stored)."""
         located = locate(self.valid_posts, self.cache, self.gazetteer)
         return located.select(*POST_COLUMNS, *[c for c in INTERNAL_COLUMNS if c not in POST_COLUMNS])
 
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """Every valid message as a located post row, with internal columns.
+
+        Located once per session and input version and stored, so reports do
+        not repeat the geocoding joins.
+        """
+        return self._materialized(
+            "enriched",
+            ("post_messages", "geocode_cache", "gazetteer"),
+            lambda path: self.locate_posts().write.parquet(path),
+        )
+
+    @cached_property
+    def current(self) -> DataFrame:
+        """Current version of each post id (latest received), stored once."""
+        return self._materialized(
+            "current",
+            ("post_messages", "geocode_cache", "gazetteer"),
+            lambda path: current_posts(self.enriched).write.parquet(path),
+        )
+
 
 _INPUTS: dict[tuple, Inputs] = {}
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postlens.config import new_run_dir
 from postlens.functions.geo import point_or_null
 from postlens.operators import analytics as A
-from postlens.operators.archive import current_posts, dedupe_redeliveries as _dedupe
+from postlens.operators.archive import dedupe_redeliveries as _dedupe
 from postlens.operators.enrich import post_rows
 from postlens.operators.geocode import (
     cache_misses as _cache_misses,
@@ -67,7 +67,7 @@ def _written(spark: SparkSession, df: DataFrame, job: str, **write_opts) -> Data
 
 
 def _current(inp: Inputs) -> DataFrame:
-    return current_posts(inp.enriched)
+    return inp.current
 
 
 # -- reading ------------------------------------------------------------------------------
