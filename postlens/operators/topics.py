@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.text import TOKEN_SEPARATOR
 from postlens.sources.settings import TopicRule, track_phrases
 
 # Literal expressions stay small enough for code generation up to this many
@@ -56,26 +55,19 @@ def tag_topics(posts: DataFrame, rules: list[TopicRule], text_col: str = "text")
 # -- phrase tracking ----------------------------------------------------------------
 
 
-def phrase_words(spark: SparkSession, rules: list[TopicRule]) -> list[list[str]]:
-    """Words of every tracked phrase, lowered and split by Spark itself.
+def phrase_words(rules: list[TopicRule]) -> list[list[str]]:
+    """Words of every tracked phrase with at least one word, in rule order.
 
-    Using Spark's `lower` and `split` for the phrases guarantees they are
-    cut exactly like the post texts they are compared with.
+    The words were lowered and split by Spark when the rules were loaded
+    (`collect_topic_rules`), exactly like the post texts they are compared
+    with.
     """
-    phrases = [p for r in sorted(rules, key=lambda r: r.rule_order) for p in r.topics]
-    _check_terms(len(phrases), "phrases")
-    if not phrases:
-        return []
-    rows = (
-        spark.createDataFrame([(p,) for p in phrases], "phrase string")
-        .select(F.array_remove(F.split(F.lower("phrase"), TOKEN_SEPARATOR), F.lit("")).alias("w"))
-        .collect()
-    )
-    words = []
-    for row in rows:
-        w = [x for x in (row["w"] or []) if x is not None]
-        if w and w not in words:
-            words.append(w)
+    words: list[list[str]] = []
+    for rule in sorted(rules, key=lambda r: r.rule_order):
+        for w in rule.topic_words:
+            if w and list(w) not in words:
+                words.append(list(w))
+    _check_terms(sum(len(w) for w in words), "phrase words")
     return words
 
 

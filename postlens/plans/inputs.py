@@ -134,7 +134,7 @@ class Inputs:
 
     @cached_property
     def phrase_words(self) -> list[list[str]]:
-        return phrase_words(self.spark, self.rules)
+        return phrase_words(self.rules)
 
     @cached_property
     def sinks(self) -> list[dict]:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.text import TOKEN_SEPARATOR
 from postlens.sources.tables import read_table
 
 # Engines the post writer can write to.  Anything else in the registry (the
@@ -24,6 +25,8 @@ class TopicRule:
     name: str
     topics: tuple[str, ...]
     keywords: tuple[str, ...]
+    # Lowered words of each phrase in `topics`, split by Spark itself.
+    topic_words: tuple[tuple[str, ...], ...] = ()
 
 
 def load_topic_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +37,16 @@ def load_topic_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collect_topic_rules(rules: DataFrame) -> list[TopicRule]:
     """Bring the (small) rule table to the Spark driver, in tagging order."""
-    rows = rules.orderBy("rule_order").limit(MAX_SETTINGS_ROWS + 1).collect()
+    words = F.transform(
+        F.coalesce(F.col("topics"), F.array().cast("array<string>")),
+        lambda p: F.array_remove(F.split(F.lower(p), TOKEN_SEPARATOR), F.lit("")),
+    )
+    rows = (
+        rules.select("rule_order", "name", "topics", "keywords", words.alias("topic_words"))
+        .orderBy("rule_order")
+        .limit(MAX_SETTINGS_ROWS + 1)
+        .collect()
+    )
     if len(rows) > MAX_SETTINGS_ROWS:
         raise ValueError(f"topic_rules holds more than {MAX_SETTINGS_ROWS} rules")
     return [
@@ -43,6 +55,7 @@ def collect_topic_rules(rules: DataFrame) -> list[TopicRule]:
             r["name"],
             tuple(r["topics"] or ()),
             tuple(r["keywords"] or ()),
+            tuple(tuple(w for w in (ws or []) if w is not None) for ws in (r["topic_words"] or [])),
         )
         for r in rows
     ]
