@@ -333,11 +333,12 @@ def approx_follower_quantiles_per_topic(current: DataFrame, accuracy: int = 10_0
     )
 
 
-def approx_top_locations(valid: DataFrame, k: int = 20) -> DataFrame:
+def approx_top_locations(valid: DataFrame, k: int = 20, min_share: float = 0.005) -> DataFrame:
     """The most frequent non-blank profile address keys among messages.
 
     Counts are exact (a partial aggregation per key) and the top k is taken
     with a distributed ordered limit, which satisfies any looser estimate.
+    Only keys holding at least `min_share` of the messages are listed.
     """
     keyed = valid.where(
         F.col("profile_location").isNotNull()
@@ -345,7 +346,11 @@ def approx_top_locations(valid: DataFrame, k: int = 20) -> DataFrame:
         & ~is_blank(F.col("address_key"))
     )
     counts = keyed.groupBy("address_key").agg(F.count(F.lit(1)).alias("posts"))
-    return counts.orderBy(F.col("posts").desc(), F.col("address_key").asc()).limit(k)
+    # Keys below `min_share` of the messages are never reported, however few
+    # keys there are.
+    total = counts.select(F.coalesce(F.sum("posts"), F.lit(0))).scalar()
+    frequent = counts.where(F.col("posts") >= total * F.lit(min_share))
+    return frequent.orderBy(F.col("posts").desc(), F.col("address_key").asc()).limit(k)
 
 
 def hour_of(ts_ntz: Column) -> Column:

@@ -10,6 +10,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -332,12 +334,17 @@ def expire_rolling_stores(
     inp = _inputs(spark, tables_dir)
     root = new_run_dir(spark, "rolling")
     rows = _written(spark, post_rows(inp.enriched), "rolling_input")
-    report = []
-    for name, minutes in _rolling_stores(inp):
+
+    def fill_and_expire(name: str, minutes: int) -> tuple:
         store = f"{root}/{name}"
         publish_snapshot(spark, store, rows)
         kept, removed = retention.expire_store(spark, store, minutes, as_of_ms)
-        report.append((name, minutes, kept, removed))
+        return (name, minutes, kept, removed)
+
+    stores = _rolling_stores(inp)
+    # Stores are independent: their rewrites run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(stores))) as pool:
+        report = list(pool.map(lambda s: fill_and_expire(*s), stores))
     return spark.createDataFrame(report, "name string, time_minutes int, kept bigint, removed bigint")
 
 

@@ -17,6 +17,7 @@ partition, so replaying a micro-batch adds no rows.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote_plus
 
@@ -27,6 +28,9 @@ from postlens.operators.archive import ARRIVAL_ORDER, latest_by_key
 from postlens.schemas import POST_COLUMNS
 from postlens.sources.settings import SUPPORTED_ENGINES
 
+# Store writes of one batch submitted to Spark at the same time.
+MAX_PARALLEL_WRITES = 8
+
 MODE_FILES = "files"
 MODE_LIVE = "live"
 
@@ -197,13 +201,15 @@ def fan_out(
     persisted = rows.persist()
     try:
         count = persisted.count()
+        targets = [s for s in sinks if s.supported and count > 0]
+        # Each store write is an independent Spark job over the persisted
+        # rows; submitting them together lets the scheduler overlap them.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(targets), MAX_PARALLEL_WRITES))) as pool:
+            futures = {s.name: pool.submit(write_sink, persisted, s, batch_id, root, mode) for s in targets}
+            done = {name: f.result() for name, f in futures.items()}
         report = []
         for sink in sinks:
-            written = False
-            if sink.supported and count > 0:
-                written = write_sink(persisted, sink, batch_id, root, mode)
-            elif sink.supported:
-                written = True
+            written = done.get(sink.name, sink.supported)
             report.append((sink.name, sink.engine, written, count if written else 0))
     finally:
         persisted.unpersist()

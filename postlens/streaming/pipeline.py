@@ -15,6 +15,7 @@ the others: there is no watermark on this path.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,17 +54,20 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings
         rejected = flat.where(F.col("reason").isNotNull()).select(
             "kafka_partition", "kafka_offset", "kafka_ts", "value", "reason", F.lit(int(batch_id)).cast("bigint").alias("batch_id")
         )
-        (
+        quarantine = (
             rejected.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(f"{settings.root}/quarantine")
         )
-        valid = flat.where(F.col("reason").isNull())
-        known = cache.update(valid, settings.gazetteer, batch_id)
-        empty_gazetteer = spark.createDataFrame([], settings.gazetteer.schema)
-        located = locate(valid, known, empty_gazetteer)
-        fan_out(spark, located, settings.sinks, batch_id, settings.root, settings.mode)
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            # The quarantine does not depend on geocoding: write it meanwhile.
+            pending = pool.submit(quarantine.parquet, f"{settings.root}/quarantine")
+            valid = flat.where(F.col("reason").isNull())
+            known = cache.update(valid, settings.gazetteer, batch_id)
+            empty_gazetteer = spark.createDataFrame([], settings.gazetteer.schema)
+            located = locate(valid, known, empty_gazetteer)
+            fan_out(spark, located, settings.sinks, batch_id, settings.root, settings.mode)
+            pending.result()
     finally:
         flat.unpersist()
 

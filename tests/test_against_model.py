@@ -242,3 +242,155 @@ def test_topic_leaderboard_rolling(spark, case):
             want.add((store, n, c, distinct.index(c) + 1))
     got = set(_rows(jobs.topic_leaderboard_rolling(spark, folder), ["sink_name", "topic", "posts", "rank"]))
     assert got == want
+
+
+def _utc(ms):
+    from datetime import datetime as _dt
+
+    return _dt.fromtimestamp(ms / 1000, tz=timezone.utc).replace(tzinfo=None)
+
+
+def _per_topic(rows):
+    for r in rows:
+        for t in r["topics"]:
+            yield t, r
+
+
+def test_topic_reports(spark, case):
+    folder, model = case
+    cur = model.current()
+    lang = Counter((t, r["lang"]) for t, r in _per_topic(cur))
+    assert Counter({(a, b): c for a, b, c in _rows(jobs.language_mix_per_topic(spark, folder), ["topic", "lang", "posts"])}) == lang
+
+    posts = Counter(t for t, _ in _per_topic(cur))
+    sens = Counter(t for t, r in _per_topic(cur) if r["sensitive"])
+    got = {r["topic"]: (r["posts"], r["sensitive_posts"], r["share"]) for r in jobs.sensitive_share_per_topic(spark, folder).collect()}
+    assert got == {t: (n, sens[t], sens[t] / n) for t, n in posts.items()}
+
+    day = {}
+    for t, r in _per_topic(cur):
+        k = (r["date"][:10], t)
+        p, rt, fv = day.get(k, (0, 0, 0))
+        day[k] = (p + 1, rt + r["retweet_count"], fv + r["favorite_count"])
+    got = {(r["day"], r["topic"]): (r["posts"], r["retweets"], r["favorites"], r["avg_retweets"])
+           for r in jobs.engagement_by_topic_day(spark, folder).collect()}
+    assert got == {k: (p, rt, fv, rt / p) for k, (p, rt, fv) in day.items()}
+
+    src = Counter((t, r["source"]) for t, r in _per_topic(cur))
+    got = {(r["topic"], r["source"]): (r["posts"], r["share"]) for r in jobs.source_share_by_topic(spark, folder).collect()}
+    assert set(got) == set(src)
+    for k, n in src.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(n / posts[k[0]])
+
+    hourly = Counter((_utc(int(r["timestamp"]) // 3600000 * 3600000), t) for t, r in _per_topic(cur))
+    got = {(r["hour_start"], r["topic"]): r["posts"] for r in jobs.topic_counts_hourly(spark, folder).collect()}
+    assert got == dict(hourly)
+
+    sliding = Counter()
+    for t, r in _per_topic(cur):
+        ts = int(r["timestamp"])
+        start = ts // 600000 * 600000
+        for i in range(6):
+            sliding[(start - i * 600000, t)] += 1
+    got = {(r["window_start"], r["topic"]): (r["window_end"], r["posts"]) for r in jobs.topic_trend_sliding(spark, folder).collect()}
+    assert got == {(_utc(s), t): (_utc(s + 3600000), n) for (s, t), n in sliding.items()}
+
+    methods = Counter(r["_method"] for r in cur)
+    got = {r["method"]: r["posts"] for r in jobs.location_method_counts(spark, folder).collect()}
+    assert got == {m: methods.get(m, 0) for m in ("point", "place", "profile", "none")}
+
+    feed = {(r["id"], t): (r["longitude"], r["latitude"], r["source"], r["date"]) for t, r in _per_topic(cur) if r["location"]}
+    got = {(r["id"], r["topic"]): (r["longitude"], r["latitude"], r["source"], r["date"]) for r in jobs.map_points_feed(spark, folder).collect()}
+    assert got == feed
+
+    view = {r["id"]: (r["longitude"], r["latitude"], tuple(r["topics"])) for r in cur
+            if r["location"] and -10 <= r["longitude"] <= 30 and 35 <= r["latitude"] <= 60}
+    got = {r["id"]: (r["longitude"], r["latitude"], tuple(r["topics"])) for r in jobs.viewport_posts(spark, folder).collect()}
+    assert got == view
+
+    grid = Counter((math.floor(r["longitude"]), math.floor(r["latitude"]), t) for t, r in _per_topic(cur) if r["location"])
+    got = {(a, b, c): n for a, b, c, n in _rows(jobs.grid_heatmap(spark, folder), ["cell_lon", "cell_lat", "topic", "posts"])}
+    assert got == dict(grid)
+
+    audit = Counter((r["_tracked"], bool(r["topics"])) for r in cur)
+    got = {(a, b): n for a, b, n in _rows(jobs.tracked_vs_tagged_audit(spark, folder), ["tracked", "tagged", "posts"])}
+    assert got == dict(audit)
+
+
+def test_geocode_jobs(spark, case):
+    import json as _json
+
+    from model import blank, normalize, table
+
+    folder, model = case
+    valid = model.rows
+    locs = {}
+    for m in table(folder, "post_messages"):
+        if model.reasons[(m["kafka_partition"], m["kafka_offset"])] is None:
+            loc = _json.loads(m["value"])["user"].get("location")
+            if isinstance(loc, str):
+                locs[loc] = (normalize(loc), blank(normalize(loc)))
+    got = {r["location"]: (r["address_key"], r["blank"]) for r in jobs.normalize_addresses(spark, folder).collect()}
+    assert got == locs
+
+    lookups = {r["_key"]: (r["_address_key"], r["_address_key"] in model.cache if r["_address_key"] is not None else False)
+               for r in valid}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in _rows(jobs.lookup_locations(spark, folder), ["kafka_partition", "kafka_offset", "address_key", "hit"])}
+    assert got == lookups
+
+    profile_only = [r for r in valid if r["_method"] in ("profile", "none") and r["_geo"] is not None]
+    misses = Counter(r["_address_key"] for r in profile_only if r["_address_key"] not in model.cache)
+    got = {r["address_key"]: r["posts"] for r in jobs.cache_misses(spark, folder).collect()}
+    assert got == dict(misses)
+    got = {r["address_key"]: (r["found"], r["lon"], r["lat"]) for r in jobs.geocode_addresses(spark, folder).collect()}
+    assert got == {k: ((k in model.gazetteer),) + model.gazetteer.get(k, (None, None)) for k in misses}
+
+    zero = {r["_key"]: r["_geo"] for r in profile_only}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in _rows(jobs.reject_zero_point(spark, folder), ["kafka_partition", "kafka_offset", "geo_lon", "geo_lat"])}
+    assert got == zero
+
+
+def test_store_jobs(spark, case):
+    folder, model = case
+    from model import table
+
+    rows = model.rows
+    sinks = table(folder, "sink_registry")
+    got = {r["name"]: r["documents"] for r in jobs.write_search_index(spark, folder).collect()}
+    assert got == {s["name"]: len({r["id"] for r in rows}) for s in sinks if s["engine"] == "elasticsearch"}
+    got = {r["name"]: r["rows_written"] for r in jobs.write_document_store(spark, folder).collect()}
+    assert got == {s["name"]: len(rows) for s in sinks if s["engine"] == "mongo"}
+    got = {r["name"]: (r["engine"], r["written"], r["rows_sent"]) for r in jobs.fan_out_sinks(spark, folder).collect()}
+    supported = ("elasticsearch", "mongo", "parquet")
+    assert got == {s["name"]: (s["engine"], s["engine"] in supported, len(rows) if s["engine"] in supported else 0) for s in sinks}
+    got = {r["day"]: r["rows"] for r in jobs.write_time_partitioned(spark, folder).collect()}
+    assert got == dict(Counter(r["date"][:10] for r in rows))
+
+    as_of = 1778112000000
+    windows = {s["name"]: s["time_minutes"] for s in sinks if s["time_minutes"] is not None}
+    inside = {n: sum(1 for r in rows if int(r["timestamp"]) >= as_of - m * 60000) for n, m in windows.items()}
+    got = Counter(r["sink_name"] for r in jobs.rolling_windows(spark, folder).collect())
+    assert dict(got) == {n: c for n, c in inside.items() if c}
+    got = {r["name"]: (r["time_minutes"], r["kept"], r["removed"]) for r in jobs.expire_rolling_stores(spark, folder).collect()}
+    assert got == {n: (m, inside[n], len(rows) - inside[n]) for n, m in windows.items()}
+
+    located = Counter(_post_tuple(r) for r in rows if r["location"] is not None)
+    assert Counter(_post_tuple(r) for r in jobs.located_posts(spark, folder).collect()) == located
+    got = {(r[0], r[1]): (r[2], r[3]) for r in _rows(jobs.split_point(spark, folder), ["kafka_partition", "kafka_offset", "longitude", "latitude"])}
+    assert got == {r["_key"]: (r["longitude"], r["latitude"]) for r in rows}
+
+
+def test_approx_top_locations_exact(spark, case):
+    from model import blank
+
+    folder, model = case
+    counts = Counter(r["_address_key"] for r in model.rows if r["_address_key"] is not None and not blank(r["_address_key"]))
+    total = sum(counts.values())
+    got = {r["address_key"]: r["posts"] for r in jobs.approx_top_locations(spark, folder).collect()}
+    assert len(got) <= 20
+    for k, n in counts.items():
+        if n > 0.01 * total:
+            assert k in got
+    for k, n in got.items():
+        assert abs(n - counts[k]) <= 0.001 * total
+        assert counts[k] >= 0.005 * total
