@@ -255,6 +255,33 @@ def cache_misses(posts: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
+def cache_hit_rate(posts: DataFrame, cache: DataFrame) -> DataFrame:
+    """How often profile geocoding is served by the cache.
+
+    Lookups are profile-only posts with a non-blank key.  Posts are first
+    counted per key (partial aggregation), so the join with the cache and
+    the final sums see one row per key, never one per post.
+    """
+    c = cache.select(
+        "address_key",
+        F.lit(True).alias("hit"),
+        (F.col("lon").isNull() | F.col("lat").isNull()).alias("negative"),
+    )
+    per_key = key_counts(posts, "profile_key").join(c, "address_key", "left")
+    hit = F.coalesce(F.col("hit"), F.lit(False))
+    totals = per_key.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("lookups"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),
+        F.coalesce(F.sum(F.when(hit, F.col("rows"))), F.lit(0)).cast("bigint").alias("hits"),
+        F.coalesce(F.sum(F.when(hit & F.col("negative"), F.col("rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("negative_hits"),
+    )
+    return totals.select(
+        "*", F.try_divide(F.col("hits"), F.col("lookups")).cast("double").alias("hit_rate")
+    )
+
+
 def geocode_addresses(misses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Resolve missing keys against the gazetteer by exact key."""
     g = gazetteer.select("address_key", F.lit(True).alias("found"), "lon", "lat")

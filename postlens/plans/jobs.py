@@ -21,6 +21,7 @@ from postlens.operators import analytics as A
 from postlens.operators.archive import dedupe_redeliveries as _dedupe
 from postlens.operators.enrich import post_rows
 from postlens.operators.geocode import (
+    cache_hit_rate as _cache_hit_rate,
     cache_misses as _cache_misses,
     extract_geocodes as _extract,
     geocode_addresses as _geocode_addresses,
@@ -206,6 +207,12 @@ def cache_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cache_misses(inp.valid_posts, inp.cache)
 
 
+def geocode_cache_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of profile lookups served by the existing cache."""
+    inp = _inputs(spark, tables_dir)
+    return _cache_hit_rate(inp.valid_posts, inp.cache)
+
+
 def geocode_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = _inputs(spark, tables_dir)
     return _geocode_addresses(_cache_misses(inp.valid_posts, inp.cache), inp.gazetteer)

@@ -394,3 +394,20 @@ def test_approx_top_locations_exact(spark, case):
     for k, n in got.items():
         assert abs(n - counts[k]) <= 0.001 * total
         assert counts[k] >= 0.005 * total
+
+
+def test_geocode_cache_hit_rate(spark, case):
+    folder, model = case
+    lookups = [r for r in model.rows if r["_method"] in ("profile", "none") and r["_geo"] is not None]
+    hits = [r for r in lookups if r["_address_key"] in model.cache]
+    negative = [r for r in hits if None in model.cache[r["_address_key"]]]
+    row = jobs.geocode_cache_hit_rate(spark, folder).collect()
+    assert len(row) == 1
+    r = row[0]
+    assert (r["lookups"], r["distinct_keys"], r["hits"], r["negative_hits"]) == (
+        len(lookups),
+        len({x["_address_key"] for x in lookups}),
+        len(hits),
+        len(negative),
+    )
+    assert r["hit_rate"] == pytest.approx(len(hits) / len(lookups))
