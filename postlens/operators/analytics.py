@@ -21,6 +21,7 @@ from postlens.functions.time import (
     utc_from_ms,
 )
 from postlens.operators.geocode import METHODS
+from postlens.sinks.retention import prune_days
 from postlens.sources.settings import TopicRule
 
 
@@ -218,7 +219,8 @@ def topic_leaderboard_rolling(
         F.count_if(F.col("ts_ms") >= F.lit(as_of_ms - minutes * MINUTE_MS)).alias(f"s{i}")
         for i, (_, minutes) in enumerate(stores)
     ]
-    counts = by_topic(current, "ts_ms").groupBy("topic").agg(*counters)
+    earliest = as_of_ms - max(minutes for _, minutes in stores) * MINUTE_MS
+    counts = by_topic(prune_days(current, earliest), "ts_ms").groupBy("topic").agg(*counters)
     grid = spark.createDataFrame(
         [(s, i, t) for i, (s, _) in enumerate(stores) for t in names],
         "sink_name string, store int, topic string",

@@ -25,6 +25,7 @@ from postlens.operators.geocode import import_cache, locate
 from postlens.operators.parse import parse_messages
 from postlens.operators.topics import phrase_words
 from postlens.schemas import POST_COLUMNS
+from postlens.sinks.archive import write_by_day
 from postlens.sources.messages import read_post_messages, spread_for_parsing
 from postlens.sources.settings import (
     TopicRule,
@@ -213,7 +214,7 @@ class Inputs:
         return self._materialized(
             "enriched",
             ("post_messages", "geocode_cache", "gazetteer"),
-            lambda path: self.locate_posts().write.parquet(path),
+            lambda path: write_by_day(self.locate_posts(), path, all_columns=True),
         )
 
     @cached_property
@@ -222,7 +223,7 @@ class Inputs:
         return self._materialized(
             "current",
             ("post_messages", "geocode_cache", "gazetteer"),
-            lambda path: current_posts(self.enriched).write.parquet(path),
+            lambda path: write_by_day(current_posts(self.enriched), path, all_columns=True),
         )
 
 

@@ -12,19 +12,24 @@ from postlens.sinks.snapshots import current_snapshot, publish_snapshot
 ARCHIVE_COLUMNS = POST_COLUMNS + ["kafka_partition", "kafka_offset", "kafka_ts"]
 
 
-def write_by_day(enriched: DataFrame, path: str) -> None:
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add `day`, the UTC event day (DATE) of a post row, for partitioning."""
+    return rows.withColumn("day", F.to_date(F.substring("date", 1, 10)))
+
+
+def write_by_day(enriched: DataFrame, path: str, all_columns: bool = False) -> None:
     """Write post rows partitioned by UTC event day, ordered by event time.
 
     Rows are range-partitioned on (day, event time) so that a busy day is
     spread over many tasks and each file holds a contiguous time range; a
     rewrite replaces only the days present in `enriched` (dynamic partition
-    overwrite).
+    overwrite).  Readers filtering on `day` skip whole folders.
     """
-    rows = enriched.select(
-        *ARCHIVE_COLUMNS,
-        F.col("timestamp").cast("bigint").alias("ts_ms"),
-        F.substring("date", 1, 10).alias("day"),
-    )
+    if all_columns:
+        rows = enriched.withColumn("ts_ms", F.col("timestamp").cast("bigint"))
+    else:
+        rows = enriched.select(*ARCHIVE_COLUMNS, F.col("timestamp").cast("bigint").alias("ts_ms"))
+    rows = with_day(rows.drop("day"))
     (
         rows.repartitionByRange("day", "ts_ms")
         .sortWithinPartitions("day", "ts_ms")

@@ -7,6 +7,8 @@ post inside the shortest window is inside every longer one.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,21 @@ def rolling_windows(rows: DataFrame, stores: list[tuple[str, int]], as_of_ms: in
     )
     ts = event_ms()
     member_of = F.transform(F.filter(cutoffs, lambda s: ts >= s["cutoff"]), lambda s: s["name"])
-    return rows.select(F.explode(member_of).alias("sink_name"), *POST_COLUMNS)
+    earliest = as_of_ms - max(minutes for _, minutes in stores) * MINUTE_MS
+    return prune_days(rows, earliest).select(F.explode(member_of).alias("sink_name"), *POST_COLUMNS)
+
+
+def prune_days(rows: DataFrame, earliest_ms: int) -> DataFrame:
+    """Skip day partitions wholly before `earliest_ms` when rows carry `day`.
+
+    The condition is implied by any event-time filter at or after
+    `earliest_ms`, and on a day-partitioned table it is answered from the
+    folder names, before any file is opened.
+    """
+    if "day" not in rows.columns:
+        return rows
+    first_day = datetime.fromtimestamp(earliest_ms // 1000, tz=timezone.utc).date()
+    return rows.where(F.col("day") >= F.lit(first_day))
 
 
 def expire_store(spark: SparkSession, store: str, minutes: int, as_of_ms: int) -> tuple[int, int]:
