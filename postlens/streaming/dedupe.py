@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from postlens.operators.parse import parse_messages
 FIRST_ARRIVAL_SCHEMA = "id string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp_ntz"
 SEEN_STATE_SCHEMA = "seen boolean"
 _ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
+_OUTPUT = ["id", "kafka_partition", "kafka_offset", "kafka_ts"]
 
 # The state function runs in Python workers; ship it by value so executors
 # need no copy of this package.
@@ -36,16 +38,23 @@ def _first_arrival(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
             pass
         return
     best = None
+    best_order = None
     for chunk in chunks:
-        if chunk.empty:
+        if len(chunk) == 0:
             continue
-        top = chunk.sort_values(_ORDER, kind="mergesort").head(1)
-        if best is None or tuple(top[_ORDER].iloc[0]) < tuple(best[_ORDER].iloc[0]):
-            best = top
+        if len(chunk) == 1:
+            candidate = chunk
+        else:
+            # Earliest arrival of the chunk: lexicographic minimum of the order.
+            position = np.lexsort([chunk[c].to_numpy() for c in reversed(_ORDER)])[0]
+            candidate = chunk.iloc[[position]]
+        order = tuple(candidate[c].iloc[0] for c in _ORDER)
+        if best is None or order < best_order:
+            best, best_order = candidate, order
     if best is None:
         return
     state.update((True,))
-    yield best[["id", "kafka_partition", "kafka_offset", "kafka_ts"]]
+    yield best[_OUTPUT]
 
 
 def first_arrivals(valid_messages: DataFrame) -> DataFrame:
