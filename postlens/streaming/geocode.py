@@ -2,7 +2,7 @@
 
 The cache lives in a folder:
 
-- `base/`: the imported dump, written once when the stream first starts;
+- `base/`: the imported dump, published once when the stream first starts;
 - `delta/batch_id=N/`: the keys first met and resolved in micro-batch N
   (positives and negatives), written with dynamic partition overwrite.
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.geocode import geocode_addresses, key_counts
+from postlens.sinks.snapshots import current_snapshot, publish_snapshot, read_snapshot
 
 
 class IncrementalCache:
@@ -35,9 +36,16 @@ class IncrementalCache:
         return fs.exists(hpath)
 
     def initialize(self, imported: DataFrame) -> None:
-        """Write the imported dump once; a restart keeps the existing base."""
-        if not self._exists(f"{self.base_path}/_SUCCESS"):
-            imported.select("address_key", "lon", "lat").write.mode("overwrite").parquet(self.base_path)
+        """Publish the imported dump once; a restart keeps the existing base.
+
+        The base is a snapshot behind a pointer file, so a start interrupted
+        half-way leaves no partial base behind the pointer.
+        """
+        if current_snapshot(self.spark, self.base_path) is None:
+            publish_snapshot(self.spark, self.base_path, imported.select("address_key", "lon", "lat"))
+
+    def _base(self) -> DataFrame:
+        return read_snapshot(self.spark, self.base_path).select("address_key", "lon", "lat")
 
     def _deltas(self) -> DataFrame | None:
         if not self._exists(self.delta_path):
@@ -46,7 +54,7 @@ class IncrementalCache:
 
     def before(self, batch_id: int) -> DataFrame:
         """Cache content as of the start of micro-batch `batch_id`."""
-        base = self.spark.read.parquet(self.base_path).select("address_key", "lon", "lat")
+        base = self._base()
         deltas = self._deltas()
         if deltas is None:
             return base
@@ -71,9 +79,7 @@ class IncrementalCache:
 
     def final(self) -> DataFrame:
         """The whole cache with `resolved_here` marking keys added by the stream."""
-        base = self.spark.read.parquet(self.base_path).select(
-            "address_key", "lon", "lat", F.lit(False).alias("resolved_here")
-        )
+        base = self._base().withColumn("resolved_here", F.lit(False))
         deltas = self._deltas()
         if deltas is None:
             return base
