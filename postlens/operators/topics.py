@@ -31,9 +31,10 @@ def rule_matches(lower_text: Column, rule: TopicRule) -> Column:
     Keywords are used as stored: one with capitals never matches a lowered
     text, an empty one always matches, and a rule without keywords never does.
     """
-    if not rule.keywords:
+    keywords = [k for k in dict.fromkeys(rule.keywords) if k is not None]
+    if not keywords:
         return F.lit(False)
-    terms = [lower_text.contains(F.lit(k)) for k in dict.fromkeys(rule.keywords)]
+    terms = [lower_text.contains(F.lit(k)) for k in keywords]
     return reduce(lambda a, b: a | b, terms)
 
 
@@ -100,7 +101,8 @@ def keyword_hit_counts(posts: DataFrame, rules: list[TopicRule], spark: SparkSes
     pairs = []
     for r in sorted(rules, key=lambda r: r.rule_order):
         for k in dict.fromkeys(r.keywords):
-            pairs.append((r.rule_order, r.name, k))
+            if k is not None:
+                pairs.append((r.rule_order, r.name, k))
     _check_terms(len(pairs), "keywords")
     if not pairs:
         return spark.createDataFrame([], "rule_order int, name string, keyword string, posts bigint")
