@@ -148,36 +148,44 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of each valid message: own extended text, else the retweeted post's extended text, else its own short text."""
     return _valid(spark, tables_dir).select(*KEY, "text")
 
 
 def tag_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule names whose keywords occur in each valid message's lower-cased text, in rule order."""
     return _valid(spark, tables_dir).select(*KEY, "topics")
 
 
 def classify_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client class of each valid message: Android, iPhone, Web Client or Otros."""
     return _valid(spark, tables_dir).select(*KEY, "source")
 
 
 def project_post(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outer post id (exact digits), retweet and favourite counts and language of each valid message."""
     return _valid(spark, tables_dir).select(*KEY, "id", "retweet_count", "favorite_count", "lang")
 
 
 def count_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of top-level hashtags and user mentions of each valid message."""
     return _valid(spark, tables_dir).select(*KEY, "hashtags_count", "user_mentions_count")
 
 
 def flatten_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Author name, follower and friend counts and flags of each valid message."""
     return _valid(spark, tables_dir).select(
         *KEY, "user_name", "followers", "friends", "verified", "geo_enabled"
     )
 
 
 def flag_sensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensitive flag of each valid message; false when the field is missing or null."""
     return _valid(spark, tables_dir).select(*KEY, "sensitive")
 
 
 def format_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Epoch-millisecond text and UTC date-time string of each valid message."""
     return _valid(spark, tables_dir).select(*KEY, "timestamp", "date")
 
 
@@ -190,19 +198,23 @@ def filter_tracked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct profile location with its geocoding key and a blank-key flag."""
     return _normalize(_valid(spark, tables_dir))
 
 
 def import_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The geocode cache dump with typed coordinates; unreadable values are negatives."""
     return _inputs(spark, tables_dir).cache
 
 
 def lookup_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cache lookup of every valid message's normalized profile location."""
     inp = _inputs(spark, tables_dir)
     return _lookup(inp.valid_posts, inp.cache)
 
 
 def cache_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile keys of profile-only posts that the cache lacks, with their post counts."""
     inp = _inputs(spark, tables_dir)
     return _cache_misses(inp.valid_posts, inp.cache)
 
@@ -214,11 +226,13 @@ def geocode_cache_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geocode_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cache misses resolved against the gazetteer by exact key."""
     inp = _inputs(spark, tables_dir)
     return _geocode_addresses(_cache_misses(inp.valid_posts, inp.cache), inp.gazetteer)
 
 
 def extract_geocodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive, negative or uncacheable result of each logged geocoder reply."""
     return _extract(_inputs(spark, tables_dir).table("geocoder_responses"))
 
 
@@ -230,15 +244,18 @@ def update_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_zero_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geocoded profile-only posts with a geocoded [0, 0] nulled and the row kept."""
     inp = _inputs(spark, tables_dir)
     return _reject_zero(inp.valid_posts, inp.cache, inp.gazetteer)
 
 
 def resolve_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location and method (point, place, profile, none) of each valid message."""
     return _inputs(spark, tables_dir).enriched.select(*KEY, "location", "method")
 
 
 def split_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longitude and latitude of each valid message's location."""
     return _inputs(spark, tables_dir).enriched.select(*KEY, "longitude", "latitude")
 
 
@@ -256,6 +273,7 @@ def geocode_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def located_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post rows that can be placed on a map (non-null location)."""
     return post_rows(_inputs(spark, tables_dir).enriched.where(F.col("location").isNotNull()))
 
 
@@ -330,6 +348,7 @@ def _rolling_stores(inp: Inputs) -> list[tuple[str, int]]:
 
 
 def rolling_windows(spark: SparkSession, tables_dir: str, as_of_ms: int = retention.DEFAULT_AS_OF_MS) -> DataFrame:
+    """For each rolling store, the post rows inside its retention window ending at `as_of_ms`."""
     inp = _inputs(spark, tables_dir)
     return retention.rolling_windows(inp.enriched, _rolling_stores(inp), as_of_ms)
 
@@ -364,6 +383,7 @@ def archive_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct payload from its first delivery, with the number of copies."""
     return _dedupe(_inputs(spark, tables_dir).messages)
 
 
@@ -371,30 +391,37 @@ def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_posts_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most retweeted current posts of each product."""
     return A.top_posts_per_topic(_current(_inputs(spark, tables_dir)))
 
 
 def top_authors_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five authors with most current posts about each product."""
     return A.top_authors_per_topic(_current(_inputs(spark, tables_dir)))
 
 
 def author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity sessions of each author, split where posts are more than 30 minutes apart."""
     return A.author_sessions(_current(_inputs(spark, tables_dir)))
 
 
 def language_mix_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts per product and declared language."""
     return A.language_mix_per_topic(_current(_inputs(spark, tables_dir)))
 
 
 def sensitive_share_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of current posts flagged sensitive per product."""
     return A.sensitive_share_per_topic(_current(_inputs(spark, tables_dir)))
 
 
 def engagement_by_topic_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily posts, retweets and favourites per product."""
     return A.engagement_by_topic_day(_current(_inputs(spark, tables_dir)))
 
 
 def keyword_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts matched by each keyword of each rule, to audit the rule set."""
     inp = _inputs(spark, tables_dir)
     return _keyword_hits(_current(inp), inp.rules, spark)
 
@@ -402,65 +429,80 @@ def keyword_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_leaderboard_rolling(
     spark: SparkSession, tables_dir: str, as_of_ms: int = retention.DEFAULT_AS_OF_MS
 ) -> DataFrame:
+    """Dense rank of products by posts inside each rolling store's window."""
     inp = _inputs(spark, tables_dir)
     return A.topic_leaderboard_rolling(_current(inp), inp.rules, _rolling_stores(inp), as_of_ms, spark)
 
 
 def topic_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts per product per UTC hour of event time."""
     return A.topic_counts_hourly(_current(_inputs(spark, tables_dir)))
 
 
 def topic_trend_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts per product in one-hour windows sliding every ten minutes."""
     return A.topic_trend_sliding(_current(_inputs(spark, tables_dir)))
 
 
 def source_share_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each client class among the current posts of each product."""
     return A.source_share_by_topic(_current(_inputs(spark, tables_dir)))
 
 
 def topic_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts tagged with both products of each pair."""
     inp = _inputs(spark, tables_dir)
     return A.topic_cooccurrence(_current(inp), inp.rules)
 
 
 def location_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts by location method, zero counts included."""
     return A.location_method_counts(_current(_inputs(spark, tables_dir)), spark)
 
 
 def map_points_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map layer: one point per located current post and product."""
     return A.map_points_feed(_current(_inputs(spark, tables_dir)))
 
 
 def viewport_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located current posts inside the default map viewport."""
     return A.viewport_posts(_current(_inputs(spark, tables_dir)))
 
 
 def grid_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located current posts per product on a one-degree grid."""
     return A.grid_heatmap(_current(_inputs(spark, tables_dir)))
 
 
 def tracked_vs_tagged_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts by whether phrase tracking and keyword tagging accept them."""
     return A.tracked_vs_tagged_audit(_current(_inputs(spark, tables_dir)))
 
 
 def approx_distinct_authors_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors per product (HyperLogLog++)."""
     return A.approx_distinct_authors_per_topic(_current(_inputs(spark, tables_dir)))
 
 
 def approx_follower_quantiles_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile followers per product."""
     return A.approx_follower_quantiles_per_topic(_current(_inputs(spark, tables_dir)))
 
 
 def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent normalized profile addresses among messages."""
     return A.approx_top_locations(_valid(spark, tables_dir))
 
 
 def nearest_place_reverse_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest gazetteer place of every current post located by point or place box."""
     inp = _inputs(spark, tables_dir)
     return nearest_places(_current(inp), inp.gazetteer)
 
 
 def geo_clusters_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty geographic clusters of located current posts (k-means)."""
     return geo_clusters(_current(_inputs(spark, tables_dir)), k=20)
 
 
@@ -468,6 +510,7 @@ def geo_clusters_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid messages that reached the log more than an hour after their event time."""
     return A.late_arrivals_report(_valid(spark, tables_dir))
 
 
