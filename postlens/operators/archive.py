@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 ARRIVAL_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 
 
+def group_by_hashed_key(rows: DataFrame, key: str):
+    """Group by (hash of key, key).
+
+    Aggregates over structs run as sort-based aggregations; grouping first
+    by a 64-bit hash gives the sort a discriminating key prefix (post ids
+    share their leading digits, payloads are long texts), while the key
+    itself keeps the grouping exact.
+    """
+    return rows.groupBy(F.xxhash64(key).alias("__key_hash"), F.col(key))
+
+
 def latest_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per `key`: the row with the greatest `order` tuple.
 
@@ -17,14 +28,14 @@ def latest_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """
     others = [c for c in rows.columns if c != key]
     best = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(key).agg(best.alias("__row")).select(key, "__row.*")
+    return group_by_hashed_key(rows, key).agg(best.alias("__row")).select(key, "__row.*")
 
 
 def first_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per `key`: the row with the least `order` tuple."""
     others = [c for c in rows.columns if c != key]
     best = F.min_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(key).agg(best.alias("__row")).select(key, "__row.*")
+    return group_by_hashed_key(rows, key).agg(best.alias("__row")).select(key, "__row.*")
 
 
 def current_posts(enriched: DataFrame) -> DataFrame:
@@ -44,7 +55,7 @@ def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
         F.struct(*ARRIVAL_ORDER),
     )
     return (
-        messages.groupBy("value")
+        group_by_hashed_key(messages, "value")
         .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
         .select("first.kafka_partition", "first.kafka_offset", "value", "copies")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from postlens.functions.geo import point_or_null
 from postlens.functions.text import is_blank, normalize_address
+from postlens.operators.archive import group_by_hashed_key
 from postlens.operators.joins import attach_by_key
 from postlens.schemas import GEOCODER_REPLY_SCHEMA
 
@@ -165,7 +166,7 @@ def update_cache(cache: DataFrame, replies: DataFrame) -> DataFrame:
         ),
         rank,
     )
-    return entries.groupBy("address_key").agg(newest.alias("v")).select(
+    return group_by_hashed_key(entries, "address_key").agg(newest.alias("v")).select(
         "address_key", "v.lon", "v.lat"
     )
 
