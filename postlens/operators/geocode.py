@@ -12,6 +12,9 @@ posts with `attach_by_key`, so popular keys never overload one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -283,6 +286,39 @@ def cache_hit_rate(posts: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
+def geocode_online(
+    misses: DataFrame,
+    fetch: Callable[[str], str | None],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Ask an online geocoder about each missing key; return its raw replies.
+
+    `fetch(address_key)` returns the reply body (None on a transport
+    failure).  Keys are distinct, so each address is requested once; they
+    are spread over `partitions` tasks, which bounds the request rate each
+    task sends.  The replies have the shape of the logged geocoder replies
+    (address_key, requested_at, body) and go through `extract_geocodes` and
+    `update_cache`: a failed request gives an empty body, which is not
+    cacheable, so the key is asked again later.
+    """
+    keys = misses.select("address_key").distinct()
+    if partitions:
+        keys = keys.repartition(partitions, "address_key")
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bodies, times = [], []
+            for key in batch["address_key"]:
+                body = fetch(key)
+                bodies.append("" if body is None else body)
+                times.append(pd.Timestamp.now(tz="UTC").tz_localize(None))
+            yield pd.DataFrame(
+                {"address_key": batch["address_key"], "requested_at": times, "body": bodies}
+            )
+
+    return keys.mapInPandas(ask, "address_key string, requested_at timestamp_ntz, body string")
+
+
 def geocode_addresses(misses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Resolve missing keys against the gazetteer by exact key."""
     g = gazetteer.select("address_key", F.lit(True).alias("found"), "lon", "lat")

@@ -352,3 +352,21 @@ def test_flatten_keeps_requested_columns(spark):
     parsed = parse_messages(messages(spark, [post()]))
     cols = flatten_valid(parsed, keep=("reason",)).columns
     assert "reason" in cols and "text" in cols
+
+
+def test_online_geocoder_replies_feed_the_cache(spark):
+    from postlens.operators.geocode import geocode_online
+
+    # Made-up geocoder: one known town, one unknown address, one failure.
+    def fetch(key):
+        if key == "villa test":
+            return json.dumps({"status": "OK", "results": [{"geometry": {"location": {"lat": 40.5, "lng": -3.25}}}]})
+        if key == "nowhere":
+            return json.dumps({"status": "ZERO_RESULTS", "results": []})
+        return None
+
+    misses = spark.createDataFrame([("villa test",), ("nowhere",), ("flaky",), ("villa test",)], "address_key string")
+    replies = geocode_online(misses, fetch, partitions=2)
+    cache = spark.createDataFrame([], "address_key string, lon double, lat double")
+    got = {r["address_key"]: (r["lon"], r["lat"]) for r in update_cache(cache, extract_geocodes(replies)).collect()}
+    assert got == {"villa test": (-3.25, 40.5), "nowhere": (None, None)}
