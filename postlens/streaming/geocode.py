@@ -15,10 +15,12 @@ from the cache instead of being resolved again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.geocode import geocode_addresses, key_counts
+from postlens.operators.geocode import extract_geocodes, geocode_addresses, geocode_online, key_counts
 from postlens.sinks.snapshots import current_snapshot, publish_snapshot, read_snapshot
 
 
@@ -61,19 +63,39 @@ class IncrementalCache:
         earlier = deltas.where(F.col("batch_id") < F.lit(batch_id)).select("address_key", "lon", "lat")
         return base.unionByName(earlier)
 
-    def update(self, posts: DataFrame, gazetteer: DataFrame, batch_id: int) -> DataFrame:
-        """Resolve this batch's new profile keys, store them; return the cache to use."""
+    def update(
+        self,
+        posts: DataFrame,
+        gazetteer: DataFrame,
+        batch_id: int,
+        fetch: Callable[[str], str | None] | None = None,
+    ) -> DataFrame:
+        """Resolve this batch's new profile keys, store them; return the cache to use.
+
+        Keys are resolved against the gazetteer, or with `fetch` (an online
+        geocoder, see `geocode_online`) when given; uncacheable replies are
+        not stored, so those keys are asked again in a later batch.  A
+        replayed batch whose delta was already committed reuses it and
+        resolves nothing.
+        """
         known = self.before(batch_id)
-        misses = key_counts(posts, "profile_key").join(known.select("address_key"), "address_key", "left_anti")
-        resolved = geocode_addresses(misses, gazetteer).select(
-            "address_key", "lon", "lat", F.lit(int(batch_id)).cast("bigint").alias("batch_id")
-        )
-        (
-            resolved.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.delta_path)
-        )
+        mine_path = f"{self.delta_path}/batch_id={int(batch_id)}"
+        if not self._exists(mine_path):
+            misses = key_counts(posts, "profile_key").join(
+                known.select("address_key"), "address_key", "left_anti"
+            )
+            if fetch is None:
+                resolved = geocode_addresses(misses, gazetteer).select("address_key", "lon", "lat")
+            else:
+                replies = extract_geocodes(geocode_online(misses, fetch))
+                resolved = replies.where(F.col("cacheable")).select("address_key", "lon", "lat")
+            (
+                resolved.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(self.delta_path)
+            )
         mine = self.spark.read.parquet(self.delta_path).where(F.col("batch_id") == F.lit(int(batch_id)))
         return known.unionByName(mine.select("address_key", "lon", "lat"))
 

@@ -15,6 +15,7 @@ the others: there is no watermark on this path.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -43,6 +44,9 @@ class StreamSettings:
     gazetteer: DataFrame
     root: str
     mode: str = MODE_FILES
+    # Online geocoder for cache misses (address key -> reply body); the
+    # gazetteer is used when it is None.
+    fetch: Callable[[str], str | None] | None = None
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings: StreamSettings, cache: IncrementalCache) -> None:
@@ -63,7 +67,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings
             # The quarantine does not depend on geocoding: write it meanwhile.
             pending = pool.submit(quarantine.parquet, f"{settings.root}/quarantine")
             valid = flat.where(F.col("reason").isNull())
-            known = cache.update(valid, settings.gazetteer, batch_id)
+            known = cache.update(valid, settings.gazetteer, batch_id, settings.fetch)
             empty_gazetteer = spark.createDataFrame([], settings.gazetteer.schema)
             located = locate(valid, known, empty_gazetteer)
             fan_out(spark, located, settings.sinks, batch_id, settings.root, settings.mode)

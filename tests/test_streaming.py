@@ -129,3 +129,27 @@ def test_running_counts_match_batch(spark, folder):
     names = {r["name"] for r in model.rules}
     assert set(got) == names
     assert got == {n: want.get(n, 0) for n in names}
+
+
+def test_cache_replay_resolves_nothing_again(spark, folder):
+    from postlens.streaming.geocode import IncrementalCache
+
+    inp = inputs_for(spark, folder)
+    asked = spark.sparkContext.accumulator(0)
+
+    # Made-up online geocoder that knows no address; it counts its calls.
+    def fetch(key):
+        asked.add(1)
+        return '{"status": "ZERO_RESULTS", "results": []}'
+
+    cache = IncrementalCache(spark, tempfile.mkdtemp(prefix="postlens-cache-") + "/c")
+    cache.initialize(inp.cache)
+    first = cache.update(inp.valid_posts, inp.gazetteer, 0, fetch).count()
+    calls = asked.value
+    assert calls > 0
+    again = cache.update(inp.valid_posts, inp.gazetteer, 0, fetch).count()
+    assert asked.value == calls and again == first
+    cache.update(inp.valid_posts, inp.gazetteer, 1, fetch)
+    assert asked.value == calls
+    final = cache.final()
+    assert final.count() == final.select("address_key").distinct().count()
