@@ -2,7 +2,7 @@
 
     python -m postlens enrich --tables DIR [--out DIR]
     python -m postlens stream --tables DIR [--out DIR] (--kafka-bootstrap HOST:PORT --topic NAME | --log-dir DIR)
-                              [--mode files|live] [--available-now]
+                              [--mode files|live] [--available-now] [--geocoder-url URL]
     python -m postlens run JOB --tables DIR --out DIR
 """
 
@@ -35,6 +35,7 @@ def _enrich(args) -> int:
 
 def _stream(args) -> int:
     from postlens.config import work_dir
+    from postlens.operators.geocode import http_fetcher
     from postlens.plans.inputs import inputs_for
     from postlens.sinks.stores import sinks_from_rows
     from postlens.sources.messages import read_post_messages_kafka, read_post_messages_stream
@@ -47,7 +48,10 @@ def _stream(args) -> int:
         messages = read_post_messages_kafka(spark, args.kafka_bootstrap, args.topic, args.max_offsets)
     else:
         messages = read_post_messages_stream(spark, args.log_dir, max_files_per_trigger=args.max_files)
-    settings = StreamSettings(inp.rules, inp.phrase_words, sinks_from_rows(inp.sinks), inp.gazetteer, root, args.mode)
+    fetch = http_fetcher(args.geocoder_url) if args.geocoder_url else None
+    settings = StreamSettings(
+        inp.rules, inp.phrase_words, sinks_from_rows(inp.sinks), inp.gazetteer, root, args.mode, fetch
+    )
     query = start_enrich_stream(
         spark, messages, settings, inp.cache, f"{root}/_checkpoint", available_now=args.available_now
     )
@@ -90,6 +94,10 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--max-files", type=int, default=None)
     stream.add_argument("--mode", choices=["files", "live"], default="files")
     stream.add_argument("--available-now", action="store_true")
+    stream.add_argument(
+        "--geocoder-url",
+        help="online geocoder URL with {address}; misses are resolved against the gazetteer without it",
+    )
     stream.set_defaults(func=_stream)
 
     run = sub.add_parser("run", help="run one job by name and write its result")

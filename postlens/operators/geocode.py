@@ -319,6 +319,28 @@ def geocode_online(
     return keys.mapInPandas(ask, "address_key string, requested_at timestamp_ntz, body string")
 
 
+def http_fetcher(url_template: str, timeout_seconds: float = 10.0) -> Callable[[str], str | None]:
+    """A `fetch` for `geocode_online` that sends one HTTP GET per address.
+
+    `url_template` holds `{address}`, replaced by the URL-encoded key.  A
+    network error or timeout returns None (not cached, asked again later).
+    """
+
+    def fetch(address_key: str) -> str | None:
+        from urllib.error import URLError
+        from urllib.parse import quote
+        from urllib.request import urlopen
+
+        url = url_template.format(address=quote(address_key, safe=""))
+        try:
+            with urlopen(url, timeout=timeout_seconds) as reply:
+                return reply.read().decode("utf-8", errors="replace")
+        except (URLError, TimeoutError, OSError):
+            return None
+
+    return fetch
+
+
 def geocode_addresses(misses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Resolve missing keys against the gazetteer by exact key."""
     g = gazetteer.select("address_key", F.lit(True).alias("found"), "lon", "lat")
