@@ -411,3 +411,25 @@ def test_geocode_cache_hit_rate(spark, case):
         len(negative),
     )
     assert r["hit_rate"] == pytest.approx(len(hits) / len(lookups))
+
+
+def test_geo_clusters_assign_posts_to_nearest_centre(spark, case):
+    folder, model = case
+    points = [(r["longitude"], r["latitude"]) for r in model.current() if r["location"] is not None and r["longitude"] is not None]
+
+    def unit(lon, lat):
+        lam, phi = math.radians(lon), math.radians(lat)
+        return (math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi))
+
+    clusters = jobs.geo_clusters_kmeans(spark, folder).collect()
+    assert 0 < len(clusters) <= 20
+    assert sum(c["posts"] for c in clusters) == len(points)
+    centres = {c["cluster"]: unit(c["center_lon"], c["center_lat"]) for c in clusters}
+    sizes = Counter()
+    for lon, lat in points:
+        p = unit(lon, lat)
+        sizes[min(centres, key=lambda k: sum((a - b) ** 2 for a, b in zip(p, centres[k])))] += 1
+    # Lloyd's iterations have converged when re-assigning every post to its
+    # nearest reported centre reproduces the cluster sizes.
+    moved = sum(abs(sizes[c["cluster"]] - c["posts"]) for c in clusters)
+    assert moved <= 0.02 * len(points)

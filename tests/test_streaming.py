@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 from collections import Counter
+from datetime import timezone
 
 import pytest
 from pyspark.sql import Window
@@ -153,3 +154,26 @@ def test_cache_replay_resolves_nothing_again(spark, folder):
     assert asked.value == calls
     final = cache.final()
     assert final.count() == final.select("address_key").distinct().count()
+
+
+def test_watermarked_counts_finalize_complete_hours(spark, folder):
+    from postlens.plans import streams
+
+    model = Model(folder)
+    counts = Counter()
+    latest = 0
+    for r in model.rows:
+        ts = int(r["timestamp"])
+        latest = max(latest, ts)
+        for t in r["topics"]:
+            counts[(ts // 3600000 * 3600000, t)] += 1
+    got = {}
+    for r in streams.topic_counts_watermarked_stream(spark, folder).collect():
+        start = int(r["hour_start"].replace(tzinfo=timezone.utc).timestamp() * 1000)
+        got[(start, r["topic"])] = r["posts"]
+    watermark = latest - 2 * 3600000
+    # One micro-batch holds the whole log, so nothing is late; every hour
+    # that ends before the final watermark is emitted with its full count.
+    expected = {k: n for k, n in counts.items() if k[0] + 3600000 <= watermark}
+    assert {k: v for k, v in got.items() if k in expected} == expected
+    assert set(got) <= set(counts)
