@@ -15,7 +15,7 @@ import sys
 def _session(args):
     from postlens.config import WORK_DIR_CONF, build_session
 
-    spark = build_session("postlens", master=args.master)
+    spark = build_session("postlens", master=args.master, partitions=args.shuffle_partitions)
     if args.out:
         spark.conf.set(WORK_DIR_CONF, args.out)
     return spark
@@ -77,6 +77,9 @@ def _run(args) -> int:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="postlens")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
+    parser.add_argument(
+        "--shuffle-partitions", type=int, default=None, help="spark.sql.shuffle.partitions (default: cluster setting)"
+    )
     sub = parser.add_subparsers(dest="command", required=True)
 
     enrich = sub.add_parser("enrich", help="enrich the whole log in one batch")

@@ -19,14 +19,23 @@ WORK_DIR_CONF = "spark.postlens.workDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "postlens", master: str | None = None, partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs are designed for."""
+def build_session(app_name: str = "postlens", master: str | None = None, partitions: int | None = None) -> SparkSession:
+    """A session with the settings the jobs are designed for.
+
+    Shuffle partitions are left to the cluster's configuration unless
+    `partitions` is given; AQE then coalesces small partitions and splits
+    skewed ones at run time.  In local mode without a setting, two
+    partitions per core are used.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if partitions is None and master.startswith("local"):
+            partitions = 2 * (os.cpu_count() or 4)
+    if partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     return (
-        builder.config("spark.sql.shuffle.partitions", str(partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
