@@ -370,3 +370,19 @@ def test_online_geocoder_replies_feed_the_cache(spark):
     cache = spark.createDataFrame([], "address_key string, lon double, lat double")
     got = {r["address_key"]: (r["lon"], r["lat"]) for r in update_cache(cache, extract_geocodes(replies)).collect()}
     assert got == {"villa test": (-3.25, 40.5), "nowhere": (None, None)}
+
+
+def test_search_index_options_key_documents_by_id(monkeypatch):
+    from postlens.sinks.stores import search_index_options
+
+    # Made-up credentials for the test.
+    monkeypatch.setenv("POSTLENS_ES_USER", "indexer")
+    monkeypatch.setenv("POSTLENS_ES_PASSWORD", "not-a-real-secret")
+    sink = Sink("archive_search", "elasticsearch", host="search-1.example.invalid", port="9200",
+                index_name="post_map", doc_type="_doc")
+    opts = search_index_options(sink)
+    assert opts["es.mapping.id"] == "id"
+    assert opts["es.resource"] == "post_map/_doc"
+    assert opts["es.port"] == "9200" and opts["es.nodes"] == "search-1.example.invalid"
+    assert opts["es.net.http.auth.user"] == "indexer"
+    assert "not-a-real-secret" not in repr(sink)
