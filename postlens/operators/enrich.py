@@ -4,7 +4,7 @@
 (resolved text, client class, counts, author, sensitivity, event time, raw
 location parts).  `enrich_posts` adds topics and the resolved location and
 keeps a few internal columns (log position, `ts_ms`, `method`) that later
-jobs use; `post_rows` selects the public 20 columns in contract order.
+jobs use; `post_rows` selects the 20 public columns in their fixed order.
 """
 
 from __future__ import annotations
@@ -116,7 +116,7 @@ def enrich_posts(
 
 
 def post_rows(enriched: DataFrame) -> DataFrame:
-    """The 20 public columns, in contract order and with contract types."""
+    """The 20 public columns, in their fixed order and with their declared types."""
     cols = []
     for field in POST_SCHEMA.fields:
         col = F.col(field.name)

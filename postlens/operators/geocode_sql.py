@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the geocode cache and settings jobs."""
+"""Independent SQL (DuckDB dialect) for the geocode cache and settings jobs."""
 
 IMPORT_CACHE_SQL = """
 SELECT key AS address_key,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for message classification and post fields.
+"""Independent SQL (DuckDB dialect) for message classification and post fields.
 
 `CONFORMED_MESSAGES` is a WITH clause that classifies every row of
 `post_messages` with DuckDB's own JSON functions; the statements below select

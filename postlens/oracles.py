@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Independent SQL (DuckDB dialect) stating what some jobs return.
 
 Each statement reads the input tables registered as views under their own
 names.  The statements live beside the code they describe

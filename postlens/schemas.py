@@ -124,7 +124,7 @@ GEOCODER_REPLY_SCHEMA = T.StructType(
     ]
 )
 
-# -- enriched post row (the 20-column output contract) ---------------------------
+# -- enriched post row (the 20 public columns) ------------------------------------
 
 POST_SCHEMA = T.StructType(
     [

@@ -16,7 +16,7 @@ from postlens.functions.time import MINUTE_MS
 from postlens.schemas import POST_COLUMNS
 from postlens.sinks.snapshots import publish_snapshot, read_snapshot
 
-# Default reference time of the retention reports: 2026-05-07 00:00:00 UTC.
+# Default as-of time of the retention reports: 2026-05-07 00:00:00 UTC.
 DEFAULT_AS_OF_MS = 1778112000000
 
 

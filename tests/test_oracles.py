@@ -1,4 +1,4 @@
-"""Spark jobs compared with the reference DuckDB SQL over the same tables."""
+"""Spark jobs compared with independent DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
