@@ -38,7 +38,13 @@ from postlens.plans.batch import run_enrich_batch
 from postlens.plans.inputs import Inputs, inputs_for
 from postlens.schemas import POST_COLUMNS
 from postlens.sinks import retention
-from postlens.sinks.archive import merge_keyed_archive, read_day_counts, write_by_day
+from postlens.sinks.archive import (
+    author_profiles,
+    merge_author_table,
+    merge_keyed_archive,
+    read_day_counts,
+    write_by_day,
+)
 from postlens.sinks.snapshots import publish_snapshot, read_snapshot
 from postlens.sinks.stores import (
     MODE_FILES,
@@ -515,8 +521,15 @@ def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_latest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-author profile table, written as the new version of the author table."""
-    return _written(spark, A.author_latest_profile(_valid(spark, tables_dir)), "authors")
+    """Per-author latest profile, distinct posts and activity span.
+
+    The valid messages are merged into an author table (kept per author and
+    post id, so merging more messages later gives the same result as
+    recomputing); the profile view is read from it.
+    """
+    store = new_run_dir(spark, "authors")
+    merge_author_table(spark, store, _valid(spark, tables_dir))
+    return author_profiles(read_snapshot(spark, store))
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.time import utc_from_ms
 from postlens.operators.archive import ARRIVAL_ORDER, latest_by_key
 from postlens.schemas import POST_COLUMNS
 from postlens.sinks.snapshots import current_snapshot, publish_snapshot
@@ -62,3 +63,54 @@ def merge_keyed_archive(spark: SparkSession, store: str, new_rows: DataFrame) ->
     existing = current_snapshot(spark, store)
     merged = incoming if existing is None else spark.read.parquet(existing).select(*ARCHIVE_COLUMNS).unionByName(incoming)
     return publish_snapshot(spark, store, latest_by_key(merged, "id", ARRIVAL_ORDER))
+
+
+# -- author table -----------------------------------------------------------------
+
+_AUTHOR_ORDER = ["ts_ms", "kafka_ts", "kafka_partition", "kafka_offset"]
+_PROFILE = ["followers", "friends", "verified", "geo_enabled"]
+
+
+def author_post_state(valid: DataFrame) -> DataFrame:
+    """One row per (author, post id): the post's latest profile and time span.
+
+    This is the mergeable state of the author table: distinct posts can be
+    counted after a merge only if the ids are kept.
+    """
+    latest = F.max_by(F.struct(*_PROFILE, *_AUTHOR_ORDER), F.struct(*_AUTHOR_ORDER))
+    return valid.groupBy("user_name", "id").agg(
+        latest.alias("latest"), F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")
+    )
+
+
+def _merge_author_states(states: DataFrame) -> DataFrame:
+    latest = F.max_by(F.col("latest"), F.struct(*[F.col("latest")[c] for c in _AUTHOR_ORDER]))
+    return states.groupBy("user_name", "id").agg(
+        latest.alias("latest"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
+    )
+
+
+def merge_author_table(spark: SparkSession, store: str, valid: DataFrame) -> str:
+    """Upsert messages into the author table; merging in parts equals all at once."""
+    incoming = author_post_state(valid)
+    existing = current_snapshot(spark, store)
+    merged = incoming if existing is None else spark.read.parquet(existing).unionByName(incoming)
+    return publish_snapshot(spark, store, _merge_author_states(merged))
+
+
+def author_profiles(state: DataFrame) -> DataFrame:
+    """One row per author from the author table state."""
+    latest = F.max_by(F.col("latest"), F.struct(*[F.col("latest")[c] for c in _AUTHOR_ORDER]))
+    agg = state.groupBy("user_name").agg(
+        latest.alias("p"),
+        F.count(F.lit(1)).alias("posts"),
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+    )
+    return agg.select(
+        "user_name",
+        *[F.col("p")[c].alias(c) for c in _PROFILE],
+        "posts",
+        utc_from_ms(F.col("first_ms")).alias("first_seen"),
+        utc_from_ms(F.col("last_ms")).alias("last_seen"),
+    )

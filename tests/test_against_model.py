@@ -433,3 +433,36 @@ def test_geo_clusters_assign_posts_to_nearest_centre(spark, case):
     # nearest reported centre reproduces the cluster sizes.
     moved = sum(abs(sizes[c["cluster"]] - c["posts"]) for c in clusters)
     assert moved <= 0.02 * len(points)
+
+
+def test_merges_in_parts_equal_merge_at_once(spark, case):
+    import tempfile as _tempfile
+
+    from pyspark.sql import functions as F
+
+    from postlens.plans.inputs import inputs_for
+    from postlens.sinks.archive import author_profiles, merge_author_table, merge_keyed_archive
+    from postlens.sinks.snapshots import read_snapshot
+
+    folder, model = case
+    inp = inputs_for(spark, folder)
+    valid, enriched = inp.valid_posts, inp.enriched
+    cut = sorted(r["_arrival"][0] for r in model.rows)[len(model.rows) // 2]
+
+    def rows(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+    work = _tempfile.mkdtemp(prefix="postlens-merge-")
+    merge_author_table(spark, f"{work}/a1", valid)
+    merge_author_table(spark, f"{work}/a2", valid.where(F.col("kafka_ts") < F.lit(cut)))
+    merge_author_table(spark, f"{work}/a2", valid.where(F.col("kafka_ts") >= F.lit(cut)))
+    merge_author_table(spark, f"{work}/a2", valid)  # replay
+    once = author_profiles(read_snapshot(spark, f"{work}/a1"))
+    parts = author_profiles(read_snapshot(spark, f"{work}/a2"))
+    assert rows(once) == rows(parts)
+
+    merge_keyed_archive(spark, f"{work}/k1", enriched)
+    merge_keyed_archive(spark, f"{work}/k2", enriched.where(F.col("kafka_ts") < F.lit(cut)))
+    merge_keyed_archive(spark, f"{work}/k2", enriched.where(F.col("kafka_ts") >= F.lit(cut)))
+    merge_keyed_archive(spark, f"{work}/k2", enriched)
+    assert rows(read_snapshot(spark, f"{work}/k1")) == rows(read_snapshot(spark, f"{work}/k2"))
