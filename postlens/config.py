@@ -76,14 +76,3 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; never reused, never shared."""
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent of a local path (remote stores need no folders)."""
-    if is_local_path(path):
-        local = path[len("file:") :] if path.startswith("file:") else path
-        os.makedirs(os.path.dirname(local) or ".", exist_ok=True)

@@ -31,13 +31,6 @@ def latest_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     return group_by_hashed_key(rows, key).agg(best.alias("__row")).select(key, "__row.*")
 
 
-def first_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per `key`: the row with the least `order` tuple."""
-    others = [c for c in rows.columns if c != key]
-    best = F.min_by(F.struct(*others), F.struct(*order))
-    return group_by_hashed_key(rows, key).agg(best.alias("__row")).select(key, "__row.*")
-
-
 def current_posts(enriched: DataFrame) -> DataFrame:
     """The current version of each post id: its most recently received row."""
     return latest_by_key(enriched, "id", ARRIVAL_ORDER)

@@ -466,3 +466,9 @@ def test_merges_in_parts_equal_merge_at_once(spark, case):
     merge_keyed_archive(spark, f"{work}/k2", enriched.where(F.col("kafka_ts") >= F.lit(cut)))
     merge_keyed_archive(spark, f"{work}/k2", enriched)
     assert rows(read_snapshot(spark, f"{work}/k1")) == rows(read_snapshot(spark, f"{work}/k2"))
+
+
+def test_publish_raw_relays_every_payload(spark, case):
+    folder, model = case
+    got = Counter(_rows(jobs.publish_raw(spark, folder), ["kafka_partition", "kafka_offset", "value"]))
+    assert got == Counter((m["kafka_partition"], m["kafka_offset"], m["value"]) for m in model.messages)
