@@ -126,4 +126,18 @@ def post_rows(enriched: DataFrame) -> DataFrame:
     return enriched.select(*cols)
 
 
-__all__ = ["valid_posts", "enrich_posts", "post_rows", "POST_COLUMNS", "LOG_COLUMNS"]
+def check_post_schema(posts: DataFrame) -> DataFrame:
+    """Fail fast unless `posts` has the 20 public columns with their types.
+
+    A schema check on the plan only (no job): names, order and data types
+    must equal the declared post schema.  Nullability is guaranteed by the
+    conformance rules, which reject any message missing a required field.
+    """
+    got = [(f.name, f.dataType.simpleString()) for f in posts.select(*POST_COLUMNS).schema.fields]
+    want = [(f.name, f.dataType.simpleString()) for f in POST_SCHEMA.fields]
+    if got != want:
+        raise ValueError(f"post rows do not match the post schema: {got} != {want}")
+    return posts
+
+
+__all__ = ["valid_posts", "enrich_posts", "post_rows", "check_post_schema", "POST_COLUMNS", "LOG_COLUMNS"]

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.operators.enrich import check_post_schema
 from postlens.operators.geocode import cache_misses, geocode_addresses, locate
 from postlens.plans.inputs import INTERNAL_COLUMNS, Inputs
 from postlens.schemas import POST_COLUMNS
@@ -50,7 +51,7 @@ def run_enrich_batch(spark: SparkSession, inputs: Inputs, root: str) -> BatchRes
     # profile key is resolved once and read back, never resolved again.
     located = locate(inputs.valid_posts, cache, spark.createDataFrame([], inputs.gazetteer.schema))
     enriched = located.select(*POST_COLUMNS, *[c for c in INTERNAL_COLUMNS if c not in POST_COLUMNS])
-    write_by_day(enriched, archive_path)
+    write_by_day(check_post_schema(enriched), archive_path)
     return BatchResult(
         archive=read_by_day(spark, archive_path),
         quarantine=spark.read.parquet(quarantine_path),

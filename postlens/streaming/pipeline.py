@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.operators.enrich import flatten_valid, tagged_posts
+from postlens.operators.enrich import check_post_schema, flatten_valid, tagged_posts
 from postlens.operators.geocode import locate
 from postlens.operators.parse import parse_messages
 from postlens.sinks.stores import MODE_FILES, Sink, fan_out
@@ -69,7 +69,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings
             valid = flat.where(F.col("reason").isNull())
             known = cache.update(valid, settings.gazetteer, batch_id, settings.fetch)
             empty_gazetteer = spark.createDataFrame([], settings.gazetteer.schema)
-            located = locate(valid, known, empty_gazetteer)
+            located = check_post_schema(locate(valid, known, empty_gazetteer))
             fan_out(spark, located, settings.sinks, batch_id, settings.root, settings.mode)
             pending.result()
     finally:

@@ -386,3 +386,16 @@ def test_search_index_options_key_documents_by_id(monkeypatch):
     assert opts["es.port"] == "9200" and opts["es.nodes"] == "search-1.example.invalid"
     assert opts["es.net.http.auth.user"] == "indexer"
     assert "not-a-real-secret" not in repr(sink)
+
+
+def test_post_schema_check(spark):
+    from postlens.operators.enrich import check_post_schema
+    from postlens.schemas import POST_COLUMNS
+
+    empty_geo = spark.createDataFrame([], "address_key string, lon double, lat double")
+    rows = locate(tagged_posts(valid_posts(messages(spark, [post()])), RULES, []), empty_geo, empty_geo)
+    assert check_post_schema(rows) is rows
+    broken = rows.withColumn("followers", F.col("followers").cast("bigint"))
+    with pytest.raises(ValueError):
+        check_post_schema(broken)
+    assert rows.select(*POST_COLUMNS).columns == POST_COLUMNS
