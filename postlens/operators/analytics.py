@@ -137,17 +137,24 @@ def topic_counts_hourly(current: DataFrame) -> DataFrame:
 def topic_trend_sliding(
     current: DataFrame, size_minutes: int = 60, slide_minutes: int = 10
 ) -> DataFrame:
-    """Counts in windows of `size_minutes` sliding every `slide_minutes`."""
+    """Counts in windows of `size_minutes` sliding every `slide_minutes`.
+
+    Posts are first counted per (slide-sized slot, product) with a partial
+    aggregation; only those slot counts are fanned out to the windows that
+    contain them, so the fan-out is bounded by the time span, not by the
+    number of posts.  Requires `size_minutes` to be a multiple of
+    `slide_minutes`.
+    """
     size_ms, slide_ms = size_minutes * MINUTE_MS, slide_minutes * MINUTE_MS
-    steps = -(-size_ms // slide_ms)
-    rows = by_topic(current, "ts_ms")
-    latest_start = truncate_ms(F.col("ts_ms"), slide_ms)
-    starts = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), lambda i: latest_start - i * F.lit(slide_ms)),
-        lambda s: F.col("ts_ms") < s + F.lit(size_ms),
-    )
-    windows = rows.select("topic", F.explode(starts).alias("start_ms"))
-    agg = windows.groupBy("start_ms", "topic").agg(F.count(F.lit(1)).alias("posts"))
+    if size_ms % slide_ms:
+        raise ValueError("window size must be a multiple of the slide")
+    steps = size_ms // slide_ms
+    slots = by_topic(current, "ts_ms").groupBy(
+        truncate_ms(F.col("ts_ms"), slide_ms).alias("slot_ms"), "topic"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), lambda i: F.col("slot_ms") - i * F.lit(slide_ms))
+    windows = slots.select("topic", "n", F.explode(starts).alias("start_ms"))
+    agg = windows.groupBy("start_ms", "topic").agg(F.sum("n").cast("bigint").alias("posts"))
     return agg.select(
         utc_from_ms(F.col("start_ms")).alias("window_start"),
         utc_from_ms(F.col("start_ms") + F.lit(size_ms)).alias("window_end"),
