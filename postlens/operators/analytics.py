@@ -103,16 +103,16 @@ def source_share_by_topic(current: DataFrame) -> DataFrame:
 def topic_cooccurrence(current: DataFrame, rules: list[TopicRule]) -> DataFrame:
     """Pairs of products tagged on the same post.
 
-    Each post emits the pairs of its own (at most one per rule pair) topics,
-    ordered by rule order; the pairs are then counted.
+    Posts are first counted per distinct tag combination (a partial
+    aggregation; there are few combinations), then each combination's pairs,
+    ordered by rule order, are weighted by its count.
     """
     order = {r.name: r.rule_order for r in rules}
     rank_map = F.create_map(*[x for name, o in order.items() for x in (F.lit(name), F.lit(o))]) if order else None
-    tagged = current.where(F.size("topics") >= 2).select(
-        F.posexplode("topics").alias("i", "a"), "topics"
-    )
+    combos = current.where(F.size("topics") >= 2).groupBy("topics").agg(F.count(F.lit(1)).alias("n"))
+    tagged = combos.select(F.posexplode("topics").alias("i", "a"), "topics", "n")
     pairs = tagged.select(
-        "a", F.explode(F.slice("topics", F.col("i") + 2, F.lit(1_000_000))).alias("b")
+        "a", "n", F.explode(F.slice("topics", F.col("i") + 2, F.lit(1_000_000))).alias("b")
     )
     if rank_map is None:
         a_first = F.col("a") <= F.col("b")
@@ -123,8 +123,9 @@ def topic_cooccurrence(current: DataFrame, rules: list[TopicRule]) -> DataFrame:
     ordered = pairs.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("topic_a"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("topic_b"),
+        "n",
     )
-    return ordered.groupBy("topic_a", "topic_b").agg(F.count(F.lit(1)).alias("posts"))
+    return ordered.groupBy("topic_a", "topic_b").agg(F.sum("n").cast("bigint").alias("posts"))
 
 
 def topic_counts_hourly(current: DataFrame) -> DataFrame:
