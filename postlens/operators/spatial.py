@@ -129,25 +129,32 @@ def geo_clusters(current: DataFrame, k: int = 20, seed: int = 7, max_iter: int =
     """Group located posts into `k` geographic clusters with k-means.
 
     Points are clustered as unit vectors, so distance is true proximity on
-    the globe; each cluster's centre is projected back to longitude and
-    latitude.  One row per cluster: cluster, center_lon, center_lat, posts.
+    the globe.  Posts sharing a point are clustered once, weighted by their
+    number (many posts share a place vertex or a town), which gives the same
+    clusters as clustering every post.  Each cluster's centre is projected
+    back to longitude and latitude.  One row per cluster: cluster,
+    center_lon, center_lat, posts.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     located = current.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    pts = _with_xyz(located.select("id", "longitude", "latitude"), "longitude", "latitude")
+    distinct_points = located.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    pts = _with_xyz(distinct_points, "longitude", "latitude")
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(features)
+    model = KMeans(
+        k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster", weightCol="w"
+    ).fit(features)
     assigned = model.transform(features)
     agg = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("posts"), F.avg("x").alias("mx"), F.avg("y").alias("my"), F.avg("z").alias("mz")
+        F.sum("w").alias("posts"),
+        (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("mx"),
+        (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("my"),
+        (F.sum(F.col("z") * F.col("w")) / F.sum("w")).alias("mz"),
     )
     return agg.select(
         F.col("cluster").cast("int"),
         F.degrees(F.atan2("my", "mx")).alias("center_lon"),
         F.degrees(F.atan2("mz", F.sqrt(F.col("mx") ** 2 + F.col("my") ** 2))).alias("center_lat"),
-        "posts",
+        F.col("posts").cast("bigint"),
     )
-
-
