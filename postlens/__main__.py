@@ -3,6 +3,8 @@
     python -m postlens enrich --tables DIR [--out DIR]
     python -m postlens stream --tables DIR [--out DIR] (--kafka-bootstrap HOST:PORT --topic NAME | --log-dir DIR)
                               [--mode files|live] [--available-now] [--geocoder-url URL]
+    python -m postlens relay --tables DIR (--kafka-bootstrap HOST:PORT --topic NAME | --log-dir DIR)
+                             (--to-dir DIR | --to-bootstrap HOST:PORT --to-topic NAME) [--all]
     python -m postlens run JOB --tables DIR --out DIR
 """
 
@@ -59,6 +61,31 @@ def _stream(args) -> int:
     return 0
 
 
+def _relay(args) -> int:
+    from postlens.config import work_dir
+    from postlens.plans.inputs import inputs_for
+    from postlens.sources.messages import read_post_messages_kafka, read_post_messages_stream
+    from postlens.streaming.publish import start_relay_stream
+
+    spark = _session(args)
+    if args.kafka_bootstrap:
+        messages = read_post_messages_kafka(spark, args.kafka_bootstrap, args.topic)
+    else:
+        messages = read_post_messages_stream(spark, args.log_dir)
+    words = None if args.all else inputs_for(spark, args.tables).phrase_words
+    query = start_relay_stream(
+        messages,
+        words,
+        f"{work_dir(spark)}/relay/_checkpoint",
+        path=args.to_dir,
+        bootstrap_servers=args.to_bootstrap,
+        topic=args.to_topic,
+        available_now=args.available_now,
+    )
+    query.awaitTermination()
+    return 0
+
+
 def _run(args) -> int:
     from postlens.plans import jobs, streams
 
@@ -103,6 +130,19 @@ def main(argv: list[str] | None = None) -> int:
     )
     stream.set_defaults(func=_stream)
 
+    relay = sub.add_parser("relay", help="forward tracked (or all) raw messages to a topic or folder")
+    relay.add_argument("--tables", required=True, help="folder holding topic_rules")
+    relay.add_argument("--out")
+    relay.add_argument("--kafka-bootstrap")
+    relay.add_argument("--topic")
+    relay.add_argument("--log-dir")
+    relay.add_argument("--to-dir")
+    relay.add_argument("--to-bootstrap")
+    relay.add_argument("--to-topic")
+    relay.add_argument("--all", action="store_true", help="forward every payload, not only tracked ones")
+    relay.add_argument("--available-now", action="store_true")
+    relay.set_defaults(func=_relay)
+
     run = sub.add_parser("run", help="run one job by name and write its result")
     run.add_argument("job")
     run.add_argument("--tables", required=True)
@@ -110,8 +150,10 @@ def main(argv: list[str] | None = None) -> int:
     run.set_defaults(func=_run)
 
     args = parser.parse_args(argv)
-    if args.command == "stream" and not (args.kafka_bootstrap and args.topic) and not args.log_dir:
-        parser.error("stream needs --kafka-bootstrap and --topic, or --log-dir")
+    if args.command in ("stream", "relay") and not (args.kafka_bootstrap and args.topic) and not args.log_dir:
+        parser.error(f"{args.command} needs --kafka-bootstrap and --topic, or --log-dir")
+    if args.command == "relay" and not args.to_dir and not (args.to_bootstrap and args.to_topic):
+        parser.error("relay needs --to-dir, or --to-bootstrap and --to-topic")
     return args.func(args)
 
 

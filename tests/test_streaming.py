@@ -177,3 +177,26 @@ def test_watermarked_counts_finalize_complete_hours(spark, folder):
     expected = {k: n for k, n in counts.items() if k[0] + 3600000 <= watermark}
     assert {k: v for k, v in got.items() if k in expected} == expected
     assert set(got) <= set(counts)
+
+
+def test_relay_stream_forwards_tracked_messages_once(spark, folder):
+    from postlens.plans import jobs
+    from postlens.streaming.publish import start_relay_stream
+
+    inp = inputs_for(spark, folder)
+    paths = _split_log(spark, folder, 2)
+    work = tempfile.mkdtemp(prefix="postlens-relay-")
+    incoming = f"{work}/incoming"
+
+    def run():
+        stream = read_post_messages_stream(spark, incoming, max_files_per_trigger=1)
+        start_relay_stream(stream, inp.phrase_words, f"{work}/ckpt", path=f"{work}/out", available_now=True).awaitTermination()
+
+    _feed(paths, incoming, 1)
+    run()
+    _feed(paths, incoming, 2)
+    run()
+    run()
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{work}/out").select("kafka_partition", "kafka_offset", "value").collect())
+    want = Counter(tuple(r) for r in jobs.publish_tracked_posts(spark, folder).collect())
+    assert got == want
