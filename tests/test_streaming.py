@@ -200,3 +200,22 @@ def test_relay_stream_forwards_tracked_messages_once(spark, folder):
     got = Counter(tuple(r) for r in spark.read.parquet(f"{work}/out").select("kafka_partition", "kafka_offset", "value").collect())
     want = Counter(tuple(r) for r in jobs.publish_tracked_posts(spark, folder).collect())
     assert got == want
+
+
+def test_log_stream_restart_neither_skips_nor_repeats(spark, folder):
+    from postlens.streaming.publish import start_relay_stream
+
+    paths = _split_log(spark, folder, 3)
+    work = tempfile.mkdtemp(prefix="postlens-copy-")
+    incoming = f"{work}/incoming"
+
+    def run():
+        stream = read_post_messages_stream(spark, incoming, max_files_per_trigger=1)
+        start_relay_stream(stream, None, f"{work}/ckpt", path=f"{work}/out", available_now=True).awaitTermination()
+
+    for upto in (1, 2, 2, 3):
+        _feed(paths, incoming, upto)
+        run()
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{work}/out").select("kafka_partition", "kafka_offset", "value").collect())
+    log = spark.read.parquet(f"{folder}/post_messages.parquet").select("kafka_partition", "kafka_offset", "value")
+    assert got == Counter(tuple(r) for r in log.collect())
