@@ -201,6 +201,37 @@ def grid_heatmap(current: DataFrame) -> DataFrame:
     return cells.groupBy("cell_lon", "cell_lat", "topic").agg(F.count(F.lit(1)).alias("posts"))
 
 
+# Causes of a missing location, in the order they are tested.
+UNLOCATED_REASONS = ["no_profile", "blank_key", "cache_negative", "unknown_address", "zero_point"]
+
+
+def unlocated_reasons(current: DataFrame, spark: SparkSession) -> DataFrame:
+    """Current posts without a location, by cause, zero counts included.
+
+    A post has no point and no place box, then: no profile location
+    (no_profile); a profile that normalizes to a blank key (blank_key); a key
+    the cache records as having no location (cache_negative); a key neither
+    cache nor gazetteer knows (unknown_address); or a geocoded [0, 0]
+    (zero_point).
+    """
+    reason = (
+        F.when(F.col("profile_location").isNull(), F.lit("no_profile"))
+        .when(F.col("profile_key").isNull(), F.lit("blank_key"))
+        .when(F.col("negative_hit"), F.lit("cache_negative"))
+        .when(F.col("geo_lon").isNull() | F.col("geo_lat").isNull(), F.lit("unknown_address"))
+        .otherwise(F.lit("zero_point"))
+    )
+    counts = (
+        current.where(F.col("method") == "none")
+        .groupBy(reason.alias("reason"))
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+    reasons = spark.createDataFrame([(r,) for r in UNLOCATED_REASONS], "reason string")
+    return reasons.join(F.broadcast(counts), "reason", "left").select(
+        "reason", F.coalesce(F.col("posts"), F.lit(0)).cast("bigint").alias("posts")
+    )
+
+
 def tracked_vs_tagged_audit(current: DataFrame) -> DataFrame:
     return current.groupBy(
         F.col("tracked").alias("tracked"), (F.size("topics") > 0).alias("tagged")

@@ -76,6 +76,10 @@ INTERNAL_COLUMNS = [
     "profile_location",
     "point",
     "vertex",
+    "geo_lon",
+    "geo_lat",
+    "hit",
+    "negative_hit",
 ]
 
 _STAGED: dict[tuple, str] = {}

@@ -481,6 +481,11 @@ def grid_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.grid_heatmap(_current(_inputs(spark, tables_dir)))
 
 
+def unlocated_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts without a location by cause, to monitor geocoding quality."""
+    return A.unlocated_reasons(_current(_inputs(spark, tables_dir)), spark)
+
+
 def tracked_vs_tagged_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current posts by whether phrase tracking and keyword tagging accept them."""
     return A.tracked_vs_tagged_audit(_current(_inputs(spark, tables_dir)))

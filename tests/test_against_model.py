@@ -472,3 +472,27 @@ def test_publish_raw_relays_every_payload(spark, case):
     folder, model = case
     got = Counter(_rows(jobs.publish_raw(spark, folder), ["kafka_partition", "kafka_offset", "value"]))
     assert got == Counter((m["kafka_partition"], m["kafka_offset"], m["value"]) for m in model.messages)
+
+
+def test_unlocated_reasons(spark, case):
+    from model import blank
+
+    folder, model = case
+    want = Counter()
+    for r in model.current():
+        if r["_method"] != "none":
+            continue
+        loc_key = r["_address_key"]
+        if loc_key is None:
+            want["no_profile"] += 1
+        elif blank(loc_key):
+            want["blank_key"] += 1
+        elif loc_key in model.cache and None in model.cache[loc_key]:
+            want["cache_negative"] += 1
+        elif None in r["_geo"]:
+            want["unknown_address"] += 1
+        else:
+            want["zero_point"] += 1
+    got = {r["reason"]: r["posts"] for r in jobs.unlocated_reasons(spark, folder).collect()}
+    names = ["no_profile", "blank_key", "cache_negative", "unknown_address", "zero_point"]
+    assert got == {n: want.get(n, 0) for n in names}
