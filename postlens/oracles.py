@@ -6,6 +6,7 @@ names.  The statements live beside the code they describe
 collects them by job name.
 """
 
+from postlens.operators import enrich_sql as E
 from postlens.operators import geocode_sql as G
 from postlens.operators import parse_sql as P
 
@@ -31,4 +32,26 @@ ORACLE_SQL: dict[str, str] = {
     "track_phrases": G.TRACK_PHRASES_SQL,
     "load_topic_rules": G.LOAD_TOPIC_RULES_SQL,
     "load_sink_registry": G.LOAD_SINK_REGISTRY_SQL,
+    "enrich_posts_batch": E.ENRICH_POSTS_BATCH_SQL,
+    "located_posts": E.LOCATED_POSTS_SQL,
+    "archive_upsert_by_id": E.ARCHIVE_UPSERT_BY_ID_SQL,
+    "resolve_location": E.RESOLVE_LOCATION_SQL,
+    "split_point": E.SPLIT_POINT_SQL,
+    "lookup_locations": E.LOOKUP_LOCATIONS_SQL,
+    "normalize_addresses": E.NORMALIZE_ADDRESSES_SQL,
+    "cache_misses": E.CACHE_MISSES_SQL,
+    "top_posts_per_topic": E.TOP_POSTS_PER_TOPIC_SQL,
+    "top_authors_per_topic": E.TOP_AUTHORS_PER_TOPIC_SQL,
+    "language_mix_per_topic": E.LANGUAGE_MIX_PER_TOPIC_SQL,
+    "sensitive_share_per_topic": E.SENSITIVE_SHARE_PER_TOPIC_SQL,
+    "engagement_by_topic_day": E.ENGAGEMENT_BY_TOPIC_DAY_SQL,
+    "source_share_by_topic": E.SOURCE_SHARE_BY_TOPIC_SQL,
+    "topic_cooccurrence": E.TOPIC_COOCCURRENCE_SQL,
+    "topic_counts_hourly": E.TOPIC_COUNTS_HOURLY_SQL,
+    "location_method_counts": E.LOCATION_METHOD_COUNTS_SQL,
+    "map_points_feed": E.MAP_POINTS_FEED_SQL,
+    "viewport_posts": E.VIEWPORT_POSTS_SQL,
+    "grid_heatmap": E.GRID_HEATMAP_SQL,
+    "tracked_vs_tagged_audit": E.TRACKED_VS_TAGGED_AUDIT_SQL,
+    "keyword_hit_counts": E.KEYWORD_HIT_COUNTS_SQL,
 }
