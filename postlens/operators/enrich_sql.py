@@ -9,7 +9,7 @@ SQL as `translate` arguments.
 """
 
 from postlens.functions.text import ACCENTED_LATIN, ACCENTED_LATIN_BASE, ASCII_PUNCTUATION
-from postlens.operators.geocode_sql import IMPORT_CACHE_SQL
+from postlens.operators.geocode_sql import IMPORT_CACHE_SQL, UPDATE_CACHE_SQL
 from postlens.operators.parse_sql import CONFORMED_MESSAGES
 
 
@@ -233,3 +233,199 @@ FROM kw LEFT JOIN cur ON contains(cur.lt, kw.keyword)
 WHERE kw.keyword IS NOT NULL
 GROUP BY ALL
 """
+
+# -- more reports over current posts --------------------------------------------------
+
+TOPIC_TREND_SLIDING_SQL = CURRENT_POSTS + """
+SELECT make_timestamp(s * 1000) AS window_start, make_timestamp((s + 3600000) * 1000) AS window_end,
+       topic, count(*)::BIGINT AS posts
+FROM (SELECT topic, (ts_ms // 600000) * 600000 - i * 600000 AS s FROM ct, range(0, 6) t(i))
+GROUP BY ALL
+"""
+
+AUTHOR_SESSIONS_SQL = CURRENT_POSTS + """
+, gaps AS (
+    SELECT user_name, ts_ms,
+           CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms) <= 1800000
+                THEN 0 ELSE 1 END AS starts
+    FROM cur
+),
+numbered AS (
+    SELECT user_name, ts_ms,
+           sum(starts) OVER (PARTITION BY user_name ORDER BY ts_ms ROWS UNBOUNDED PRECEDING) AS session
+    FROM gaps
+)
+SELECT user_name, make_timestamp(min(ts_ms) * 1000) AS session_start,
+       make_timestamp(max(ts_ms) * 1000) AS session_end, count(*)::BIGINT AS posts
+FROM numbered GROUP BY user_name, session
+"""
+
+UNLOCATED_REASONS_SQL = CURRENT_POSTS + """
+, r AS (
+    SELECT CASE WHEN profile_location IS NULL THEN 'no_profile'
+                WHEN profile_key IS NULL THEN 'blank_key'
+                WHEN hit AND (geo_lon IS NULL OR geo_lat IS NULL) THEN 'cache_negative'
+                WHEN geo_lon IS NULL OR geo_lat IS NULL THEN 'unknown_address'
+                ELSE 'zero_point' END AS reason
+    FROM cur WHERE method = 'none'
+)
+SELECT m.reason, count(r.reason)::BIGINT AS posts
+FROM (VALUES ('no_profile'), ('blank_key'), ('cache_negative'), ('unknown_address'), ('zero_point')) m(reason)
+LEFT JOIN r USING (reason) GROUP BY m.reason
+"""
+
+NEAREST_PLACE_REVERSE_GEOCODE_SQL = CURRENT_POSTS + """
+, d AS (
+    SELECT cur.id, g.address_key,
+           2 * 6371.0 * asin(least(1.0, sqrt(
+               pow(sin((radians(g.lat) - radians(cur.latitude)) / 2), 2)
+               + cos(radians(cur.latitude)) * cos(radians(g.lat))
+                 * pow(sin((radians(g.lon) - radians(cur.longitude)) / 2), 2)))) AS distance_km
+    FROM cur, gazetteer g
+    WHERE cur.method IN ('point', 'place') AND cur.longitude IS NOT NULL AND cur.latitude IS NOT NULL
+)
+SELECT id, arg_min(address_key, (distance_km, address_key)) AS address_key, min(distance_km) AS distance_km
+FROM d GROUP BY id
+"""
+
+# -- rolling stores and store reports ---------------------------------------------------
+
+ROLLING_WINDOWS_SQL = ENRICHED_POSTS + """
+SELECT s.name AS sink_name, """ + POST_COLUMNS_SQL + """
+FROM enriched, sink_registry s
+WHERE s.time_minutes IS NOT NULL AND ts_ms >= 1778112000000 - s.time_minutes * 60000
+"""
+
+EXPIRE_ROLLING_STORES_SQL = ENRICHED_POSTS + """
+SELECT s.name, s.time_minutes,
+       count_if(e.ts_ms >= 1778112000000 - s.time_minutes * 60000)::BIGINT AS kept,
+       count_if(e.ts_ms < 1778112000000 - s.time_minutes * 60000)::BIGINT AS removed
+FROM sink_registry s, enriched e
+WHERE s.time_minutes IS NOT NULL GROUP BY ALL
+"""
+
+TOPIC_LEADERBOARD_ROLLING_SQL = CURRENT_POSTS + """
+, grid AS (
+    SELECT s.name AS sink_name, s.time_minutes, t.name AS topic
+    FROM sink_registry s, (SELECT DISTINCT name FROM topic_rules) t
+    WHERE s.time_minutes IS NOT NULL
+),
+counted AS (
+    SELECT grid.sink_name, grid.topic,
+           count(ct.id)::BIGINT AS posts
+    FROM grid LEFT JOIN ct
+      ON ct.topic = grid.topic AND ct.ts_ms >= 1778112000000 - grid.time_minutes * 60000
+    GROUP BY ALL
+)
+SELECT sink_name, topic, posts,
+       dense_rank() OVER (PARTITION BY sink_name ORDER BY posts DESC)::INTEGER AS rank
+FROM counted
+"""
+
+WRITE_TIME_PARTITIONED_SQL = ENRICHED_POSTS + """
+SELECT substr(date, 1, 10) AS day, count(*)::BIGINT AS rows FROM enriched GROUP BY ALL
+"""
+
+WRITE_SEARCH_INDEX_SQL = ENRICHED_POSTS + """
+SELECT s.name, (SELECT count(DISTINCT id) FROM enriched)::BIGINT AS documents
+FROM sink_registry s WHERE s.engine = 'elasticsearch'
+"""
+
+WRITE_DOCUMENT_STORE_SQL = ENRICHED_POSTS + """
+SELECT s.name, (SELECT count(*) FROM enriched)::BIGINT AS rows_written
+FROM sink_registry s WHERE s.engine = 'mongo'
+"""
+
+FAN_OUT_SINKS_SQL = ENRICHED_POSTS + """
+SELECT s.name, s.engine, s.engine IN ('elasticsearch', 'mongo', 'parquet') AS written,
+       CASE WHEN s.engine IN ('elasticsearch', 'mongo', 'parquet')
+            THEN (SELECT count(*) FROM enriched) ELSE 0 END::BIGINT AS rows_sent
+FROM sink_registry s
+"""
+
+ENRICH_POSTS_STREAM_SQL = ENRICHED_POSTS + """
+SELECT s.name AS sink_name, """ + POST_COLUMNS_SQL + """
+FROM sink_registry s, enriched WHERE s.engine IN ('elasticsearch', 'mongo', 'parquet')
+"""
+
+TOPIC_COUNTS_RUNNING_STREAM_SQL = ENRICHED_POSTS + """
+SELECT t.name AS topic, count(e.id)::BIGINT AS messages
+FROM (SELECT DISTINCT name FROM topic_rules) t
+LEFT JOIN (SELECT id, unnest(topics) AS topic FROM enriched) e ON e.topic = t.name
+GROUP BY t.name
+"""
+
+DEDUPE_STREAM_BY_ID_SQL = ENRICHED_POSTS + """
+SELECT id, arg_min(kafka_partition, (kafka_ts, kafka_partition, kafka_offset)) AS kafka_partition,
+       arg_min(kafka_offset, (kafka_ts, kafka_partition, kafka_offset)) AS kafka_offset,
+       min(kafka_ts) AS kafka_ts
+FROM enriched GROUP BY id
+"""
+
+# -- geocoding ---------------------------------------------------------------------------
+
+GEOCODE_ADDRESSES_SQL = ENRICHED_POSTS + """
+, misses AS (
+    SELECT DISTINCT profile_key AS address_key FROM enriched
+    WHERE profile_key IS NOT NULL AND profile_key NOT IN (SELECT address_key FROM imported)
+)
+SELECT m.address_key, g.address_key IS NOT NULL AS found, g.lon, g.lat
+FROM misses m LEFT JOIN gazetteer g USING (address_key)
+"""
+
+GEOCODE_INCREMENTAL_SQL = ENRICHED_POSTS + """
+, misses AS (
+    SELECT DISTINCT profile_key AS address_key FROM enriched
+    WHERE profile_key IS NOT NULL AND profile_key NOT IN (SELECT address_key FROM imported)
+)
+SELECT address_key, lon, lat, false AS resolved_here FROM imported
+UNION ALL
+SELECT m.address_key, g.lon, g.lat, true AS resolved_here
+FROM misses m LEFT JOIN gazetteer g USING (address_key)
+"""
+
+REJECT_ZERO_POINT_SQL = ENRICHED_POSTS + """
+SELECT kafka_partition, kafka_offset, geo_lon, geo_lat,
+       CASE WHEN geo_lon IS NOT NULL AND geo_lat IS NOT NULL AND NOT (geo_lon = 0 AND geo_lat = 0)
+            THEN [geo_lon, geo_lat] END AS location
+FROM enriched WHERE profile_key IS NOT NULL
+"""
+
+GEOCODE_CACHE_HIT_RATE_SQL = ENRICHED_POSTS + """
+, l AS (SELECT profile_key, hit, (geo_lon IS NULL OR geo_lat IS NULL) AS neg FROM enriched WHERE profile_key IS NOT NULL)
+SELECT count(*)::BIGINT AS lookups, count(DISTINCT profile_key)::BIGINT AS distinct_keys,
+       count_if(hit)::BIGINT AS hits, count_if(hit AND neg)::BIGINT AS negative_hits,
+       count_if(hit) / count(*) AS hit_rate
+FROM l
+"""
+
+APPROX_TOP_LOCATIONS_SQL = ENRICHED_POSTS + """
+, keyed AS (
+    SELECT address_key, count(*)::BIGINT AS posts FROM enriched
+    WHERE profile_location IS NOT NULL AND NOT """ + _BLANK.format(k="address_key") + """
+    GROUP BY address_key
+)
+SELECT address_key, posts FROM keyed
+WHERE posts >= (SELECT sum(posts) FROM keyed) * 0.005
+ORDER BY posts DESC, address_key ASC LIMIT 20
+"""
+
+AUTHOR_LATEST_PROFILE_SQL = ENRICHED_POSTS + """
+SELECT user_name,
+       arg_max(followers, (ts_ms, kafka_ts, kafka_partition, kafka_offset)) AS followers,
+       arg_max(friends, (ts_ms, kafka_ts, kafka_partition, kafka_offset)) AS friends,
+       arg_max(verified, (ts_ms, kafka_ts, kafka_partition, kafka_offset)) AS verified,
+       arg_max(geo_enabled, (ts_ms, kafka_ts, kafka_partition, kafka_offset)) AS geo_enabled,
+       count(DISTINCT id)::BIGINT AS posts,
+       make_timestamp(min(ts_ms) * 1000) AS first_seen, make_timestamp(max(ts_ms) * 1000) AS last_seen
+FROM enriched GROUP BY user_name
+"""
+
+GEOCODE_FROM_RESPONSES_SQL = ENRICHED_POSTS + """
+, updated AS (SELECT * FROM (""" + UPDATE_CACHE_SQL + """))
+SELECT kafka_partition, kafka_offset, enriched.address_key,
+       CASE WHEN u.lon IS NOT NULL AND u.lat IS NOT NULL AND NOT (u.lon = 0 AND u.lat = 0)
+            THEN [u.lon, u.lat] END AS location
+FROM enriched LEFT JOIN updated u ON u.address_key = enriched.profile_key
+WHERE point IS NULL AND vertex IS NULL AND profile_location IS NOT NULL
+"""

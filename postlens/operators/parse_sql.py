@@ -182,3 +182,28 @@ FROM (
 )
 WHERE len([w FOR w IN (SELECT ws FROM phrases) IF list_has_all(toks, w)]) > 0
 """
+
+READ_POST_MESSAGES_SQL = """
+SELECT kafka_partition, kafka_offset, kafka_ts, value FROM post_messages
+"""
+
+PUBLISH_RAW_SQL = """
+SELECT kafka_partition, kafka_offset, value FROM post_messages
+"""
+
+PUBLISH_TRACKED_POSTS_SQL = CONFORMED_MESSAGES + """
+, phrases AS (
+    SELECT list(w) AS ws FROM (
+        SELECT list_filter(regexp_split_to_array(lower(p), '[^\\p{L}\\p{N}]+'), lambda t: t <> '') AS w
+        FROM (SELECT unnest(topics) AS p FROM topic_rules)
+    ) WHERE len(w) > 0
+)
+SELECT kafka_partition, kafka_offset, value
+FROM (
+    SELECT kafka_partition, kafka_offset, value,
+           list_filter(regexp_split_to_array(lower(replace(resolved_text, 'İ', 'i̇')), '[^\\p{L}\\p{N}]+'),
+                       lambda t: t <> '') AS toks
+    FROM f WHERE is_object AND resolved_text IS NOT NULL
+)
+WHERE len([w FOR w IN (SELECT ws FROM phrases) IF list_has_all(toks, w)]) > 0
+"""

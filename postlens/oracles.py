@@ -54,4 +54,28 @@ ORACLE_SQL: dict[str, str] = {
     "grid_heatmap": E.GRID_HEATMAP_SQL,
     "tracked_vs_tagged_audit": E.TRACKED_VS_TAGGED_AUDIT_SQL,
     "keyword_hit_counts": E.KEYWORD_HIT_COUNTS_SQL,
+    "topic_trend_sliding": E.TOPIC_TREND_SLIDING_SQL,
+    "author_sessions": E.AUTHOR_SESSIONS_SQL,
+    "unlocated_reasons": E.UNLOCATED_REASONS_SQL,
+    "nearest_place_reverse_geocode": E.NEAREST_PLACE_REVERSE_GEOCODE_SQL,
+    "rolling_windows": E.ROLLING_WINDOWS_SQL,
+    "expire_rolling_stores": E.EXPIRE_ROLLING_STORES_SQL,
+    "topic_leaderboard_rolling": E.TOPIC_LEADERBOARD_ROLLING_SQL,
+    "write_time_partitioned": E.WRITE_TIME_PARTITIONED_SQL,
+    "write_search_index": E.WRITE_SEARCH_INDEX_SQL,
+    "write_document_store": E.WRITE_DOCUMENT_STORE_SQL,
+    "fan_out_sinks": E.FAN_OUT_SINKS_SQL,
+    "enrich_posts_stream": E.ENRICH_POSTS_STREAM_SQL,
+    "topic_counts_running_stream": E.TOPIC_COUNTS_RUNNING_STREAM_SQL,
+    "dedupe_stream_by_id": E.DEDUPE_STREAM_BY_ID_SQL,
+    "geocode_addresses": E.GEOCODE_ADDRESSES_SQL,
+    "geocode_incremental": E.GEOCODE_INCREMENTAL_SQL,
+    "reject_zero_point": E.REJECT_ZERO_POINT_SQL,
+    "geocode_cache_hit_rate": E.GEOCODE_CACHE_HIT_RATE_SQL,
+    "approx_top_locations": E.APPROX_TOP_LOCATIONS_SQL,
+    "author_latest_profile": E.AUTHOR_LATEST_PROFILE_SQL,
+    "geocode_from_responses": E.GEOCODE_FROM_RESPONSES_SQL,
+    "read_post_messages": P.READ_POST_MESSAGES_SQL,
+    "publish_raw": P.PUBLISH_RAW_SQL,
+    "publish_tracked_posts": P.PUBLISH_TRACKED_POSTS_SQL,
 }

@@ -11,7 +11,7 @@ import pytest
 
 from conftest import data_dir
 from postlens.oracles import ORACLE_SQL
-from postlens.plans import jobs
+from postlens.plans import jobs, streams
 
 TABLES = ["post_messages", "topic_rules", "sink_registry", "geocode_cache", "gazetteer", "geocoder_responses"]
 
@@ -41,7 +41,7 @@ def _duck(folder, sql):
 def test_job_matches_sql(spark, name, folder_name):
     folder = data_dir(folder_name)
     cols, want = _duck(folder, ORACLE_SQL[name])
-    df = getattr(jobs, name)(spark, folder)
+    df = (getattr(jobs, name, None) or getattr(streams, name))(spark, folder)
     assert df.columns == cols
     got = [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
     assert Counter(got) == Counter(want)
