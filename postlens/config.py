@@ -42,10 +42,31 @@ def build_session(app_name: str = "postlens", master: str | None = None, partiti
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_scalable_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The default provider holds all state (every post id seen, for
+    instance) in executor memory; RocksDB keeps it on local disk with
+    changelog checkpoints, so state can outgrow memory.  It must be chosen
+    before a query first starts on a checkpoint.
+    """
+    default_provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    current = spark.conf.get(STATE_STORE_CONF, default_provider)
+    if current == default_provider:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

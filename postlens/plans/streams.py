@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.config import new_run_dir
+from postlens.config import new_run_dir, use_scalable_state_store
 from postlens.operators.enrich import flatten_valid, tagged_posts
 from postlens.operators.parse import parse_messages
 from postlens.plans.inputs import inputs_for
@@ -79,6 +79,7 @@ def geocode_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_stream_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrival of each post id; later copies are dropped."""
+    use_scalable_state_store(spark)
     root = new_run_dir(spark, "dedupe_stream")
     firsts = first_arrivals(valid_message_ids(log_stream(spark, tables_dir)))
     query = (
@@ -96,6 +97,7 @@ def dedupe_stream_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_counts_running_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running all-time counts per topic, published as a table each micro-batch."""
     inp = inputs_for(spark, tables_dir)
+    use_scalable_state_store(spark)
     root = new_run_dir(spark, "running_counts")
     table = f"{root}/table"
     rules = inp.rules
@@ -118,6 +120,7 @@ def topic_counts_running_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def topic_counts_watermarked_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly topic counts finalized by a 2-hour lateness watermark."""
     inp = inputs_for(spark, tables_dir)
+    use_scalable_state_store(spark)
     root = new_run_dir(spark, "watermarked_counts")
     query = (
         watermarked_hourly_counts(log_stream(spark, tables_dir), inp.rules)
