@@ -26,8 +26,14 @@ from postlens.sources.settings import TopicRule
 LOG_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts"]
 
 
-def _flag(text_col) -> F.Column:
-    return F.when(text_col == "true", F.lit(True)).when(text_col == "false", F.lit(False))
+def _flag(value) -> F.Column:
+    """A JSON boolean field (VARIANT) as BOOLEAN; null unless it is true/false."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+
+
+def _count(value) -> F.Column:
+    """A JSON integer field (VARIANT) as INT (validity was checked before)."""
+    return F.try_variant_get(value, "$", "int")
 
 
 def valid_posts(messages: DataFrame) -> DataFrame:
@@ -49,13 +55,13 @@ def flatten_valid(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         p["id"].alias("id"),
         resolve_text(p).alias("text"),
         p["source"].alias("raw_source"),
-        p["retweet_count"].try_cast("int").alias("retweet_count"),
-        p["favorite_count"].try_cast("int").alias("favorite_count"),
+        _count(p["retweet_count"]).alias("retweet_count"),
+        _count(p["favorite_count"]).alias("favorite_count"),
         F.size(entities["hashtags"]).cast("int").alias("hashtags_count"),
         F.size(entities["user_mentions"]).cast("int").alias("user_mentions_count"),
         user["screen_name"].alias("user_name"),
-        user["followers_count"].try_cast("int").alias("followers"),
-        user["friends_count"].try_cast("int").alias("friends"),
+        _count(user["followers_count"]).alias("followers"),
+        _count(user["friends_count"]).alias("friends"),
         _flag(user["verified"]).alias("verified"),
         _flag(user["geo_enabled"]).alias("geo_enabled"),
         user["location"].alias("profile_location"),

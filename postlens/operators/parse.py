@@ -52,19 +52,28 @@ REASONS = [
     REASON_OUT_OF_RANGE,
 ]
 
-_INTEGER_TEXT = "^-?[0-9]+$"
+# JSON kinds as reported by `schema_of_variant` for an integral number
+# (integers beyond 64 bits come back as a decimal with scale 0).
+_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_WIDE_INTEGER = r"^DECIMAL\([0-9]+,0\)$"
 
 
-def _is_integer(text: Column) -> Column:
-    return F.coalesce(text.rlike(_INTEGER_TEXT), F.lit(False))
+def json_kind(value: Column) -> Column:
+    """JSON type of a VARIANT field: BIGINT, STRING, BOOLEAN, VOID (null)..."""
+    return F.schema_of_variant(value)
 
 
-def _is_boolean(text: Column) -> Column:
-    return F.coalesce(text.isin("true", "false"), F.lit(False))
+def _is_integer(value: Column) -> Column:
+    kind = json_kind(value)
+    return F.coalesce(kind.isin(*_INTEGER_KINDS) | kind.rlike(_WIDE_INTEGER), F.lit(False))
 
 
-def _fits_int(text: Column) -> Column:
-    return text.try_cast("int").isNotNull()
+def _is_boolean(value: Column) -> Column:
+    return F.coalesce(json_kind(value) == "BOOLEAN", F.lit(False))
+
+
+def _fits_int(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "int").isNotNull()
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

@@ -22,11 +22,13 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 # -- post payload ---------------------------------------------------------------
-# Scalars are declared as strings so that a value of an unexpected kind (a
-# count beyond 32 bits, a 19-digit id) never aborts the parse of the whole
-# payload; each scalar is checked and cast afterwards.  `coordinates` and
-# `place` are optional, so they are kept as raw JSON text and parsed on their
-# own: a malformed point then only loses the point, not the post.
+# No field may abort the parse of the whole payload, so nothing is declared
+# with a type the value could fail to fit.  Texts and the id are strings (a
+# 19-digit id stays exact).  Counts and flags are VARIANT: they keep their
+# JSON type, so a count given as text ("5"), a float or a count beyond
+# 32 bits is recognised and rejected with the right reason.  `coordinates`
+# and `place` are optional, so they are kept as raw JSON text and parsed on
+# their own: a malformed point then only loses the point, not the post.
 
 _FULL_TEXT = T.StructType([T.StructField("full_text", T.StringType())])
 
@@ -40,8 +42,8 @@ POST_JSON_SCHEMA = T.StructType(
             T.StructType([T.StructField("extended_tweet", _FULL_TEXT)]),
         ),
         T.StructField("source", T.StringType()),
-        T.StructField("retweet_count", T.StringType()),
-        T.StructField("favorite_count", T.StringType()),
+        T.StructField("retweet_count", T.VariantType()),
+        T.StructField("favorite_count", T.VariantType()),
         T.StructField(
             "entities",
             T.StructType(
@@ -56,17 +58,17 @@ POST_JSON_SCHEMA = T.StructType(
             T.StructType(
                 [
                     T.StructField("screen_name", T.StringType()),
-                    T.StructField("followers_count", T.StringType()),
-                    T.StructField("friends_count", T.StringType()),
-                    T.StructField("verified", T.StringType()),
-                    T.StructField("geo_enabled", T.StringType()),
+                    T.StructField("followers_count", T.VariantType()),
+                    T.StructField("friends_count", T.VariantType()),
+                    T.StructField("verified", T.VariantType()),
+                    T.StructField("geo_enabled", T.VariantType()),
                     T.StructField("location", T.StringType()),
                 ]
             ),
         ),
         T.StructField("coordinates", T.StringType()),
         T.StructField("place", T.StringType()),
-        T.StructField("possibly_sensitive", T.StringType()),
+        T.StructField("possibly_sensitive", T.VariantType()),
         T.StructField("lang", T.StringType()),
         T.StructField("timestamp_ms", T.StringType()),
         T.StructField("_corrupt_record", T.StringType()),

@@ -83,6 +83,8 @@ def test_reasons(spark):
     user_no_followers = post()
     user_no_followers["user"]["followers_count"] = 3_000_000_000
     wrong_container = post(user="not an object")
+    quoted_flag = post()
+    quoted_flag["user"]["verified"] = "true"
     payloads = [
         "",
         "null",
@@ -100,6 +102,10 @@ def test_reasons(spark):
         wrong_container,
         post(retweet_count=None),
         post(source=_DROP),
+        post(retweet_count="5"),
+        post(favorite_count=2.5),
+        post(favorite_count=10**30),
+        quoted_flag,
     ]
     assert reasons(spark, payloads) == [
         "not_json",
@@ -118,6 +124,10 @@ def test_reasons(spark):
         "missing_field",
         "missing_field",
         "missing_field",
+        "missing_field",
+        "missing_field",
+        "out_of_range",
+        "missing_field",
     ]
 
 
