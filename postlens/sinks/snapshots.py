@@ -13,45 +13,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
-
+from postlens.sinks.files import read_text, replace_text
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+POINTER = "_CURRENT"
 
 
 def current_snapshot(spark: SparkSession, store: str) -> str | None:
-    fs, _, jvm = _fs(spark, store)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{store}/{POINTER}")
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return f"{store}/{name.strip()}" if name else None
+    name = read_text(spark, f"{store}/{POINTER}")
+    name = name.strip() if name else ""
+    return f"{store}/{name}" if name else None
 
 
 def _set_pointer(spark: SparkSession, store: str, snapshot_name: str) -> None:
-    fs, _, jvm = _fs(spark, store)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{store}/.{POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray((snapshot_name + "\n").encode("utf-8")))
-    finally:
-        out.close()
-    target = jvm.org.apache.hadoop.fs.Path(f"{store}/{POINTER}")
-    # An overwriting rename swaps the pointer in one step.
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
-    )
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context.rename(tmp, target, options)
+    replace_text(spark, f"{store}/{POINTER}", snapshot_name + "\n")
 
 
 def publish_snapshot(spark: SparkSession, store: str, rows: DataFrame) -> str:

@@ -50,8 +50,13 @@ def spread_for_parsing(messages: DataFrame) -> DataFrame:
     files are left as they are (no shuffle).
     """
     spark = messages.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= target:
+    try:
+        target = spark.sparkContext.defaultParallelism
+        splits = messages.rdd.getNumPartitions()
+    except Exception:
+        # No partition metadata on this kind of session: read as it is.
+        return messages
+    if splits >= target:
         return messages
     return messages.repartition(target * 2, "kafka_partition", "kafka_offset")
 

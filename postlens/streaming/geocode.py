@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.geocode import extract_geocodes, geocode_addresses, geocode_online, key_counts
+from postlens.sinks.files import exists
 from postlens.sinks.snapshots import current_snapshot, publish_snapshot, read_snapshot
 
 
@@ -32,10 +33,7 @@ class IncrementalCache:
         self.delta_path = f"{self.root}/delta"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return exists(self.spark, path)
 
     def initialize(self, imported: DataFrame) -> None:
         """Publish the imported dump once; a restart keeps the existing base.

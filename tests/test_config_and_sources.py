@@ -67,3 +67,18 @@ def test_command_line_runs_a_job(spark):
     finally:
         spark.conf.unset(config.WORK_DIR_CONF)
     assert spark.read.parquet(os.path.join(out, "track_phrases")).count() > 0
+
+
+def test_pointer_files_with_and_without_a_jvm(spark, monkeypatch):
+    from postlens.sinks import files
+
+    for with_jvm in (True, False):
+        if not with_jvm:
+            monkeypatch.setattr(files, "_jvm", lambda s: (None, None))
+        folder = tempfile.mkdtemp(prefix="postlens-files-")
+        path = f"{folder}/_CURRENT"
+        assert not files.exists(spark, path) and files.read_text(spark, path) is None
+        files.replace_text(spark, path, "snapshot-a\n")
+        files.replace_text(spark, path, "snapshot-b\n")
+        assert files.exists(spark, path)
+        assert files.read_text(spark, path).strip() == "snapshot-b"
