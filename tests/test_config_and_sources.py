@@ -1,4 +1,7 @@
-"""Session settings, Kafka record mapping and the command line."""
+"""Session settings, Kafka record mapping and the command line.
+
+Broker names and payloads below are made up for the tests.
+"""
 
 from __future__ import annotations
 
