@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.geo import point_or_null
+from postlens.functions.geo import haversine_km, point_or_null
 from postlens.functions.text import is_blank, normalize_address
 from postlens.operators.archive import group_by_hashed_key
 from postlens.operators.joins import attach_by_key
@@ -341,6 +341,31 @@ def http_fetcher(url_template: str, timeout_seconds: float = 10.0) -> Callable[[
     return fetch
 
 
+def stale_cache_entries(cache: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Cached positive points that differ from the gazetteer's point for the key.
+
+    Both tables hold one row per key, so this is a plain equi-join (shuffled
+    on the key at scale).  One row per differing key: cached and gazetteer
+    coordinates and the great-circle distance between them.
+    """
+    c = cache.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
+        "address_key", F.col("lon").alias("cached_lon"), F.col("lat").alias("cached_lat")
+    )
+    g = gazetteer.select("address_key", F.col("lon").alias("gazetteer_lon"), F.col("lat").alias("gazetteer_lat"))
+    both = c.join(g, "address_key")
+    differ = (F.col("cached_lon") != F.col("gazetteer_lon")) | (F.col("cached_lat") != F.col("gazetteer_lat"))
+    return both.where(differ).select(
+        "address_key",
+        "cached_lon",
+        "cached_lat",
+        "gazetteer_lon",
+        "gazetteer_lat",
+        haversine_km(
+            F.col("cached_lon"), F.col("cached_lat"), F.col("gazetteer_lon"), F.col("gazetteer_lat")
+        ).alias("distance_km"),
+    )
+
+
 def geocode_addresses(misses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Resolve missing keys against the gazetteer by exact key."""
     g = gazetteer.select("address_key", F.lit(True).alias("found"), "lon", "lat")

@@ -69,3 +69,13 @@ LOAD_SINK_REGISTRY_SQL = """
 SELECT name, engine, time_minutes, engine IN ('elasticsearch', 'mongo', 'parquet') AS supported
 FROM sink_registry
 """
+
+STALE_CACHE_ENTRIES_SQL = """
+WITH imported AS (""" + IMPORT_CACHE_SQL + """)
+SELECT c.address_key, c.lon AS cached_lon, c.lat AS cached_lat, g.lon AS gazetteer_lon, g.lat AS gazetteer_lat,
+       2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(g.lat) - radians(c.lat)) / 2), 2)
+           + cos(radians(c.lat)) * cos(radians(g.lat)) * pow(sin((radians(g.lon) - radians(c.lon)) / 2), 2)))) AS distance_km
+FROM imported c JOIN gazetteer g USING (address_key)
+WHERE c.lon IS NOT NULL AND c.lat IS NOT NULL AND (c.lon <> g.lon OR c.lat <> g.lat)
+"""

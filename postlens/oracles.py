@@ -78,4 +78,5 @@ ORACLE_SQL: dict[str, str] = {
     "read_post_messages": P.READ_POST_MESSAGES_SQL,
     "publish_raw": P.PUBLISH_RAW_SQL,
     "publish_tracked_posts": P.PUBLISH_TRACKED_POSTS_SQL,
+    "stale_cache_entries": G.STALE_CACHE_ENTRIES_SQL,
 }

@@ -29,6 +29,7 @@ from postlens.operators.geocode import (
     lookup_locations as _lookup,
     normalize_addresses as _normalize,
     reject_zero_point as _reject_zero,
+    stale_cache_entries as _stale_cache_entries,
     update_cache as _update_cache,
 )
 from postlens.operators.joins import attach_by_key
@@ -231,6 +232,12 @@ def geocode_cache_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cache_hit_rate(inp.valid_posts, inp.cache)
 
 
+def stale_cache_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached points that disagree with the gazetteer, with the distance between them."""
+    inp = _inputs(spark, tables_dir)
+    return _stale_cache_entries(inp.cache, inp.gazetteer)
+
+
 def geocode_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cache misses resolved against the gazetteer by exact key."""
     inp = _inputs(spark, tables_dir)

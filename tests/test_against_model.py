@@ -496,3 +496,19 @@ def test_unlocated_reasons(spark, case):
     got = {r["reason"]: r["posts"] for r in jobs.unlocated_reasons(spark, folder).collect()}
     names = ["no_profile", "blank_key", "cache_negative", "unknown_address", "zero_point"]
     assert got == {n: want.get(n, 0) for n in names}
+
+
+def test_stale_cache_entries(spark, case):
+    folder, model = case
+    want = {}
+    for key, (lon, lat) in model.cache.items():
+        if lon is None or key not in model.gazetteer:
+            continue
+        glon, glat = model.gazetteer[key]
+        if (lon, lat) != (glon, glat):
+            want[key] = (lon, lat, glon, glat, _haversine(lon, lat, glon, glat))
+    got = {r["address_key"]: (r["cached_lon"], r["cached_lat"], r["gazetteer_lon"], r["gazetteer_lat"], r["distance_km"])
+           for r in jobs.stale_cache_entries(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k][:4] == v[:4] and got[k][4] == pytest.approx(v[4])
