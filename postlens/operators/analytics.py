@@ -293,30 +293,6 @@ def late_arrivals_report(valid: DataFrame, threshold_minutes: int = 60) -> DataF
     )
 
 
-def author_latest_profile(valid: DataFrame) -> DataFrame:
-    """One row per author: latest profile values, distinct posts, activity span."""
-    latest = F.max_by(
-        F.struct("followers", "friends", "verified", "geo_enabled"),
-        F.struct("ts_ms", "kafka_ts", "kafka_partition", "kafka_offset"),
-    )
-    agg = valid.groupBy("user_name").agg(
-        latest.alias("p"),
-        F.countDistinct("id").alias("posts"),
-        F.min("ts_ms").alias("first_ms"),
-        F.max("ts_ms").alias("last_ms"),
-    )
-    return agg.select(
-        "user_name",
-        "p.followers",
-        "p.friends",
-        "p.verified",
-        "p.geo_enabled",
-        "posts",
-        utc_from_ms(F.col("first_ms")).alias("first_seen"),
-        utc_from_ms(F.col("last_ms")).alias("last_seen"),
-    )
-
-
 def author_sessions(current: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each author's posts, split where the gap exceeds `gap_minutes`.
 
