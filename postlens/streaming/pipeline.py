@@ -55,6 +55,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings
     keep = ("reason", "value")
     flat = tagged_posts(flatten_valid(parsed, keep=keep), settings.rules, settings.phrase_words).persist()
     try:
+        # Fill the cache before the concurrent writes below, so the batch is
+        # parsed once rather than once per job that reads it.
+        flat.count()
         rejected = flat.where(F.col("reason").isNotNull()).select(
             "kafka_partition", "kafka_offset", "kafka_ts", "value", "reason", F.lit(int(batch_id)).cast("bigint").alias("batch_id")
         )
