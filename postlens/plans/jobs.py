@@ -66,13 +66,10 @@ def _inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     return inputs_for(spark, tables_dir)
 
 
-def _written(spark: SparkSession, df: DataFrame, job: str, **write_opts) -> DataFrame:
+def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write `df` as Parquet under a fresh run folder and read it back."""
     path = new_run_dir(spark, job)
-    writer = df.write.mode("errorifexists")
-    if write_opts.get("partition_by"):
-        writer = writer.partitionBy(*write_opts["partition_by"])
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
