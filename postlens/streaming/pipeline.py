@@ -53,7 +53,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings
     """Enrich one micro-batch and write it everywhere (idempotent per batch id)."""
     parsed = parse_messages(spread_for_parsing(batch))
     keep = ("reason", "value")
-    flat = tagged_posts(flatten_valid(parsed, keep=keep), settings.rules, settings.phrase_words).persist()
+    tagged = tagged_posts(flatten_valid(parsed, keep=keep), settings.rules, settings.phrase_words)
+    # Only rejected messages keep their payload (for the quarantine); the
+    # persisted batch then holds flat columns, not raw JSON, for valid posts.
+    flat = tagged.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
     try:
         # Fill the cache before the concurrent writes below, so the batch is
         # parsed once rather than once per job that reads it.
