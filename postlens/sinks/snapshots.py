@@ -28,10 +28,15 @@ def _set_pointer(spark: SparkSession, store: str, snapshot_name: str) -> None:
     replace_text(spark, f"{store}/{POINTER}", snapshot_name + "\n")
 
 
-def publish_snapshot(spark: SparkSession, store: str, rows: DataFrame) -> str:
+def publish_snapshot(
+    spark: SparkSession, store: str, rows: DataFrame, partition_by: tuple[str, ...] = ()
+) -> str:
     """Write `rows` as a new snapshot of `store` and make it current."""
     name = f"snapshot-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").parquet(f"{store}/{name}")
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{store}/{name}")
     _set_pointer(spark, store, name)
     return f"{store}/{name}"
 

@@ -25,6 +25,15 @@ from postlens.sinks.files import exists
 from postlens.sinks.snapshots import current_snapshot, publish_snapshot, read_snapshot
 
 
+# Hash buckets of the cache's base layout: a micro-batch only opens the
+# folders of the buckets its own keys fall in.
+CACHE_BUCKETS = 256
+
+
+def key_bucket(key: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(CACHE_BUCKETS)).cast("int")
+
+
 class IncrementalCache:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -42,10 +51,13 @@ class IncrementalCache:
         half-way leaves no partial base behind the pointer.
         """
         if current_snapshot(self.spark, self.base_path) is None:
-            publish_snapshot(self.spark, self.base_path, imported.select("address_key", "lon", "lat"))
+            rows = imported.select("address_key", "lon", "lat", key_bucket(F.col("address_key")).alias("bucket"))
+            publish_snapshot(self.spark, self.base_path, rows, partition_by=("bucket",))
 
-    def _base(self) -> DataFrame:
-        return read_snapshot(self.spark, self.base_path).select("address_key", "lon", "lat")
+    def _base(self, with_bucket: bool = False) -> DataFrame:
+        base = read_snapshot(self.spark, self.base_path)
+        cols = ["address_key", "lon", "lat"] + (["bucket"] if with_bucket else [])
+        return base.select(*cols)
 
     def _deltas(self) -> DataFrame | None:
         if not self._exists(self.delta_path):
@@ -79,9 +91,7 @@ class IncrementalCache:
         known = self.before(batch_id)
         mine_path = f"{self.delta_path}/batch_id={int(batch_id)}"
         if not self._exists(mine_path):
-            misses = key_counts(posts, "profile_key").join(
-                known.select("address_key"), "address_key", "left_anti"
-            )
+            misses = self._new_keys(key_counts(posts, "profile_key"), batch_id)
             if fetch is None:
                 resolved = geocode_addresses(misses, gazetteer).select("address_key", "lon", "lat")
             else:
@@ -97,6 +107,25 @@ class IncrementalCache:
         mine = self.spark.read.parquet(self.delta_path).where(F.col("batch_id") == F.lit(int(batch_id)))
         return known.unionByName(mine.select("address_key", "lon", "lat"))
 
+    def _new_keys(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """Keys of this batch that neither the base nor earlier deltas hold.
+
+        The batch's bucket numbers (at most `CACHE_BUCKETS` integers) are
+        collected and the base is filtered on them, so the scan opens only
+        those bucket folders; a small live batch reads a small part of a
+        large cache.  The deltas of earlier batches are read whole.
+        """
+        keyed = keys.select("address_key", "rows", key_bucket(F.col("address_key")).alias("bucket"))
+        buckets = [r[0] for r in keyed.select("bucket").distinct().collect()]
+        base = self._base(with_bucket=True).where(F.col("bucket").isin(buckets))
+        not_in_base = keyed.join(base.select("bucket", "address_key"), ["bucket", "address_key"], "left_anti")
+        not_in_base = not_in_base.select("address_key", "rows")
+        deltas = self._deltas()
+        if deltas is None:
+            return not_in_base
+        earlier = deltas.where(F.col("batch_id") < F.lit(batch_id)).select("address_key")
+        return not_in_base.join(earlier, "address_key", "left_anti")
+
     def final(self) -> DataFrame:
         """The whole cache with `resolved_here` marking keys added by the stream."""
         base = self._base().withColumn("resolved_here", F.lit(False))
