@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import compression_quality, language_id, quality_rules, toxicity
+from postlens.llm import compression_quality, decontamination, language_id, licenses, mixing, quality_rules, toxicity
+from postlens.llm.near_duplicates import near_duplicate_classes
 from postlens.llm.sampling import held_out
 
 
@@ -49,3 +50,28 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     quality = compression_quality.scorer(compression_quality.fit(documents, _table(spark, tables_dir, "labels")))
     scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality(F.col("text")).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= compression_quality.GOOD_FROM, 1).otherwise(0))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def mixed_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's chance to be in the training mix, and whether it is."""
+    return mixing.mixed(_table(spark, tables_dir, "documents")).select("doc_id", "mix.*")
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence sentences of each document and the licences that they amount to."""
+    documents = _table(spark, tables_dir, "documents")
+    scanned = documents.select("doc_id", licenses.sentence_ids(F.col("text")).alias("sentences"))
+    return scanned.withColumn("licenses", licenses.licenses(F.col("sentences")))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds a copy of, also an edited one."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    leaks = decontamination.finder(documents, _table(spark, tables_dir, "benchmark"))
+    found = documents.select("doc_id", F.explode(leaks(F.col("text"))).alias("leak"))
+    return found.select("doc_id", "leak.item_id", "leak.score")
