@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import compression_quality, decontamination, language_id, licenses, mixing, quality_rules, toxicity
+from postlens.llm import compression_quality, decontamination, html_extraction, language_id, licenses, mixing, quality_rules, toxicity
 from postlens.llm.near_duplicates import near_duplicate_classes
 from postlens.llm.sampling import held_out
+from postlens.llm.url_filter import UrlRule, judge_urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +76,23 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     leaks = decontamination.finder(documents, _table(spark, tables_dir, "benchmark"))
     found = documents.select("doc_id", F.explode(leaks(F.col("text"))).alias("leak"))
     return found.select("doc_id", "leak.item_id", "leak.score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_extraction.main_texts(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: Places that are known to be wanted or unwanted; other addresses are judged by what these say about similar ones.
+URL_RULES = [
+    UrlRule("allow", "org/"),
+    UrlRule("block", "example.org/es/"),
+    UrlRule("block", "example.org/en/1"),
+    UrlRule("allow", "com/fr/"),
+    UrlRule("block", "com/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page's address is allowed or blocked."""
+    return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
