@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.config import checkpoint_dir
+from postlens.llm.scratch import Scratch
 
 
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
@@ -27,14 +27,16 @@ def components(links: DataFrame) -> DataFrame:
     A component is named by its smallest node.  Large-star and small-star steps
     alternate until every node points at its component's smallest one, which
     takes a few rounds however large a component is; links are never expanded
-    to all pairs.  Each round is cut off with a checkpoint.
+    to all pairs.  Each round is written to a table.
     """
-    checkpoint_dir(links.sparkSession)
+    scratch = Scratch(links.sparkSession, "components")
     links = links.toDF("a", "b").where("a != b")
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = scratch.keep("0", links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     size = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
-    before, now = None, links.select(size).first()
+    before, now, turn = None, links.select(size).first(), 0
     while now != before:
-        links = _stars(_stars(links, larger=True), larger=False).checkpoint()
+        turn += 1
+        links = scratch.keep(f"{turn}", _stars(_stars(links, larger=True), larger=False))
+        scratch.forget(f"{turn - 1}")
         before, now = now, links.select(size).first()
     return links.toDF("node", "component").union(links.select("b", "b").distinct())

@@ -132,7 +132,12 @@ class ByteNetwork:
         return [embedding, *banks, *biases, active.T @ error, error.sum(axis=0)]
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language and its probability for each text; texts without a letter are undetermined with 0."""
+        """Language and its probability for each text; texts without a letter are undetermined with 0.
+
+        So is every text if no language was learnt.
+        """
+        if not self.languages:
+            return [UNDETERMINED] * len(column), np.zeros(len(column))
         names, scores = [], np.zeros(len(column))
         known = np.array([t is not None and _LETTER.search(t) is not None for t in column.to_pylist()], bool)
         for first, texts in slices(column):
@@ -154,8 +159,6 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def train(examples: list[tuple[str, str]], seed: int = 7) -> ByteNetwork:
     """Fit a network to (text, language) pairs with Adam; the same pairs give the same network."""
     languages = sorted({language for _, language in examples})
-    if not languages:
-        raise ValueError("no labelled text to learn languages from")
     random = np.random.default_rng(seed)
     network = ByteNetwork.new(languages, random)
     groups = [[] for _ in languages]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.config import checkpoint_dir
+from postlens.llm.scratch import Scratch
 
 MARGINS = ("source", "lang", "topic")
 
@@ -52,13 +52,13 @@ def topic_of(words: Column) -> Column:
 
 
 def described(documents: DataFrame) -> DataFrame:
-    """The documents with struct column `cell`: source, lang, topic and tokens. Null sources and languages are `unknown`."""
+    """The documents with struct column `__cell`: source, lang, topic and tokens. Null sources and languages are `unknown`."""
     words = documents.withColumn("__words", _words(F.col("text")))
     known = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(c)
     # Only words of some topic can decide, and there are few of them in a text.
     listed = F.array_intersect("__words", F.array(*[F.lit(w) for t in TOPICS.values() for w in dict.fromkeys(t.split())]))
     cell = F.struct(known("source"), known("lang"), topic_of(listed).alias("topic"), F.size("__words").cast("long").alias("tokens"))
-    return words.withColumn("cell", cell).drop("__words")
+    return words.withColumn("__cell", cell).drop("__words")
 
 
 def tempered_targets(cells: DataFrame, margin: str, power: float = TEMPER) -> DataFrame:
@@ -74,15 +74,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     without tokens are left out and the other targets scaled up; cells whose
     value has no target get none.
     """
-    checkpoint_dir(cells.sparkSession)
+    scratch = Scratch(cells.sparkSession, "raking")
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     wanted = {}
     for margin, target in targets.items():
         present = target.join(cells.where("tokens > 0").select(margin).distinct(), margin, "left_semi")
         whole = present.agg(F.sum("target")).first()[0] or 1.0
-        wanted[margin] = present.select(margin, (F.col("target") / whole).alias("target")).checkpoint()
+        wanted[margin] = scratch.keep(margin, present.select(margin, (F.col("target") / whole).alias("target")))
     fitted = cells.withColumn("mass", F.col("tokens") / F.lit(float(total)))
-    for _ in range(MOST_SWEEPS):
+    for sweep in range(MOST_SWEEPS):
         off = F.lit(0.0)
         for margin, target in wanted.items():
             have = fitted.groupBy(margin).agg(F.sum("mass").alias("have"))
@@ -91,7 +91,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
             off = F.greatest(off, F.when(F.col("mass") > 0, F.abs(F.col("scale") - 1)).otherwise(0.0))
             fitted = fitted.withColumn(f"off_{margin}", off).drop("scale")
             off = F.col(f"off_{margin}")
-        fitted = fitted.checkpoint()
+        fitted = scratch.keep(f"{sweep}", fitted)
+        scratch.forget(f"{sweep - 1}")
         worst = fitted.agg(F.max(off)).first()[0] or 0.0
         fitted = fitted.select(*cells.columns, "mass")
         if worst <= TOLERANCE:
@@ -126,16 +127,15 @@ def mixed(documents: DataFrame, targets: dict[str, DataFrame] | None = None, sha
 
     Whether a document is taken depends on its doc_id and its cell only, so the
     same documents are taken in every run.  Texts without words have no tokens
-    and are not taken.
+    and are not taken.  A column that is already called mix is replaced.
     """
     placed = described(documents)
-    cells = placed.groupBy(*[F.col(f"cell.{m}").alias(m) for m in MARGINS]).agg(F.sum("cell.tokens").alias("tokens"))
-    checkpoint_dir(documents.sparkSession)
-    cells = cells.checkpoint()
+    cells = placed.groupBy(*[F.col(f"__cell.{m}").alias(m) for m in MARGINS]).agg(F.sum("__cell.tokens").alias("tokens"))
+    cells = Scratch(documents.sparkSession, "cells").keep("cells", cells)
     fitted = chances(rake(cells, targets or {m: tempered_targets(cells, m) for m in MARGINS}), share)
-    by_cell = fitted.select(F.struct(*MARGINS).alias("__cell"), F.col("chance").alias("__chance"))
-    own = F.struct(*[F.col(f"cell.{m}").alias(m) for m in MARGINS])
-    joined = placed.join(by_cell, own == F.col("__cell"), "left")
+    by_cell = fitted.select(F.struct(*MARGINS).alias("__place"), F.col("chance").alias("__chance"))
+    own = F.struct(*[F.col(f"__cell.{m}").alias(m) for m in MARGINS])
+    joined = placed.join(by_cell, own == F.col("__place"), "left")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    mix = F.struct(*[F.col(f"cell.{m}").alias(m) for m in (*MARGINS, "tokens")], F.col("__chance").alias("chance"), (drawn < F.col("__chance")).alias("taken"))
-    return joined.select(*documents.columns, mix.alias("mix"))
+    mix = F.struct(*[F.col(f"__cell.{m}").alias(m) for m in (*MARGINS, "tokens")], F.col("__chance").alias("chance"), (drawn < F.col("__chance")).alias("taken"))
+    return joined.withColumn("mix", mix).drop("__cell", "__place", "__chance")

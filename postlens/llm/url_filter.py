@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.config import checkpoint_dir
+from postlens.llm.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -72,7 +72,7 @@ def _shape(path: Column) -> Column:
     return F.when(F.size(general) > DEPTH, F.concat(F.slice(general, 1, DEPTH), F.array(F.lit("**")))).otherwise(general)
 
 
-def _generalised(shapes: DataFrame) -> DataFrame:
+def _generalised(shapes: DataFrame, scratch: Scratch) -> DataFrame:
     """Replace segments by wildcards, from the root down, where a template has too many branches.
 
     shapes: one row per host and shape, with `template` to be rewritten.
@@ -88,7 +88,8 @@ def _generalised(shapes: DataFrame) -> DataFrame:
         widened = F.concat(before, F.array(F.lit("*")), later)
         joined = keyed.join(wide, ["host", "before"], "left")
         shapes = joined.withColumn("template", F.when(F.col("wide") & own.isNotNull(), widened).otherwise(F.col("template")))
-        shapes = shapes.drop("before", "wide").checkpoint()
+        shapes = scratch.keep(f"{place}", shapes.drop("before", "wide"))
+        scratch.forget(f"{place - 1}")
     return shapes
 
 
@@ -97,11 +98,11 @@ def template_verdicts(judged: DataFrame) -> DataFrame:
 
     judged: host, shape and `ruled` (verdict of an explicit rule or null) of every address.
     """
-    checkpoint_dir(judged.sparkSession)
+    scratch = Scratch(judged.sparkSession, "url-templates")
     counts = judged.groupBy("host", "shape").agg(
         F.count("ruled").alias("known"), F.count(F.when(F.col("ruled") == BLOCK, 1)).alias("blocked")
     )
-    shapes = _generalised(counts.withColumn("template", F.col("shape")).checkpoint())
+    shapes = _generalised(scratch.keep("0", counts.withColumn("template", F.col("shape"))), scratch)
 
     sums = [F.sum("known").alias("known"), F.sum("blocked").alias("blocked")]
     templates = shapes.groupBy("host", "template").agg(*sums)
