@@ -76,7 +76,7 @@ RULES = [
 MARKS = ("licen", "permission", "permitted", "redistribut", "endorse", "public domain")
 
 #: A sentence ends at a mark followed by white space, at an empty line, or where the next line begins with a capital.
-_SENTENCE_END = r"[.!?;:]\s+|\n\s*\n|\n(?=\p{Lu})"
+_SENTENCE_END = r"[.!?;]\s+|\n\s*\n|\n(?=\p{Lu})"
 
 
 def sentence_ids(text: Column) -> Column:

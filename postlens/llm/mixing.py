@@ -112,7 +112,7 @@ def chances(fitted: DataFrame, share: float = SAMPLE_SHARE) -> DataFrame:
     scale = share * total
     for _ in range(50):
         full = pull * scale >= 1
-        row = fitted.agg(F.sum(F.when(full, tokens).otherwise(0.0)), F.sum(F.when(~full, F.col("mass")).otherwise(0.0))).first()
+        row = fitted.agg(F.sum(F.when(full, tokens).otherwise(0.0)), F.sum(F.when(~full, pull * tokens).otherwise(0.0))).first()
         if not row[1]:
             break
         raised = max(scale, (share * total - row[0]) / row[1])
