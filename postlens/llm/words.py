@@ -78,6 +78,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """base to the power of 0, 1, ... n - 1, modulo 2^64."""
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
@@ -86,19 +87,15 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 class Hasher:
     """Hashes stretches of bytes of one buffer; equal stretches have equal hashes anywhere."""
 
-    _up = _powers(_BASE, 1)
-    _down = _powers(_BASE_INVERSE, 1)
-
     def __init__(self, data: np.ndarray):
-        if len(data) >= len(Hasher._up):
-            Hasher._up, Hasher._down = (_powers(b, len(data) + 1) for b in (_BASE, _BASE_INVERSE))
         terms = data.astype(np.uint64)
         terms += np.uint64(1)
-        terms *= Hasher._up[: len(data)]
+        terms *= _powers(_BASE, len(data))
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+        self._down = _powers(_BASE_INVERSE, len(data) + 1)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self._sums[end] - self._sums[start]) * Hasher._down[start])
+        return mixed((self._sums[end] - self._sums[start]) * self._down[start])
 
 
 def split_words(texts: Texts, folded: bool = True) -> tuple[Words, Hasher]:
