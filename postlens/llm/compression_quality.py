@@ -12,7 +12,7 @@ in a dictionary.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,7 +60,7 @@ class CompressionModel:
     slope: float = 0.0
     shift: float = 0.0
 
-    def differences(self, texts: list[str]) -> np.ndarray:
+    def differences(self, texts: Iterable[str]) -> np.ndarray:
         """(size with the bad dictionary - size with the good one) / the larger, for each text."""
         good, bad = (
             zstandard.ZstdCompressor(
@@ -70,17 +70,17 @@ class CompressionModel:
             )
             for content in (self.good, self.bad)
         )
-        out = np.zeros(len(texts))
-        for i, text in enumerate(texts):
+        out = []
+        for text in texts:
             form, with_good, with_bad = layout(text), 0, 0
             for at in range(0, len(form), BLOCK_BYTES):
                 block = form[at : at + BLOCK_BYTES]
                 with_good += len(good.compress(block)) - _FRAME_BYTES
                 with_bad += len(bad.compress(block)) - _FRAME_BYTES
-            out[i] = (with_bad - with_good) / max(with_good, with_bad, 1)
-        return out
+            out.append((with_bad - with_good) / max(with_good, with_bad, 1))
+        return np.array(out, float)
 
-    def scores(self, texts: list[str]) -> np.ndarray:
+    def scores(self, texts: Iterable[str]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.differences(texts) + self.shift, -30, 30)))
 
 
@@ -138,6 +138,6 @@ def scorer(model: CompressionModel) -> Callable[[Column], Column]:
 
     @F.arrow_udf("double")
     def quality(text: pa.Array) -> pa.Array:
-        return pa.array(model.scores([t or "" for t in text.to_pylist()]), pa.float64())
+        return pa.array(model.scores(t.as_py() or "" for t in text), pa.float64())
 
     return quality

@@ -139,7 +139,7 @@ class ByteNetwork:
         if not self.languages:
             return [UNDETERMINED] * len(column), np.zeros(len(column))
         names, scores = [], np.zeros(len(column))
-        known = np.array([t is not None and _LETTER.search(t) is not None for t in column.to_pylist()], bool)
+        known = np.array([t.is_valid and _LETTER.search(t.as_py()) is not None for t in column], bool)
         for first, texts in slices(column):
             text, windows = windows_of(texts)
             weight = (windows != 0).sum(axis=1) + 1e-3
