@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.postlens.workDir"
+PARSE_TASKS_CONF = "spark.postlens.parseTasks"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -67,6 +68,12 @@ def use_scalable_state_store(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+def parse_tasks(spark: SparkSession) -> int | None:
+    """Tasks to deal a log to before parsing it, for logs of a few large files; None reads it as it is stored."""
+    tasks = spark.conf.get(PARSE_TASKS_CONF, None)
+    return int(tasks) if tasks else None
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -11,6 +11,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postlens.functions.json import text_at
+
 # The 32 ASCII punctuation characters, deleted from profile addresses before
 # they are used as geocoding keys.
 ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -60,21 +62,16 @@ ACCENTED_LATIN, ACCENTED_LATIN_BASE = _decomposable_latin_folds()
 def resolve_text(parsed: Column) -> Column:
     """Own extended text, else the retweeted post's extended text, else own text.
 
-    `parsed` is the struct produced by parsing the payload.  A null
-    `extended_tweet` or `retweeted_status` is treated like an absent one.
+    `parsed` is the struct produced by parsing the payload.  A part that is null
+    or of another JSON type is treated like an absent one.
     """
     return F.coalesce(
-        parsed["extended_tweet"]["full_text"],
-        parsed["retweeted_status"]["extended_tweet"]["full_text"],
-        parsed["text"],
+        text_at(parsed["extended_tweet"], "$.full_text"),
+        text_at(parsed["retweeted_status"], "$.extended_tweet.full_text"),
+        text_at(parsed["text"]),
     )
 
 
-def lowered(text: Column) -> Column:
-    """Full Unicode lower case, used for keyword tagging and tokenizing."""
-    return F.lower(text)
-
-
 def tokens(text: Column) -> Column:
     """Lower-cased words of a text: split on non letter/digit runs, no empties."""
     return F.array_remove(F.split(F.lower(text), TOKEN_SEPARATOR), F.lit(""))

@@ -24,7 +24,7 @@ _EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 
 def epoch_ms_from_text(text: Column) -> Column:
     """Epoch milliseconds from decimal text, null unless digits within range."""
-    value = F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    value = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
     return F.when((value >= 0) & (value <= MAX_EVENT_MS), value)
 
 

@@ -112,7 +112,7 @@ def topic_cooccurrence(current: DataFrame, rules: list[TopicRule]) -> DataFrame:
     combos = current.where(F.size("topics") >= 2).groupBy("topics").agg(F.count(F.lit(1)).alias("n"))
     tagged = combos.select(F.posexplode("topics").alias("i", "a"), "topics", "n")
     pairs = tagged.select(
-        "a", "n", F.explode(F.slice("topics", F.col("i") + 2, F.lit(1_000_000))).alias("b")
+        "a", "n", F.explode(F.slice("topics", F.col("i") + 2, F.size("topics"))).alias("b")
     )
     if rank_map is None:
         a_first = F.col("a") <= F.col("b")

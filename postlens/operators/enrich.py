@@ -2,9 +2,8 @@
 
 `valid_posts` projects every valid message into flat, typed columns
 (resolved text, client class, counts, author, sensitivity, event time, raw
-location parts).  `enrich_posts` adds topics and the resolved location and
-keeps a few internal columns (log position, `ts_ms`, `method`) that later
-jobs use; `post_rows` selects the 20 public columns in their fixed order.
+location parts).  `tagged_posts` adds topics and geocoding keys; `post_rows`
+selects the 20 public columns in their fixed order.
 """
 
 from __future__ import annotations
@@ -13,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.geo import first_vertex
+from postlens.functions.json import text_at
 from postlens.functions.source import classify_source
 from postlens.functions.text import resolve_text
 from postlens.functions.time import utc_string_from_ms
 from postlens.functions.text import tokens
-from postlens.operators.geocode import locate, with_address_keys
+from postlens.operators.geocode import with_address_keys
 from postlens.operators.parse import parse_messages
 from postlens.operators.topics import topics_expression, tracked_expression
 from postlens.schemas import PLACE_JSON_SCHEMA, POINT_JSON_SCHEMA, POST_COLUMNS, POST_SCHEMA
@@ -54,12 +54,12 @@ def flatten_valid(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep,
         p["id"].alias("id"),
         resolve_text(p).alias("text"),
-        p["source"].alias("raw_source"),
+        text_at(p["source"]).alias("raw_source"),
         _count(p["retweet_count"]).alias("retweet_count"),
         _count(p["favorite_count"]).alias("favorite_count"),
         F.size(entities["hashtags"]).cast("int").alias("hashtags_count"),
         F.size(entities["user_mentions"]).cast("int").alias("user_mentions_count"),
-        user["screen_name"].alias("user_name"),
+        text_at(user["screen_name"]).alias("user_name"),
         _count(user["followers_count"]).alias("followers"),
         _count(user["friends_count"]).alias("friends"),
         _flag(user["verified"]).alias("verified"),
@@ -105,22 +105,6 @@ def tagged_posts(
     return with_address_keys(tagged)
 
 
-def enrich_posts(
-    messages: DataFrame,
-    rules: list[TopicRule],
-    phrase_words: list[list[str]],
-    cache: DataFrame,
-    gazetteer: DataFrame,
-) -> DataFrame:
-    """Valid messages as post rows, plus internal columns.
-
-    Internal columns: kafka_partition, kafka_offset, kafka_ts, ts_ms, method,
-    tracked, address_key, profile_key.
-    """
-    posts = tagged_posts(valid_posts(messages), rules, phrase_words)
-    return locate(posts, cache, gazetteer)
-
-
 def post_rows(enriched: DataFrame) -> DataFrame:
     """The 20 public columns, in their fixed order and with their declared types."""
     cols = []
@@ -146,4 +130,4 @@ def check_post_schema(posts: DataFrame) -> DataFrame:
     return posts
 
 
-__all__ = ["valid_posts", "enrich_posts", "post_rows", "check_post_schema", "POST_COLUMNS", "LOG_COLUMNS"]
+__all__ = ["valid_posts", "post_rows", "check_post_schema", "POST_COLUMNS", "LOG_COLUMNS"]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.functions.geo import haversine_km, point_or_null
+from postlens.functions.json import STRICT, is_number, is_one_value, kind
 from postlens.functions.text import is_blank, normalize_address
 from postlens.operators.archive import group_by_hashed_key
 from postlens.operators.joins import attach_by_key
@@ -78,17 +79,14 @@ def import_cache(dump: DataFrame) -> DataFrame:
     A value that is a JSON array of exactly two numbers gives lon and lat;
     anything else (`[None, None]`, `None`, blank) is a negative entry.
     """
-    arr = F.from_json(F.col("value"), T.ArrayType(T.DoubleType()))
-    staged = dump.select(F.col("key").alias("address_key"), arr.alias("arr"))
-    ok = (
-        (F.size("arr") == 2)
-        & F.get(F.col("arr"), 0).isNotNull()
-        & F.get(F.col("arr"), 1).isNotNull()
-    )
+    arr = F.from_json(F.col("value"), T.ArrayType(T.VariantType()), STRICT)
+    staged = dump.select(F.col("key").alias("address_key"), F.when(is_one_value(F.col("value")), arr).alias("arr"))
+    lon, lat = (F.get(F.col("arr"), i) for i in range(2))
+    ok = (F.size("arr") == 2) & is_number(lon) & is_number(lat)
     return staged.select(
         "address_key",
-        F.when(ok, F.get(F.col("arr"), 0)).alias("lon"),
-        F.when(ok, F.get(F.col("arr"), 1)).alias("lat"),
+        F.when(ok, F.try_variant_get(lon, "$", "double")).alias("lon"),
+        F.when(ok, F.try_variant_get(lat, "$", "double")).alias("lat"),
     )
 
 
@@ -109,16 +107,17 @@ def extract_geocodes(responses: DataFrame) -> DataFrame:
                     F.from_json(
                         "body",
                         _REPLY_PARSE_SCHEMA,
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+                        STRICT,
                     ).alias("r")
                 )
             )
         ),
     )
     r = F.col("r")
-    typed = r.isNotNull() & r["_corrupt_record"].isNull()
-    is_object = F.when(r.isNull(), F.lit(False)).when(typed, F.lit(True)).otherwise(
-        F.json_object_keys("body").isNotNull()
+    one = is_one_value(F.col("body"))
+    typed = one & r.isNotNull() & r["_corrupt_record"].isNull()
+    is_object = F.when(r.isNull() | ~one, F.lit(False)).when(typed, F.lit(True)).otherwise(
+        F.coalesce(kind(F.try_parse_json("body")).startswith("OBJECT"), F.lit(False))
     )
     first = F.get(r["results"], 0)["geometry"]["location"]
     positive = typed & (r["status"] == "OK") & (F.size(r["results"]) > 0)

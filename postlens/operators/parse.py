@@ -9,7 +9,8 @@ Each message gets a `kind` (invalid_json, notice, post) and, for the post
 writer, a single `reason` why it cannot become a post row, tested in this
 order:
 
-- not_json: the payload is not a JSON object (empty, truncated, `null`, array);
+- not_json: the payload is not one JSON object (empty, truncated, `null`, an
+  array, or an object followed by anything else);
 - not_post: the object has neither a `text` nor a `user` key (delete and
   limit notices);
 - bad_timestamp: `timestamp_ms` missing, not decimal digits, or outside
@@ -23,18 +24,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.json import STRICT, is_boolean, is_integer, is_one_value, kind, text_at
 from postlens.functions.text import resolve_text
-from postlens.functions.time import (
-    HOUR_MS,
-    epoch_ms_from_text,
-    ms_from_utc,
-    truncate_ms,
-    utc_from_ms,
-)
+from postlens.functions.time import epoch_ms_from_text
 from postlens.schemas import POST_JSON_SCHEMA
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
 KIND_INVALID_JSON = "invalid_json"
 KIND_NOTICE = "notice"
 KIND_POST = "post"
@@ -52,26 +46,6 @@ REASONS = [
     REASON_OUT_OF_RANGE,
 ]
 
-# JSON kinds as reported by `schema_of_variant` for an integral number
-# (integers beyond 64 bits come back as a decimal with scale 0).
-_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_WIDE_INTEGER = r"^DECIMAL\([0-9]+,0\)$"
-
-
-def json_kind(value: Column) -> Column:
-    """JSON type of a VARIANT field: BIGINT, STRING, BOOLEAN, VOID (null)..."""
-    return F.schema_of_variant(value)
-
-
-def _is_integer(value: Column) -> Column:
-    kind = json_kind(value)
-    return F.coalesce(kind.isin(*_INTEGER_KINDS) | kind.rlike(_WIDE_INTEGER), F.lit(False))
-
-
-def _is_boolean(value: Column) -> Column:
-    return F.coalesce(json_kind(value) == "BOOLEAN", F.lit(False))
-
-
 def _fits_int(value: Column) -> Column:
     return F.try_variant_get(value, "$", "int").isNotNull()
 
@@ -88,7 +62,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "*",
         F.inline(
             F.array(
-                F.struct(F.from_json("value", POST_JSON_SCHEMA, PARSE_OPTIONS).alias("p"))
+                F.struct(F.from_json("value", POST_JSON_SCHEMA, STRICT).alias("p"))
             )
         ),
     )
@@ -98,9 +72,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # Keys are only listed for payloads whose typed parse failed or that look
     # like notices, so the common path parses each payload once.
     is_object = (
-        F.when(p.isNull(), F.lit(False))
+        F.when(p.isNull() | ~is_one_value(F.col("value")), F.lit(False))
         .when(corrupt.isNull(), F.lit(True))
-        .otherwise(F.json_object_keys("value").isNotNull())
+        .otherwise(F.coalesce(kind(F.try_parse_json("value")).startswith("OBJECT"), F.lit(False)))
     )
     has_post_key = F.when(
         typed & (p["text"].isNotNull() | p["user"].isNotNull()), F.lit(True)
@@ -135,22 +109,28 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def _reason(p: Column) -> Column:
     user, entities = p["user"], p["entities"]
-    counts = [p["retweet_count"], p["favorite_count"], user["followers_count"], user["friends_count"]]
+    counts = {
+        "$.retweet_count": p["retweet_count"],
+        "$.favorite_count": p["favorite_count"],
+        "$.user.followers_count": user["followers_count"],
+        "$.user.friends_count": user["friends_count"],
+    }
     missing = (
         ~F.col("typed")
-        | ~F.coalesce(p["id"].rlike("^[0-9]+$"), F.lit(False))
+        | ~F.coalesce(p["id"].rlike(r"^[0-9]+\z"), F.lit(False))
         | resolve_text(p).isNull()
-        | p["source"].isNull()
+        | text_at(p["source"]).isNull()
         | entities["hashtags"].isNull()
         | entities["user_mentions"].isNull()
-        | user["screen_name"].isNull()
-        | ~_is_boolean(user["verified"])
-        | ~_is_boolean(user["geo_enabled"])
+        | text_at(user["screen_name"]).isNull()
+        | ~is_boolean(user["verified"])
+        | ~is_boolean(user["geo_enabled"])
     )
-    for count in counts:
-        missing = missing | ~_is_integer(count)
     out_of_range = F.lit(False)
-    for count in counts:
+    for path, count in counts.items():
+        # An integer of more than 38 digits arrives as a double; its own text tells it from a fraction.
+        endless = (kind(count) == "DOUBLE") & F.get_json_object("value", path).rlike(r"^-?[0-9]+\z")
+        missing = missing | ~(is_integer(count) | F.coalesce(endless, F.lit(False)))
         out_of_range = out_of_range | ~_fits_int(count)
     return (
         F.when(F.col("kind") == KIND_INVALID_JSON, F.lit(REASON_NOT_JSON))
@@ -189,13 +169,3 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("kafka_partition", "kafka_offset", "kafka_ts", "value", "reason")
     )
-
-
-def rejected_reason_counts(messages: DataFrame) -> DataFrame:
-    """Rejected messages per arrival hour and reason, for monitoring."""
-    hour = utc_from_ms(truncate_ms(ms_from_utc(F.col("kafka_ts")), HOUR_MS))
-    return (
-        rejected_messages(messages)
-        .groupBy(hour.alias("hour_start"), "reason")
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )

@@ -1,56 +1,40 @@
 """Topic tagging, phrase tracking and rule audits.
 
-Rules are settings, loaded once and collected to the Spark driver (they are
-bounded by `MAX_SETTINGS_ROWS`).  Each rule becomes a literal boolean term, so
-tagging is a handful of `contains` calls per post inside generated code: no
-join, no explode, no Python.
+Rules are settings, loaded once and collected to the Spark driver.  They travel
+in the plan as one literal array, which is searched for every post with
+`filter` and `exists`: no join, no explode, no Python, and the same expression
+for a dozen keywords as for many thousands.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.sources.settings import TopicRule
 
-# Literal expressions stay small enough for code generation up to this many
-# keyword or phrase-word terms; larger rule sets are refused, not truncated.
-MAX_RULE_TERMS = 5_000
 
-
-def _check_terms(count: int, what: str) -> None:
-    if count > MAX_RULE_TERMS:
-        raise ValueError(f"{count} {what} exceed the supported {MAX_RULE_TERMS}")
-
-
-def rule_matches(lower_text: Column, rule: TopicRule) -> Column:
-    """True when any keyword of the rule is a substring of the lowered text.
-
-    Keywords are used as stored: one with capitals never matches a lowered
-    text, an empty one always matches, and a rule without keywords never does.
-    """
-    keywords = [k for k in dict.fromkeys(rule.keywords) if k is not None]
-    if not keywords:
-        return F.lit(False)
-    terms = [lower_text.contains(F.lit(k)) for k in keywords]
-    return reduce(lambda a, b: a | b, terms)
+def _literal(value: object, schema: str) -> Column:
+    """A nested constant; Spark evaluates it once, when it optimises the plan."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
 
 def topics_expression(lower_text: Column, rules: list[TopicRule]) -> Column:
-    """Names of the matching rules, in rule order, each name once."""
-    _check_terms(sum(len(r.keywords) for r in rules), "keywords")
-    ordered = sorted(rules, key=lambda r: r.rule_order)
-    if not ordered:
-        return F.array().cast("array<string>")
-    names = [F.when(rule_matches(lower_text, r), F.lit(r.name)) for r in ordered]
-    return F.array_distinct(F.array_compact(F.array(*names)))
+    """Names of the matching rules, in rule order, each name once.
 
-
-def tag_topics(posts: DataFrame, rules: list[TopicRule], text_col: str = "text") -> DataFrame:
-    """Add `topics` computed from `text_col`."""
-    return posts.withColumn("topics", topics_expression(F.lower(F.col(text_col)), rules))
+    A rule matches if any of its keywords is a substring of the lowered text.
+    Keywords are used as stored: one with capitals never matches, an empty one
+    always does, and a rule without keywords never does.
+    """
+    ordered = [
+        {"name": r.name, "keywords": [k for k in dict.fromkeys(r.keywords) if k is not None]}
+        for r in sorted(rules, key=lambda r: r.rule_order)
+    ]
+    known = _literal(ordered, "array<struct<name: string, keywords: array<string>>>")
+    hit = F.filter(known, lambda r: F.exists(r["keywords"], lambda k: F.contains(lower_text, k)))
+    return F.array_distinct(F.array_compact(F.transform(hit, lambda r: r["name"])))
 
 
 # -- phrase tracking ----------------------------------------------------------------
@@ -63,25 +47,15 @@ def phrase_words(rules: list[TopicRule]) -> list[list[str]]:
     (`collect_topic_rules`), exactly like the post texts they are compared
     with.
     """
-    words: list[list[str]] = []
-    for rule in sorted(rules, key=lambda r: r.rule_order):
-        for w in rule.topic_words:
-            if w and list(w) not in words:
-                words.append(list(w))
-    _check_terms(sum(len(w) for w in words), "phrase words")
-    return words
+    ordered = sorted(rules, key=lambda r: r.rule_order)
+    return [list(w) for w in dict.fromkeys(tuple(w) for r in ordered for w in r.topic_words if w)]
 
 
 def tracked_expression(tokens: Column, words: list[list[str]]) -> Column:
     """True when every word of at least one phrase equals one of the tokens."""
-    if not words:
-        return F.lit(False)
-    _check_terms(sum(len(w) for w in words), "phrase words")
-    per_phrase = [
-        reduce(lambda a, b: a & b, [F.array_contains(tokens, F.lit(x)) for x in dict.fromkeys(w)])
-        for w in words
-    ]
-    return F.coalesce(reduce(lambda a, b: a | b, per_phrase), F.lit(False))
+    phrases = _literal([list(dict.fromkeys(w)) for w in words], "array<array<string>>")
+    found = F.exists(phrases, lambda phrase: F.forall(phrase, lambda word: F.array_contains(tokens, word)))
+    return F.coalesce(found, F.lit(False))
 
 
 # -- rule audit ---------------------------------------------------------------------
@@ -90,31 +64,17 @@ def tracked_expression(tokens: Column, words: list[list[str]]) -> Column:
 def keyword_hit_counts(posts: DataFrame, rules: list[TopicRule], spark: SparkSession) -> DataFrame:
     """Posts matched by each keyword of each rule, zero counts included.
 
-    One pass over the posts computes every counter at once (partial
-    aggregation on each task), then the single result row is unpivoted.
+    Posts give one row for each keyword they match; those are counted on each
+    task before the shuffle.
     """
-    pairs = []
-    for r in sorted(rules, key=lambda r: r.rule_order):
-        for k in dict.fromkeys(r.keywords):
-            if k is not None:
-                pairs.append((r.rule_order, r.name, k))
-    _check_terms(len(pairs), "keywords")
-    if not pairs:
-        return spark.createDataFrame([], "rule_order int, name string, keyword string, posts bigint")
-    lower_text = F.lower(F.col("text"))
-    counters = [
-        F.count_if(lower_text.contains(F.lit(k))).alias(f"c{i}") for i, (_, _, k) in enumerate(pairs)
-    ]
-    totals = posts.agg(*counters)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(order).cast("int").alias("rule_order"),
-                F.lit(name).alias("name"),
-                F.lit(k).alias("keyword"),
-                F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("bigint").alias("posts"),
-            )
-            for i, (order, name, k) in enumerate(pairs)
-        ]
+    pairs = [(r.rule_order, r.name, k) for r in rules for k in dict.fromkeys(r.keywords) if k is not None]
+    schema = "rule_order int, name string, keyword string"
+    listed = spark.createDataFrame(pairs, schema)
+    entries = [{"rule_order": order, "name": name, "keyword": k} for order, name, k in pairs]
+    known = _literal(entries, "array<struct<rule_order: int, name: string, keyword: string>>")
+    lowered = posts.select(F.lower(F.col("text")).alias("lowered"))
+    hits = lowered.select(F.inline(F.filter(known, lambda e: F.contains(F.col("lowered"), e["keyword"]))))
+    counts = hits.groupBy("rule_order", "name", "keyword").agg(F.count(F.lit(1)).alias("posts"))
+    return listed.join(counts, ["rule_order", "name", "keyword"], "left").select(
+        "rule_order", "name", "keyword", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts")
     )
-    return totals.select(F.inline(entries))

@@ -10,7 +10,6 @@ not from the raw log.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,14 +17,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.config import work_dir
+from postlens.config import parse_tasks, work_dir
 from postlens.operators.archive import current_posts
 from postlens.operators.enrich import LOG_COLUMNS, flatten_valid, tagged_posts
 from postlens.operators.geocode import import_cache, locate
 from postlens.operators.parse import parse_messages
 from postlens.operators.topics import phrase_words
-from postlens.schemas import POST_COLUMNS
+from postlens.schemas import POST_COLUMNS, TABLE_SCHEMAS
 from postlens.sinks.archive import write_by_day
+from postlens.sinks.files import file_versions
 from postlens.sources.messages import read_post_messages, spread_for_parsing
 from postlens.sources.settings import (
     TopicRule,
@@ -85,27 +85,15 @@ INTERNAL_COLUMNS = [
 _STAGED: dict[tuple, str] = {}
 
 
-def _fingerprint(path: str) -> tuple:
-    """Size and modification time of a local input (remote inputs: path only)."""
-    if "://" in path and not path.startswith("file:"):
-        return (path,)
-    local = path[len("file:") :] if path.startswith("file:") else path
-    try:
-        st = os.stat(local)
-    except OSError:
-        return (path,)
-    return (path, st.st_size, st.st_mtime_ns)
-
-
 def stage_log(
-    messages: DataFrame, rules: list[TopicRule], words: list[list[str]], path: str
+    messages: DataFrame, rules: list[TopicRule], words: list[list[str]], path: str, tasks: int | None = None
 ) -> None:
     """Parse, validate, flatten and tag the log in one pass; write it to `path`.
 
     Valid rows carry the flat post columns; rejected rows carry the payload
     and the reason, for the quarantine.
     """
-    parsed = parse_messages(spread_for_parsing(messages))
+    parsed = parse_messages(spread_for_parsing(messages, tasks))
     keep = ("kind", "post_id", "timestamp_text", "reason", "value")
     flat = tagged_posts(flatten_valid(parsed, keep=keep), rules, words)
     valid = F.col("reason").isNull()
@@ -166,7 +154,7 @@ class Inputs:
         key = (
             self.spark.sparkContext.applicationId,
             name,
-            tuple(_fingerprint(table_path(self.tables_dir, t)) for t in tables),
+            tuple(file_versions(self.spark, table_path(self.tables_dir, t)) for t in tables),
             tuple(self.rules),
         )
         path = _STAGED.get(key)
@@ -182,7 +170,7 @@ class Inputs:
         staged = self._materialized(
             "log",
             ("post_messages",),
-            lambda path: stage_log(self.messages, self.rules, self.phrase_words, path),
+            lambda path: stage_log(self.messages, self.rules, self.phrase_words, path, parse_tasks(self.spark)),
         )
         return staged.withColumn("valid", F.col("valid").cast("boolean"))
 
@@ -231,14 +219,20 @@ class Inputs:
         )
 
 
-_INPUTS: dict[tuple, Inputs] = {}
+_INPUTS: dict[tuple, tuple[tuple, Inputs]] = {}
 
 
 def inputs_for(spark: SparkSession, tables_dir: str) -> Inputs:
-    """Shared `Inputs` per session and folder, so settings load once."""
-    key = (spark.sparkContext.applicationId, id(spark), tables_dir.rstrip("/"))
-    found = _INPUTS.get(key)
-    if found is None:
-        found = Inputs(spark, tables_dir.rstrip("/"))
-        _INPUTS[key] = found
+    """Shared `Inputs` per session and folder, made anew when a file of any table has changed.
+
+    Every job asks here first, so messages that were appended to the log, and
+    new rules, show in the next result.
+    """
+    folder = tables_dir.rstrip("/")
+    key = (spark.sparkContext.applicationId, id(spark), folder)
+    versions = tuple(file_versions(spark, table_path(folder, name)) for name in TABLE_SCHEMAS)
+    known, found = _INPUTS.get(key, (None, None))
+    if found is None or known != versions:
+        found = Inputs(spark, folder)
+        _INPUTS[key] = (versions, found)
     return found

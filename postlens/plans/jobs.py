@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.config import new_run_dir
+from postlens.config import new_run_dir, parse_tasks
 from postlens.functions.geo import point_or_null
 from postlens.operators import analytics as A
 from postlens.operators.archive import dedupe_redeliveries as _dedupe
@@ -112,7 +112,7 @@ def publish_tracked_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forward the raw messages whose text matches a tracked phrase."""
     inp = _inputs(spark, tables_dir)
     path = new_run_dir(spark, "publish_tracked_posts")
-    publish_messages(tracked_messages(inp.messages, inp.phrase_words), path)
+    publish_messages(tracked_messages(inp.messages, inp.phrase_words, parse_tasks(spark)), path)
     return spark.read.parquet(path).select("kafka_partition", "kafka_offset", "value")
 
 
@@ -475,9 +475,16 @@ def map_points_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.map_points_feed(_current(_inputs(spark, tables_dir)))
 
 
-def viewport_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Located current posts inside the default map viewport."""
-    return A.viewport_posts(_current(_inputs(spark, tables_dir)))
+def viewport_posts(
+    spark: SparkSession,
+    tables_dir: str,
+    min_lon: float = -10,
+    max_lon: float = 30,
+    min_lat: float = 35,
+    max_lat: float = 60,
+) -> DataFrame:
+    """Located current posts inside a map viewport, bounds inclusive; Europe unless bounds are given."""
+    return A.viewport_posts(_current(_inputs(spark, tables_dir)), min_lon, max_lon, min_lat, max_lat)
 
 
 def grid_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:

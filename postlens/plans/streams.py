@@ -19,17 +19,14 @@ from postlens.plans.inputs import inputs_for
 from postlens.schemas import POST_COLUMNS
 from postlens.sinks.snapshots import publish_snapshot, read_snapshot
 from postlens.sinks.stores import read_store_rows, sinks_from_rows
-from postlens.sources.messages import read_post_messages_stream
+from postlens.sources.messages import read_table_stream
 from postlens.streaming.counts import running_topic_counts, watermarked_hourly_counts, with_zero_topics
 from postlens.streaming.dedupe import first_arrivals, valid_message_ids
 from postlens.streaming.geocode import IncrementalCache
 from postlens.streaming.pipeline import StreamSettings, start_enrich_stream
 
-LOG_FILE = "post_messages.parquet"
-
-
 def log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_post_messages_stream(spark, tables_dir, file_glob=LOG_FILE)
+    return read_table_stream(spark, tables_dir)
 
 
 def enrich_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +60,12 @@ def geocode_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def run(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch).where(F.col("reason").isNull())
-        posts = tagged_posts(flatten_valid(parsed), rules, words)
-        cache.update(posts, gazetteer, batch_id)
+        # The batch is read for its buckets and again for its keys; parse it once.
+        posts = tagged_posts(flatten_valid(parsed), rules, words).select("profile_key").persist()
+        try:
+            cache.update(posts, gazetteer, batch_id)
+        finally:
+            posts.unpersist()
 
     query = (
         log_stream(spark, tables_dir)

@@ -23,25 +23,21 @@ MESSAGE_SCHEMA = T.StructType(
 
 # -- post payload ---------------------------------------------------------------
 # No field may abort the parse of the whole payload, so nothing is declared
-# with a type the value could fail to fit.  Texts and the id are strings (a
-# 19-digit id stays exact).  Counts and flags are VARIANT: they keep their
-# JSON type, so a count given as text ("5"), a float or a count beyond
-# 32 bits is recognised and rejected with the right reason.  `coordinates`
+# with a type the value could fail to fit.  The id is a string (a 19-digit id
+# stays exact).  Texts, counts and flags are VARIANT: they keep their JSON
+# type, so a count given as text ("5"), a text given as a number or a count
+# beyond 32 bits is recognised and rejected with the right reason, and an
+# optional part of another type is as good as absent.  `coordinates`
 # and `place` are optional, so they are kept as raw JSON text and parsed on
 # their own: a malformed point then only loses the point, not the post.
 
-_FULL_TEXT = T.StructType([T.StructField("full_text", T.StringType())])
-
 POST_JSON_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("extended_tweet", _FULL_TEXT),
-        T.StructField(
-            "retweeted_status",
-            T.StructType([T.StructField("extended_tweet", _FULL_TEXT)]),
-        ),
-        T.StructField("source", T.StringType()),
+        T.StructField("text", T.VariantType()),
+        T.StructField("extended_tweet", T.VariantType()),
+        T.StructField("retweeted_status", T.VariantType()),
+        T.StructField("source", T.VariantType()),
         T.StructField("retweet_count", T.VariantType()),
         T.StructField("favorite_count", T.VariantType()),
         T.StructField(
@@ -57,7 +53,7 @@ POST_JSON_SCHEMA = T.StructType(
             "user",
             T.StructType(
                 [
-                    T.StructField("screen_name", T.StringType()),
+                    T.StructField("screen_name", T.VariantType()),
                     T.StructField("followers_count", T.VariantType()),
                     T.StructField("friends_count", T.VariantType()),
                     T.StructField("verified", T.VariantType()),

@@ -36,6 +36,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm, sc = _jvm(spark)
+    if jvm is None:
+        return os.path.isdir(_local(path))
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def file_versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, length and modification time of every file at or below `path`, on any storage; empty if there is none."""
+    jvm, sc = _jvm(spark)
+    if jvm is None:
+        local = _local(path)
+        files = [os.path.join(d, f) for d, _, names in os.walk(local) for f in names] if os.path.isdir(local) else [local]
+        return tuple(sorted((f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files if os.path.exists(f)))
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return ()
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Content of a small text file, or None when it does not exist."""
     jvm, sc = _jvm(spark)

@@ -24,15 +24,24 @@ def current_snapshot(spark: SparkSession, store: str) -> str | None:
     return f"{store}/{name}" if name else None
 
 
+def snapshot_label(snapshot: str) -> int:
+    """The label that a snapshot was published with."""
+    return int(snapshot.rsplit("/", 1)[-1].split("-", 2)[2])
+
+
 def _set_pointer(spark: SparkSession, store: str, snapshot_name: str) -> None:
     replace_text(spark, f"{store}/{POINTER}", snapshot_name + "\n")
 
 
 def publish_snapshot(
-    spark: SparkSession, store: str, rows: DataFrame, partition_by: tuple[str, ...] = ()
+    spark: SparkSession, store: str, rows: DataFrame, partition_by: tuple[str, ...] = (), label: int = -1
 ) -> str:
-    """Write `rows` as a new snapshot of `store` and make it current."""
-    name = f"snapshot-{uuid.uuid4().hex[:12]}"
+    """Write `rows` as a new snapshot of `store` and make it current.
+
+    `label` is kept in the snapshot's name (see `snapshot_label`), so it
+    becomes current in the same step as the rows.
+    """
+    name = f"snapshot-{uuid.uuid4().hex[:12]}-{label}"
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.schemas import MESSAGE_SCHEMA
-from postlens.sources.tables import read_table
+from postlens.sinks.files import is_folder
+from postlens.sources.tables import read_table, table_path
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
@@ -41,24 +42,23 @@ def read_post_messages_stream(
     return reader.parquet(path).select(*MESSAGE_COLUMNS)
 
 
-def spread_for_parsing(messages: DataFrame) -> DataFrame:
-    """Give the parse at least one task per core.
+def read_table_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The `post_messages` table of a folder as a stream, whether it is one file or a folder of files."""
+    path = table_path(tables_dir, "post_messages")
+    if is_folder(spark, path):
+        return read_post_messages_stream(spark, path, max_files_per_trigger)
+    # The file source takes folders only: read the parent and pick the file.
+    folder, name = path.rsplit("/", 1)
+    return read_post_messages_stream(spark, folder, max_files_per_trigger, file_glob=name)
 
-    A log stored as a few large files (one row group each) reads as a few
-    splits; parsing JSON is the expensive step, so such an input is
-    hash-partitioned by log position first.  Logs already split into many
-    files are left as they are (no shuffle).
+
+def spread_for_parsing(messages: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal the messages to `tasks` tasks before they are parsed; None leaves them as they are read.
+
+    Worth its shuffle only for a log of a few large files with one row group
+    each, which reads as a few splits although parsing is the expensive step.
     """
-    spark = messages.sparkSession
-    try:
-        target = spark.sparkContext.defaultParallelism
-        splits = messages.rdd.getNumPartitions()
-    except Exception:
-        # No partition metadata on this kind of session: read as it is.
-        return messages
-    if splits >= target:
-        return messages
-    return messages.repartition(target * 2, "kafka_partition", "kafka_offset")
+    return messages.repartition(tasks, "kafka_partition", "kafka_offset") if tasks else messages
 
 
 def kafka_stream_options(

@@ -14,10 +14,6 @@ from postlens.sources.tables import read_table
 # geocode cache's key-value store, for instance) is skipped by writers.
 SUPPORTED_ENGINES = ("elasticsearch", "mongo", "parquet")
 
-# Settings are collected to the Spark driver to build expressions.  They are
-# configuration, not data, and this bound keeps them so.
-MAX_SETTINGS_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class TopicRule:
@@ -44,11 +40,8 @@ def collect_topic_rules(rules: DataFrame) -> list[TopicRule]:
     rows = (
         rules.select("rule_order", "name", "topics", "keywords", words.alias("topic_words"))
         .orderBy("rule_order")
-        .limit(MAX_SETTINGS_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"topic_rules holds more than {MAX_SETTINGS_ROWS} rules")
     return [
         TopicRule(
             r["rule_order"],
@@ -78,15 +71,7 @@ def load_sink_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collect_sinks(spark: SparkSession, tables_dir: str) -> list[dict]:
     """Full registry rows as dictionaries, for the writers."""
-    rows = (
-        read_table(spark, tables_dir, "sink_registry")
-        .orderBy("name")
-        .limit(MAX_SETTINGS_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"sink_registry holds more than {MAX_SETTINGS_ROWS} rows")
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in read_table(spark, tables_dir, "sink_registry").orderBy("name").collect()]
 
 
 def track_phrases(rules: DataFrame) -> DataFrame:

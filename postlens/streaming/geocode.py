@@ -2,15 +2,20 @@
 
 The cache lives in a folder:
 
-- `base/`: the imported dump, published once when the stream first starts;
+- `base/`: the imported dump, published when the stream first starts, laid out
+  by hash bucket of the key;
 - `delta/batch_id=N/`: the keys first met and resolved in micro-batch N
   (positives and negatives), written with dynamic partition overwrite.
 
-Micro-batch N reads the base plus the deltas of earlier batches, resolves
-only the keys none of them holds, and writes them as delta N.  A replay of
-batch N after a failure reads the same earlier state and rewrites the same
-delta, so no key is ever stored twice, and keys from earlier batches are read
-from the cache instead of being resolved again.
+Micro-batch N reads the base's buckets that its own keys fall in plus the
+deltas of earlier batches, resolves only the keys none of them holds, and
+writes them as delta N.  A replay of batch N after a failure reads the same
+earlier state and reuses its delta, so no key is ever stored twice, and keys
+from earlier batches are read from the cache instead of being resolved again.
+
+Every `COMPACT_AFTER` batches the earlier deltas are folded into a new base.
+The base's name says up to which batch it holds them, so readers switch to the
+new base and leave the old deltas out in one step.
 """
 
 from __future__ import annotations
@@ -22,13 +27,18 @@ from pyspark.sql import functions as F
 
 from postlens.operators.geocode import extract_geocodes, geocode_addresses, geocode_online, key_counts
 from postlens.sinks.files import exists
-from postlens.sinks.snapshots import current_snapshot, publish_snapshot, read_snapshot
-
+from postlens.sinks.snapshots import current_snapshot, publish_snapshot, snapshot_label
 
 # Hash buckets of the cache's base layout: a micro-batch only opens the
 # folders of the buckets its own keys fall in.
 CACHE_BUCKETS = 256
 
+# Deltas of so many batches are folded into the base.
+COMPACT_AFTER = 100
+
+_COLUMNS = ["address_key", "lon", "lat"]
+_DELTA_SCHEMA = "address_key string, lon double, lat double, batch_id bigint"
+
 
 def key_bucket(key: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(CACHE_BUCKETS)).cast("int")
@@ -51,27 +61,33 @@ class IncrementalCache:
         half-way leaves no partial base behind the pointer.
         """
         if current_snapshot(self.spark, self.base_path) is None:
-            rows = imported.select("address_key", "lon", "lat", key_bucket(F.col("address_key")).alias("bucket"))
-            publish_snapshot(self.spark, self.base_path, rows, partition_by=("bucket",))
-
-    def _base(self, with_bucket: bool = False) -> DataFrame:
-        base = read_snapshot(self.spark, self.base_path)
-        cols = ["address_key", "lon", "lat"] + (["bucket"] if with_bucket else [])
-        return base.select(*cols)
-
-    def _deltas(self) -> DataFrame | None:
+            self._publish(imported.select("address_key", "lon", "lat", F.lit(False).alias("resolved_here")), -1)
+
+    def _publish(self, rows: DataFrame, through: int) -> None:
+        placed = rows.withColumn("bucket", key_bucket(F.col("address_key")))
+        publish_snapshot(self.spark, self.base_path, placed, partition_by=("bucket",), label=through)
+
+    def _read(self, before_batch: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The cache with `resolved_here`, as of the start of a micro-batch, and only the given buckets of the base."""
+        current = current_snapshot(self.spark, self.base_path)
+        base = self.spark.read.parquet(current)
+        if buckets is not None:
+            base = base.where(F.col("bucket").isin(buckets))
+        base = base.select(*_COLUMNS, "resolved_here")
         if not self._exists(self.delta_path):
-            return None
-        return self.spark.read.parquet(self.delta_path)
-
-    def before(self, batch_id: int) -> DataFrame:
-        """Cache content as of the start of micro-batch `batch_id`."""
-        base = self._base()
-        deltas = self._deltas()
-        if deltas is None:
             return base
-        earlier = deltas.where(F.col("batch_id") < F.lit(batch_id)).select("address_key", "lon", "lat")
-        return base.unionByName(earlier)
+        # A batch without new keys leaves no rows, so the schema is given, never inferred.
+        deltas = self.spark.read.schema(_DELTA_SCHEMA).parquet(self.delta_path)
+        deltas = deltas.where(F.col("batch_id") > snapshot_label(current))
+        if before_batch is not None:
+            deltas = deltas.where(F.col("batch_id") < before_batch)
+        return base.unionByName(deltas.select(*_COLUMNS, F.lit(True).alias("resolved_here")))
+
+    def _compact(self, batch_id: int) -> None:
+        """Fold the deltas of the batches before this one into a new base, if there are many."""
+        through = snapshot_label(current_snapshot(self.spark, self.base_path))
+        if batch_id - 1 - through >= COMPACT_AFTER:
+            self._publish(self._read(before_batch=batch_id), batch_id - 1)
 
     def update(
         self,
@@ -88,48 +104,29 @@ class IncrementalCache:
         replayed batch whose delta was already committed reuses it and
         resolves nothing.
         """
-        known = self.before(batch_id)
-        mine_path = f"{self.delta_path}/batch_id={int(batch_id)}"
-        if not self._exists(mine_path):
-            misses = self._new_keys(key_counts(posts, "profile_key"), batch_id)
+        batch_id = int(batch_id)
+        self._compact(batch_id)
+        # At most CACHE_BUCKETS numbers; the base's scan opens only their folders.
+        keys = key_counts(posts, "profile_key")
+        buckets = [r[0] for r in keys.select(key_bucket(F.col("address_key"))).distinct().collect()]
+        known = self._read(batch_id, buckets).select(*_COLUMNS)
+        if not self._exists(f"{self.delta_path}/batch_id={batch_id}"):
+            misses = keys.join(known.select("address_key"), "address_key", "left_anti")
             if fetch is None:
-                resolved = geocode_addresses(misses, gazetteer).select("address_key", "lon", "lat")
+                resolved = geocode_addresses(misses, gazetteer).select(*_COLUMNS)
             else:
                 replies = extract_geocodes(geocode_online(misses, fetch))
-                resolved = replies.where(F.col("cacheable")).select("address_key", "lon", "lat")
+                resolved = replies.where(F.col("cacheable")).select(*_COLUMNS)
             (
-                resolved.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+                resolved.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")
                 .parquet(self.delta_path)
             )
-        mine = self.spark.read.parquet(self.delta_path).where(F.col("batch_id") == F.lit(int(batch_id)))
-        return known.unionByName(mine.select("address_key", "lon", "lat"))
-
-    def _new_keys(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """Keys of this batch that neither the base nor earlier deltas hold.
-
-        The batch's bucket numbers (at most `CACHE_BUCKETS` integers) are
-        collected and the base is filtered on them, so the scan opens only
-        those bucket folders; a small live batch reads a small part of a
-        large cache.  The deltas of earlier batches are read whole.
-        """
-        keyed = keys.select("address_key", "rows", key_bucket(F.col("address_key")).alias("bucket"))
-        buckets = [r[0] for r in keyed.select("bucket").distinct().collect()]
-        base = self._base(with_bucket=True).where(F.col("bucket").isin(buckets))
-        not_in_base = keyed.join(base.select("bucket", "address_key"), ["bucket", "address_key"], "left_anti")
-        not_in_base = not_in_base.select("address_key", "rows")
-        deltas = self._deltas()
-        if deltas is None:
-            return not_in_base
-        earlier = deltas.where(F.col("batch_id") < F.lit(batch_id)).select("address_key")
-        return not_in_base.join(earlier, "address_key", "left_anti")
+        mine = self.spark.read.schema(_DELTA_SCHEMA).parquet(self.delta_path).where(F.col("batch_id") == batch_id)
+        return known.unionByName(mine.select(*_COLUMNS))
 
     def final(self) -> DataFrame:
         """The whole cache with `resolved_here` marking keys added by the stream."""
-        base = self._base().withColumn("resolved_here", F.lit(False))
-        deltas = self._deltas()
-        if deltas is None:
-            return base
-        return base.unionByName(deltas.select("address_key", "lon", "lat", F.lit(True).alias("resolved_here")))
+        return self._read()

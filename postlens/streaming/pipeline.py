@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postlens.config import parse_tasks
 from postlens.operators.enrich import check_post_schema, flatten_valid, tagged_posts
 from postlens.operators.geocode import locate
 from postlens.operators.parse import parse_messages
@@ -51,7 +52,7 @@ class StreamSettings:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings: StreamSettings, cache: IncrementalCache) -> None:
     """Enrich one micro-batch and write it everywhere (idempotent per batch id)."""
-    parsed = parse_messages(spread_for_parsing(batch))
+    parsed = parse_messages(spread_for_parsing(batch, parse_tasks(spark)))
     keep = ("reason", "value")
     tagged = tagged_posts(flatten_valid(parsed, keep=keep), settings.rules, settings.phrase_words)
     # Only rejected messages keep their payload (for the quarantine); the

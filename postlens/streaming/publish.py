@@ -12,14 +12,14 @@ from postlens.operators.topics import tracked_expression
 from postlens.sources.messages import spread_for_parsing
 
 
-def tracked_messages(messages: DataFrame, phrase_words: list[list[str]], spread: bool = True) -> DataFrame:
+def tracked_messages(messages: DataFrame, phrase_words: list[list[str]], tasks: int | None = None) -> DataFrame:
     """Raw messages whose resolved text matches a tracked phrase.
 
     Any JSON object with a resolved text qualifies, valid post or not;
-    notices and unparsable payloads are never forwarded.  `spread` spreads a
-    batch input over the cores first (not possible on a streaming input).
+    notices and unparsable payloads are never forwarded.  `tasks` deals a batch
+    input to so many tasks first (see `spread_for_parsing`).
     """
-    parsed = parse_messages(spread_for_parsing(messages) if spread else messages)
+    parsed = parse_messages(spread_for_parsing(messages, tasks))
     text = resolve_text(F.col("p"))
     keep = F.col("is_object") & text.isNotNull() & tracked_expression(tokens(text), phrase_words)
     return parsed.where(keep).select("kafka_partition", "kafka_offset", "value")
@@ -71,7 +71,7 @@ def start_relay_stream(
     if phrase_words is None:
         out = messages.select("kafka_partition", "kafka_offset", "value")
     else:
-        out = tracked_messages(messages, phrase_words, spread=False)
+        out = tracked_messages(messages, phrase_words)
     if bootstrap_servers and topic:
         writer = (
             out.select(F.col("value").cast("binary").alias("value"))

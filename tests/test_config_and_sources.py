@@ -46,8 +46,9 @@ def test_kafka_options():
 
 def test_spread_keeps_rows(spark):
     df = spark.range(100).coalesce(1).selectExpr("0 as kafka_partition", "id as kafka_offset")
-    spread = spread_for_parsing(df)
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert spread_for_parsing(df, None) is df
+    spread = spread_for_parsing(df, 8)
+    assert spread.rdd.getNumPartitions() == 8
     assert sorted(r[1] for r in spread.collect()) == list(range(100))
 
 
