@@ -3,6 +3,7 @@
     python -m postlens enrich --tables DIR [--out DIR]
     python -m postlens stream --tables DIR [--out DIR] (--kafka-bootstrap HOST:PORT --topic NAME | --log-dir DIR)
                               [--mode files|live] [--available-now] [--geocoder-url URL]
+    python -m postlens expire --tables DIR --out DIR [--as-of EPOCH_MS]
     python -m postlens relay --tables DIR (--kafka-bootstrap HOST:PORT --topic NAME | --log-dir DIR)
                              (--to-dir DIR | --to-bootstrap HOST:PORT --to-topic NAME) [--all]
     python -m postlens run JOB --tables DIR --out DIR
@@ -61,6 +62,22 @@ def _stream(args) -> int:
     return 0
 
 
+def _expire(args) -> int:
+    import time
+
+    from postlens.config import work_dir
+    from postlens.plans.inputs import inputs_for
+    from postlens.sinks.retention import expire_stores
+    from postlens.sinks.stores import sinks_from_rows
+
+    spark = _session(args)
+    as_of = args.as_of if args.as_of is not None else int(time.time() * 1000)
+    sinks = sinks_from_rows(inputs_for(spark, args.tables).sinks)
+    for row in expire_stores(spark, sinks, f"{work_dir(spark)}/stream", as_of).collect():
+        print(f"{row.name}: kept {row.kept}, removed {row.removed}")
+    return 0
+
+
 def _relay(args) -> int:
     from postlens.config import work_dir
     from postlens.plans.inputs import inputs_for
@@ -130,6 +147,12 @@ def main(argv: list[str] | None = None) -> int:
     )
     stream.set_defaults(func=_stream)
 
+    expire = sub.add_parser("expire", help="purge the stream's rolling stores to their retention, between micro-batches")
+    expire.add_argument("--tables", required=True, help="folder holding sink_registry")
+    expire.add_argument("--out", required=True, help="the stream's --out")
+    expire.add_argument("--as-of", type=int, default=None, help="event time in epoch ms that windows end at (default: now)")
+    expire.set_defaults(func=_expire)
+
     relay = sub.add_parser("relay", help="forward tracked (or all) raw messages to a topic or folder")
     relay.add_argument("--tables", required=True, help="folder holding topic_rules")
     relay.add_argument("--out")

@@ -372,3 +372,63 @@ def approx_top_locations(valid: DataFrame, k: int = 20, min_share: float = 0.005
 
 def hour_of(ts_ntz: Column) -> Column:
     return utc_from_ms(truncate_ms(ms_from_utc(ts_ntz), HOUR_MS))
+
+
+def topic_burst_alerts(hourly: DataFrame) -> DataFrame:
+    """Hours in which a topic has far more posts than in the day before.
+
+    `hourly` has hour_start, topic and posts.  An hour is reported if its posts
+    exceed the mean of the 24 hours before by more than three standard
+    deviations; hours without posts count 0.  The comparison is made in whole
+    numbers, so rounding never decides.  The first 24 hours of the table have
+    no full day before them and are left out.
+    """
+    hours = hourly.withColumn("hour", F.floor(ms_from_utc(F.col("hour_start")) / HOUR_MS))
+    day_before = Window.partitionBy("topic").orderBy("hour").rangeBetween(-24, -1)
+    number = F.col("posts").cast("decimal(18,0)")
+    sums = hours.select(
+        "*",
+        F.coalesce(F.sum(number).over(day_before), F.lit(0)).cast("decimal(18,0)").alias("total"),
+        F.coalesce(F.sum(number * number).over(day_before), F.lit(0)).cast("decimal(36,0)").alias("squares"),
+    )
+    first = hours.agg(F.min("hour").alias("first"))
+    above = (number * 24 - F.col("total")).cast("decimal(18,0)")
+    burst = (above > 0) & (above * above > 9 * (24 * F.col("squares") - F.col("total") * F.col("total")))
+    known = sums.crossJoin(F.broadcast(first)).where(F.col("hour") >= F.col("first") + 24)
+    return known.where(burst).select("hour_start", "topic", "posts", (F.col("total") / 24).cast("double").alias("mean"))
+
+
+def fill_missing_locations(current: DataFrame) -> DataFrame:
+    """For each unlocated post, the location of its author's located post nearest in time.
+
+    Ties go to the earlier post, then to the smaller id.  An author's posts are
+    dealt by hour, so that one who writes a large part of all posts is spread
+    over many tasks; each hour also knows the last located post before it and
+    the first one after it, which come from one summary row per author and hour.
+    """
+    number = F.col("id").cast("decimal(38,0)")
+    located = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    posts = current.select("user_name", "id", "ts_ms", "location", "longitude", "latitude", F.floor(F.col("ts_ms") / HOUR_MS).alias("hour"))
+    parts = ["id", "longitude", "latitude"]
+    # The greatest `earlier` is the latest post, the least `later` the earliest; of equal times the smaller id.
+    earlier = F.when(located, F.struct("ts_ms", (-number).alias("order"), *parts))
+    later = F.when(located, F.struct("ts_ms", number.alias("order"), *parts))
+    posts = posts.select("*", earlier.alias("earlier"), later.alias("later"))
+
+    by_hour = posts.groupBy("user_name", "hour").agg(F.max("earlier").alias("last"), F.min("later").alias("first"))
+    hours = Window.partitionBy("user_name").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours_back = Window.partitionBy("user_name").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    around = by_hour.select("user_name", "hour", F.max("last").over(hours).alias("before"), F.min("first").over(hours_back).alias("after"))
+
+    inside = Window.partitionBy("user_name", "hour")
+    up_to = inside.orderBy("ts_ms").rangeBetween(Window.unboundedPreceding, 0)
+    from_on = inside.orderBy(F.desc("ts_ms")).rangeBetween(Window.unboundedPreceding, 0)
+    near = posts.select("*", F.max("earlier").over(up_to).alias("own_before"), F.min("later").over(from_on).alias("own_after"))
+    near = near.where(F.col("location").isNull()).join(around, ["user_name", "hour"])
+    sides = [F.coalesce("own_before", "before"), F.coalesce("own_after", "after")]
+    gaps = [
+        F.when(s.isNotNull(), F.struct(F.abs(F.col("ts_ms") - s["ts_ms"]).alias("gap_ms"), s["ts_ms"].alias("at"), *[s[c].alias(c) for c in parts]))
+        for s in sides
+    ]
+    found = near.select(F.col("id").alias("post"), F.least(*gaps).alias("s")).where(F.col("s").isNotNull())
+    return found.select(F.col("post").alias("id"), F.col("s.id").alias("source_id"), "s.longitude", "s.latitude", "s.gap_ms")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postlens.sources.settings import TopicRule
 
 
-def _literal(value: object, schema: str) -> Column:
+def literal(value: object, schema: str) -> Column:
     """A nested constant; Spark evaluates it once, when it optimises the plan."""
     return F.from_json(F.lit(json.dumps(value)), schema)
 
@@ -32,7 +32,7 @@ def topics_expression(lower_text: Column, rules: list[TopicRule]) -> Column:
         {"name": r.name, "keywords": [k for k in dict.fromkeys(r.keywords) if k is not None]}
         for r in sorted(rules, key=lambda r: r.rule_order)
     ]
-    known = _literal(ordered, "array<struct<name: string, keywords: array<string>>>")
+    known = literal(ordered, "array<struct<name: string, keywords: array<string>>>")
     hit = F.filter(known, lambda r: F.exists(r["keywords"], lambda k: F.contains(lower_text, k)))
     return F.array_distinct(F.array_compact(F.transform(hit, lambda r: r["name"])))
 
@@ -53,7 +53,7 @@ def phrase_words(rules: list[TopicRule]) -> list[list[str]]:
 
 def tracked_expression(tokens: Column, words: list[list[str]]) -> Column:
     """True when every word of at least one phrase equals one of the tokens."""
-    phrases = _literal([list(dict.fromkeys(w)) for w in words], "array<array<string>>")
+    phrases = literal([list(dict.fromkeys(w)) for w in words], "array<array<string>>")
     found = F.exists(phrases, lambda phrase: F.forall(phrase, lambda word: F.array_contains(tokens, word)))
     return F.coalesce(found, F.lit(False))
 
@@ -71,7 +71,7 @@ def keyword_hit_counts(posts: DataFrame, rules: list[TopicRule], spark: SparkSes
     schema = "rule_order int, name string, keyword string"
     listed = spark.createDataFrame(pairs, schema)
     entries = [{"rule_order": order, "name": name, "keyword": k} for order, name, k in pairs]
-    known = _literal(entries, "array<struct<rule_order: int, name: string, keyword: string>>")
+    known = literal(entries, "array<struct<rule_order: int, name: string, keyword: string>>")
     lowered = posts.select(F.lower(F.col("text")).alias("lowered"))
     hits = lowered.select(F.inline(F.filter(known, lambda e: F.contains(F.col("lowered"), e["keyword"]))))
     counts = hits.groupBy("rule_order", "name", "keyword").agg(F.count(F.lit(1)).alias("posts"))

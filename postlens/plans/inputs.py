@@ -125,6 +125,11 @@ class Inputs:
     def rules(self) -> list[TopicRule]:
         return collect_topic_rules(self.rules_df)
 
+    @cached_property
+    def next_rules(self) -> list[TopicRule]:
+        """The revised rules that are to replace `rules`."""
+        return collect_topic_rules(self.table("topic_rules_next"))
+
     @cached_property
     def phrase_words(self) -> list[list[str]]:
         return phrase_words(self.rules)

@@ -10,14 +10,13 @@ wrote, read back.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.config import new_run_dir, parse_tasks
 from postlens.functions.geo import point_or_null
 from postlens.operators import analytics as A
+from postlens.operators import rule_review
 from postlens.operators.archive import dedupe_redeliveries as _dedupe
 from postlens.operators.enrich import post_rows
 from postlens.operators.geocode import (
@@ -46,7 +45,7 @@ from postlens.sinks.archive import (
     read_day_counts,
     write_by_day,
 )
-from postlens.sinks.snapshots import publish_snapshot, read_snapshot
+from postlens.sinks.snapshots import read_snapshot
 from postlens.sinks.stores import (
     MODE_FILES,
     fan_out,
@@ -366,22 +365,12 @@ def rolling_windows(spark: SparkSession, tables_dir: str, as_of_ms: int = retent
 def expire_rolling_stores(
     spark: SparkSession, tables_dir: str, as_of_ms: int = retention.DEFAULT_AS_OF_MS
 ) -> DataFrame:
-    """Fill each rolling store with every post row, then purge it to its window."""
+    """Fill the registered stores with every post row, then purge the rolling ones to their windows."""
     inp = _inputs(spark, tables_dir)
     root = new_run_dir(spark, "rolling")
-    rows = _written(spark, post_rows(inp.enriched), "rolling_input")
-
-    def fill_and_expire(name: str, minutes: int) -> tuple:
-        store = f"{root}/{name}"
-        publish_snapshot(spark, store, rows)
-        kept, removed = retention.expire_store(spark, store, minutes, as_of_ms)
-        return (name, minutes, kept, removed)
-
-    stores = _rolling_stores(inp)
-    # Stores are independent: their rewrites run as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=max(1, len(stores))) as pool:
-        report = list(pool.map(lambda s: fill_and_expire(*s), stores))
-    return spark.createDataFrame(report, "name string, time_minutes int, kept bigint, removed bigint")
+    sinks = [s for s in _sinks(inp) if s.time_minutes is not None]
+    fan_out(spark, inp.enriched, sinks, 0, root, MODE_FILES)
+    return retention.expire_stores(spark, sinks, root, as_of_ms)
 
 
 def archive_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -528,6 +517,37 @@ def geo_clusters_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo_clusters(_current(_inputs(spark, tables_dir)), k=20)
 
 
+def topic_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a product has far more posts than in the day before."""
+    return A.topic_burst_alerts(A.topic_counts_hourly(_current(_inputs(spark, tables_dir))))
+
+
+def fill_missing_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location of each unlocated current post, taken from its author's located post nearest in time."""
+    return A.fill_missing_locations(_current(_inputs(spark, tables_dir)))
+
+
+# -- reviewing the rules --------------------------------------------------------------------------
+
+
+def keyword_rule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts that gain or lose a product when the revised rules replace today's."""
+    inp = _inputs(spark, tables_dir)
+    return rule_review.keyword_rule_changes(_current(inp), inp.rules, inp.next_rules)
+
+
+def keyword_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts of each product under today's and under the revised rules."""
+    inp = _inputs(spark, tables_dir)
+    return rule_review.keyword_rule_counts(_current(inp), inp.rules, inp.next_rules)
+
+
+def keyword_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten words for each rule that are typical of posts it should tag but does not."""
+    inp = _inputs(spark, tables_dir)
+    return rule_review.keyword_suggestions(_current(inp), inp.rules)
+
+
 # -- reports over valid messages ------------------------------------------------------------------
 
 

@@ -17,6 +17,7 @@ from postlens.operators.enrich import flatten_valid, tagged_posts
 from postlens.operators.parse import parse_messages
 from postlens.plans.inputs import inputs_for
 from postlens.schemas import POST_COLUMNS
+from postlens.sinks.retention import DEFAULT_AS_OF_MS
 from postlens.sinks.snapshots import publish_snapshot, read_snapshot
 from postlens.sinks.stores import read_store_rows, sinks_from_rows
 from postlens.sources.messages import read_table_stream
@@ -25,18 +26,27 @@ from postlens.streaming.dedupe import first_arrivals, valid_message_ids
 from postlens.streaming.geocode import IncrementalCache
 from postlens.streaming.pipeline import StreamSettings, start_enrich_stream
 
-def log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table_stream(spark, tables_dir)
+def log_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return read_table_stream(spark, tables_dir, files_per_batch)
 
 
-def enrich_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_with_retention(
+    spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS, files_per_batch: int | None = None
+) -> DataFrame:
+    """Run the enrichment stream and purge its rolling stores after each micro-batch; return every store's rows."""
+    return enrich_posts_stream(spark, tables_dir, as_of_ms, files_per_batch)
+
+
+def enrich_posts_stream(
+    spark: SparkSession, tables_dir: str, expire_as_of_ms: int | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Run the enrichment stream to the end of the log; return every store's rows."""
     inp = inputs_for(spark, tables_dir)
     root = new_run_dir(spark, "stream")
     sinks = sinks_from_rows(inp.sinks)
-    settings = StreamSettings(inp.rules, inp.phrase_words, sinks, inp.gazetteer, root)
+    settings = StreamSettings(inp.rules, inp.phrase_words, sinks, inp.gazetteer, root, expire_as_of_ms=expire_as_of_ms)
     query = start_enrich_stream(
-        spark, log_stream(spark, tables_dir), settings, inp.cache, f"{root}/_checkpoint", available_now=True
+        spark, log_stream(spark, tables_dir, files_per_batch), settings, inp.cache, f"{root}/_checkpoint", available_now=True
     )
     query.awaitTermination()
     parts = [

@@ -162,6 +162,11 @@ TOPIC_RULES_SCHEMA = T.StructType(
     ]
 )
 
+# The revised rules number their positions with 64 bits.
+NEXT_TOPIC_RULES_SCHEMA = T.StructType(
+    [T.StructField("rule_order", T.LongType()), *[f for f in TOPIC_RULES_SCHEMA.fields if f.name != "rule_order"]]
+)
+
 SINK_REGISTRY_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -213,6 +218,7 @@ GEOCODE_CACHE_SCHEMA = T.StructType(
 TABLE_SCHEMAS = {
     "post_messages": MESSAGE_SCHEMA,
     "topic_rules": TOPIC_RULES_SCHEMA,
+    "topic_rules_next": NEXT_TOPIC_RULES_SCHEMA,
     "sink_registry": SINK_REGISTRY_SCHEMA,
     "geocode_cache": GEOCODE_CACHE_DUMP_SCHEMA,
     "gazetteer": GAZETTEER_SCHEMA,

@@ -7,6 +7,7 @@ post inside the shortest window is inside every longer one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.time import MINUTE_MS
 from postlens.schemas import POST_COLUMNS
-from postlens.sinks.snapshots import publish_snapshot, read_snapshot
+from postlens.sinks.stores import Sink, purge_store, read_store_rows
 
 # Default as-of time of the retention reports: 2026-05-07 00:00:00 UTC.
 DEFAULT_AS_OF_MS = 1778112000000
@@ -58,11 +59,26 @@ def prune_days(rows: DataFrame, earliest_ms: int) -> DataFrame:
     return rows.where(F.col("day") >= F.lit(first_day))
 
 
-def expire_store(spark: SparkSession, store: str, minutes: int, as_of_ms: int) -> tuple[int, int]:
-    """Rewrite a snapshot store to its retention window; return (kept, removed)."""
-    current = read_snapshot(spark, store)
-    before = current.count()
-    kept_rows = current.where(event_ms() >= F.lit(as_of_ms - minutes * MINUTE_MS))
-    new_path = publish_snapshot(spark, store, kept_rows)
-    kept = spark.read.parquet(new_path).count()
+def expire_store(spark: SparkSession, sink: Sink, root: str, as_of_ms: int) -> tuple[int, int]:
+    """Purge a rolling store to its retention window; return (rows kept, rows removed).
+
+    Permanent stores have no window and are left as they are.  Days of earlier
+    purges that lie wholly outside the window are not opened for the rewrite.
+    """
+    if sink.time_minutes is None:
+        return read_store_rows(spark, sink, root).count(), 0
+    earliest = as_of_ms - sink.time_minutes * MINUTE_MS
+    before = read_store_rows(spark, sink, root).count()
+    purge_store(spark, sink, root, lambda rows: rows.where(event_ms() >= F.lit(earliest)))
+    kept = read_store_rows(spark, sink, root).count()
     return kept, before - kept
+
+
+def expire_stores(spark: SparkSession, sinks: list[Sink], root: str, as_of_ms: int) -> DataFrame:
+    """Purge every rolling store of the registry; one row for each with the rows kept and removed."""
+    rolling = [s for s in sinks if s.supported and s.time_minutes is not None]
+    # Stores are independent: their rewrites run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(rolling))) as pool:
+        counts = list(pool.map(lambda s: expire_store(spark, s, root, as_of_ms), rolling))
+    report = [(s.name, s.time_minutes, kept, removed) for s, (kept, removed) in zip(rolling, counts)]
+    return spark.createDataFrame(report, "name string, time_minutes int, kept bigint, removed bigint")

@@ -17,15 +17,19 @@ partition, so replaying a micro-batch adds no rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlens.operators.archive import ARRIVAL_ORDER, latest_by_key
-from postlens.schemas import POST_COLUMNS
+from postlens.schemas import MESSAGE_SCHEMA, POST_COLUMNS, POST_SCHEMA
+from postlens.sinks.files import exists
+from postlens.sinks.snapshots import current_snapshot, publish_snapshot, snapshot_label
 from postlens.sources.settings import SUPPORTED_ENGINES
 
 # Store writes of one batch submitted to Spark at the same time.
@@ -37,6 +41,11 @@ MODE_LIVE = "live"
 ES_FORMAT = "org.elasticsearch.spark.sql"
 MONGO_FORMAT = "mongodb"
 
+# Columns of a store in files mode: the post, its arrival and the batch that brought it.
+_STORE_SCHEMA = T.StructType(
+    [*POST_SCHEMA.fields, *[MESSAGE_SCHEMA[c] for c in ARRIVAL_ORDER], T.StructField("batch_id", T.LongType())]
+)
+
 # Environment variables holding store credentials.
 ENV_MONGO_USER = "POSTLENS_MONGO_USER"
 ENV_MONGO_PASSWORD = "POSTLENS_MONGO_PASSWORD"
@@ -113,7 +122,10 @@ def document_store_uri(sink: Sink) -> str:
 
 
 def document_store_options(sink: Sink) -> dict[str, str]:
+    """Documents are replaced by `_id`, so writing a batch again adds none."""
     return {
+        "operationType": "replace",
+        "idFieldList": "_id",
         "connection.uri": document_store_uri(sink),
         "database": sink.database_name or "",
         "collection": sink.collection or "",
@@ -160,7 +172,9 @@ def write_document_store(
 ) -> None:
     """Append every row (repeats included) to a document store."""
     if mode == MODE_LIVE:
-        rows.select(*POST_COLUMNS).write.format(MONGO_FORMAT).options(
+        # One document for each message: a repeated post stays a document of its own.
+        own_id = F.concat_ws("-", "kafka_partition", "kafka_offset").alias("_id")
+        rows.select(own_id, *POST_COLUMNS).write.format(MONGO_FORMAT).options(
             **document_store_options(sink)
         ).mode("append").save()
         return
@@ -216,9 +230,42 @@ def fan_out(
     return spark.createDataFrame(report, "name string, engine string, written boolean, rows_sent bigint")
 
 
+def _retained(store: str) -> str:
+    """Where a purged store keeps what it retained; Spark does not read it as a part of the store."""
+    return f"{store}/_retained"
+
+
 def read_store_rows(spark: SparkSession, sink: Sink, root: str) -> DataFrame:
-    """Every row a files-mode store has received."""
-    return spark.read.parquet(store_path(root, sink))
+    """Every row that a files-mode store holds: what the last purge retained, and all batches since."""
+    store = store_path(root, sink)
+    if not exists(spark, store):
+        return spark.createDataFrame([], _STORE_SCHEMA)
+    batches = spark.read.schema(_STORE_SCHEMA).parquet(store)
+    kept = current_snapshot(spark, _retained(store))
+    if kept is None:
+        return batches
+    rows = spark.read.parquet(kept)
+    newer = batches.where(F.col("batch_id") > snapshot_label(kept))
+    return rows.unionByName(newer, allowMissingColumns=True)
+
+
+def purge_store(spark: SparkSession, sink: Sink, root: str, keep: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite a files-mode store to the rows that `keep` returns.
+
+    They become a new snapshot that stands for all batches received so far, so
+    readers see the store before or after the purge, and a replayed batch adds
+    nothing.  Run it between micro-batches.  Files of earlier batches are not
+    read any more; the storage's own life-cycle rules may delete them.
+    """
+    store = store_path(root, sink)
+    if not exists(spark, store):
+        return
+    last = spark.read.schema(_STORE_SCHEMA).parquet(store).agg(F.max("batch_id")).first()[0]
+    before = current_snapshot(spark, _retained(store))
+    through = max([-1 if last is None else last, *([snapshot_label(before)] if before else [])])
+    rows = keep(read_store_rows(spark, sink, root)).drop("day")
+    day = F.to_date(F.substring("date", 1, 10)).alias("day")
+    publish_snapshot(spark, _retained(store), rows.select("*", day), partition_by=("day",), label=through)
 
 
 def read_store(spark: SparkSession, sink: Sink, root: str) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import resolve_text
-from postlens.functions.time import utc_from_ms
+from postlens.functions.time import HOUR_MS, ms_from_utc, utc_from_ms
 from postlens.operators.parse import parse_messages
 from postlens.operators.topics import topics_expression
 from postlens.sources.settings import TopicRule
 
+# Event times may run ahead of the broker's clock by this much.
+MOST_AHEAD_MS = HOUR_MS
+
 
 def tagged_messages(messages: DataFrame, rules: list[TopicRule]) -> DataFrame:
     """Valid messages with their topics and event time (no geolocation needed)."""
@@ -52,12 +55,14 @@ def watermarked_hourly_counts(messages: DataFrame, rules: list[TopicRule], laten
 
     Posts whose event time is older than the watermark (the latest event time
     seen minus `lateness`) when they arrive are dropped; an hour is emitted
-    once, when no more posts can change it (append mode).
+    once, when no more posts can change it (append mode).  A post dated more
+    than `MOST_AHEAD_MS` after its own arrival has a wrong clock: it counts in
+    the hour it arrived in, so it cannot push the watermark past all others.
     """
     tagged = tagged_messages(messages, rules)
-    events = tagged.select(
-        F.timestamp_millis(F.col("ts_ms")).alias("event_time"), F.explode("topics").alias("topic")
-    )
+    arrived = ms_from_utc(F.col("kafka_ts"))
+    event_ms = F.when(F.col("ts_ms") > arrived + MOST_AHEAD_MS, arrived).otherwise(F.col("ts_ms"))
+    events = tagged.select(F.timestamp_millis(event_ms).alias("event_time"), F.explode("topics").alias("topic"))
     windowed = (
         events.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"), "topic")

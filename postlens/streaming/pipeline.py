@@ -27,6 +27,7 @@ from postlens.config import parse_tasks
 from postlens.operators.enrich import check_post_schema, flatten_valid, tagged_posts
 from postlens.operators.geocode import locate
 from postlens.operators.parse import parse_messages
+from postlens.sinks.retention import expire_stores
 from postlens.sinks.stores import MODE_FILES, Sink, fan_out
 from postlens.sources.messages import spread_for_parsing
 from postlens.sources.settings import TopicRule
@@ -48,6 +49,9 @@ class StreamSettings:
     # Online geocoder for cache misses (address key -> reply body); the
     # gazetteer is used when it is None.
     fetch: Callable[[str], str | None] | None = None
+    # Purge the rolling stores after each micro-batch, as of this event time
+    # in epoch ms; None leaves them to `expire_stores`.
+    expire_as_of_ms: int | None = None
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings: StreamSettings, cache: IncrementalCache) -> None:
@@ -98,6 +102,8 @@ def start_enrich_stream(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, batch, batch_id, settings, cache)
+        if settings.expire_as_of_ms is not None and settings.mode == MODE_FILES:
+            expire_stores(spark, settings.sinks, settings.root, settings.expire_as_of_ms)
 
     writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:
