@@ -395,7 +395,7 @@ def topic_burst_alerts(hourly: DataFrame) -> DataFrame:
     above = (number * 24 - F.col("total")).cast("decimal(18,0)")
     burst = (above > 0) & (above * above > 9 * (24 * F.col("squares") - F.col("total") * F.col("total")))
     known = sums.crossJoin(F.broadcast(first)).where(F.col("hour") >= F.col("first") + 24)
-    return known.where(burst).select("hour_start", "topic", "posts", (F.col("total") / 24).cast("double").alias("mean"))
+    return known.where(burst).select("hour_start", "topic", "posts", (F.col("total").cast("double") / 24).alias("mean"))
 
 
 def fill_missing_locations(current: DataFrame) -> DataFrame:

@@ -30,12 +30,12 @@ def keyword_rule_changes(current: DataFrame, before: list[TopicRule], after: lis
 def keyword_rule_counts(current: DataFrame, before: list[TopicRule], after: list[TopicRule]) -> DataFrame:
     """Posts of each topic under the old and the new rules; a topic of only one set counts 0 under the other."""
     lowered = F.lower(F.col("text"))
-    sides = [
-        F.transform(topics_expression(lowered, rules), lambda t, side=side: F.struct(t.alias("topic"), F.lit(side).alias("side")))
-        for side, rules in enumerate((before, after))
-    ]
-    counts = current.select(F.inline(F.concat(*sides))).groupBy("topic")
-    return counts.agg(F.count_if(F.col("side") == 0).alias("posts_before"), F.count_if(F.col("side") == 1).alias("posts_after"))
+    tagged = current.select(topics_expression(lowered, before).alias("old"), topics_expression(lowered, after).alias("new"))
+    either = tagged.select(F.explode(F.array_union("old", "new")).alias("topic"), "old", "new")
+    return either.groupBy("topic").agg(
+        F.count_if(F.array_contains("old", F.col("topic"))).alias("posts_before"),
+        F.count_if(F.array_contains("new", F.col("topic"))).alias("posts_after"),
+    )
 
 
 def keyword_suggestions(current: DataFrame, rules: list[TopicRule], most: int = 10) -> DataFrame:

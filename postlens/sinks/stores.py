@@ -244,7 +244,7 @@ def read_store_rows(spark: SparkSession, sink: Sink, root: str) -> DataFrame:
     kept = current_snapshot(spark, _retained(store))
     if kept is None:
         return batches
-    rows = spark.read.parquet(kept)
+    rows = spark.read.schema(T.StructType([*_STORE_SCHEMA.fields, T.StructField("day", T.DateType())])).parquet(kept)
     newer = batches.where(F.col("batch_id") > snapshot_label(kept))
     return rows.unionByName(newer, allowMissingColumns=True)
 

@@ -37,6 +37,7 @@ CACHE_BUCKETS = 256
 COMPACT_AFTER = 100
 
 _COLUMNS = ["address_key", "lon", "lat"]
+_BASE_SCHEMA = "address_key string, lon double, lat double, resolved_here boolean, bucket int"
 _DELTA_SCHEMA = "address_key string, lon double, lat double, batch_id bigint"
 
 
@@ -70,13 +71,14 @@ class IncrementalCache:
     def _read(self, before_batch: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The cache with `resolved_here`, as of the start of a micro-batch, and only the given buckets of the base."""
         current = current_snapshot(self.spark, self.base_path)
-        base = self.spark.read.parquet(current)
+        # Neither an empty cache nor a batch without new keys leaves files with
+        # a schema, so schemas are given, never inferred.
+        base = self.spark.read.schema(_BASE_SCHEMA).parquet(current)
         if buckets is not None:
             base = base.where(F.col("bucket").isin(buckets))
         base = base.select(*_COLUMNS, "resolved_here")
         if not self._exists(self.delta_path):
             return base
-        # A batch without new keys leaves no rows, so the schema is given, never inferred.
         deltas = self.spark.read.schema(_DELTA_SCHEMA).parquet(self.delta_path)
         deltas = deltas.where(F.col("batch_id") > snapshot_label(current))
         if before_batch is not None:
