@@ -23,16 +23,40 @@ branches of the plan), which also cuts its lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.config import new_run_dir
+from postlens.sinks.files import remove_own
 
 HOT_KEY_SHARE = 1e-4
 
 _HOT_KEY = "__hot_key"
 _JOIN_KEY = "__join_key"
 
+_LOOKUPS: ContextVar[list[str] | None] = ContextVar("lookups", default=None)
+
+
+@contextmanager
+def lookups_removed_after(spark: SparkSession) -> Iterator[None]:
+    """Delete the per-key tables that joins write inside this block.
+
+    For blocks that also finish every action on the joined rows, such as a
+    micro-batch; elsewhere the result is read later and still needs them.
+    """
+    made: list[str] = []
+    token = _LOOKUPS.set(made)
+    try:
+        yield
+    finally:
+        _LOOKUPS.reset(token)
+        for path in made:
+            remove_own(spark, path)
+
 
 def attach_by_key(
     left: DataFrame,
@@ -53,6 +77,8 @@ def attach_by_key(
     spark = per_key.sparkSession
     path = new_run_dir(spark, "lookup")
     per_key.write.parquet(path)
+    if (made := _LOOKUPS.get()) is not None:
+        made.append(path)
     per_key = spark.read.parquet(path)
     total = per_key.select(F.coalesce(F.sum(rows_col), F.lit(0))).scalar()
     threshold = total * F.lit(hot_share)

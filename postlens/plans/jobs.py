@@ -42,10 +42,11 @@ from postlens.sinks.archive import (
     author_profiles,
     merge_author_table,
     merge_keyed_archive,
+    read_author_table,
     read_day_counts,
+    read_keyed_archive,
     write_by_day,
 )
-from postlens.sinks.snapshots import read_snapshot
 from postlens.sinks.stores import (
     MODE_FILES,
     fan_out,
@@ -378,7 +379,7 @@ def archive_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = _inputs(spark, tables_dir)
     store = new_run_dir(spark, "keyed_archive")
     merge_keyed_archive(spark, store, inp.enriched)
-    return read_snapshot(spark, store).select(*POST_COLUMNS)
+    return read_keyed_archive(spark, store).select(*POST_COLUMNS)
 
 
 def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -565,7 +566,7 @@ def author_latest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = new_run_dir(spark, "authors")
     merge_author_table(spark, store, _valid(spark, tables_dir))
-    return author_profiles(read_snapshot(spark, store))
+    return author_profiles(read_author_table(spark, store))
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]

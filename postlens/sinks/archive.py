@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlens.functions.time import utc_from_ms
 from postlens.operators.archive import ARRIVAL_ORDER, latest_by_key
-from postlens.schemas import POST_COLUMNS
-from postlens.sinks.snapshots import current_snapshot, publish_snapshot
+from postlens.schemas import MESSAGE_SCHEMA, POST_COLUMNS, POST_SCHEMA
+from postlens.sinks.files import exists
+from postlens.sinks.snapshots import current_snapshot, publish_snapshot, snapshot_label
 
 ARCHIVE_COLUMNS = POST_COLUMNS + ["kafka_partition", "kafka_offset", "kafka_ts"]
 
@@ -52,17 +54,59 @@ def read_day_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_by_day(spark, path).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def merge_keyed_archive(spark: SparkSession, store: str, new_rows: DataFrame) -> str:
-    """Merge post rows into a keyed archive: each id keeps its latest received row.
+# -- tables that grow by merges ------------------------------------------------------
+#
+# A merge writes only its own rows, into a folder with the next number.  Readers
+# resolve all merges by key; `compact` replaces them by one resolved snapshot,
+# whose name says up to which merge it stands for.  One writer merges at a time.
 
-    The merge reads the current snapshot (if any), unions the new rows and
-    keeps the greatest (kafka_ts, kafka_partition, kafka_offset) per id, then
-    publishes a new snapshot.  Replaying the same rows changes nothing.
+
+def _merges(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    schema = T.StructType([*schema.fields, T.StructField("merge_id", T.LongType())])
+    path = f"{store}/merges"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _last_merge(spark: SparkSession, store: str, schema: T.StructType) -> int:
+    compacted = current_snapshot(spark, store)
+    last = _merges(spark, store, schema).agg(F.max("merge_id")).first()[0]
+    return max(-1 if last is None else last, snapshot_label(compacted) if compacted else -1)
+
+
+def _append_merge(spark: SparkSession, store: str, rows: DataFrame) -> None:
+    number = _last_merge(spark, store, rows.schema) + 1
+    rows.write.mode("errorifexists").parquet(f"{store}/merges/merge_id={number}")
+
+
+def _read_merges(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """Rows of the last compaction and of every merge since, not yet resolved."""
+    merges, compacted = _merges(spark, store, schema), current_snapshot(spark, store)
+    if compacted is None:
+        return merges.drop("merge_id")
+    newer = merges.where(F.col("merge_id") > snapshot_label(compacted)).drop("merge_id")
+    return spark.read.schema(schema).parquet(compacted).unionByName(newer)
+
+
+ARCHIVE_SCHEMA = T.StructType([*POST_SCHEMA.fields, *[MESSAGE_SCHEMA[c] for c in ARCHIVE_COLUMNS[len(POST_COLUMNS) :]]])
+
+
+def merge_keyed_archive(spark: SparkSession, store: str, new_rows: DataFrame) -> None:
+    """Merge post rows into a keyed archive; writes the latest received row of each id among them.
+
+    Merging in parts, or the same rows again, gives the same archive.
     """
-    incoming = new_rows.select(*ARCHIVE_COLUMNS)
-    existing = current_snapshot(spark, store)
-    merged = incoming if existing is None else spark.read.parquet(existing).select(*ARCHIVE_COLUMNS).unionByName(incoming)
-    return publish_snapshot(spark, store, latest_by_key(merged, "id", ARRIVAL_ORDER))
+    _append_merge(spark, store, latest_by_key(new_rows.select(*ARCHIVE_COLUMNS), "id", ARRIVAL_ORDER))
+
+
+def read_keyed_archive(spark: SparkSession, store: str) -> DataFrame:
+    """One row per id: the one with the greatest (kafka_ts, kafka_partition, kafka_offset)."""
+    return latest_by_key(_read_merges(spark, store, ARCHIVE_SCHEMA), "id", ARRIVAL_ORDER)
+
+
+def compact_keyed_archive(spark: SparkSession, store: str) -> None:
+    """Replace all merges so far by one table of the latest rows."""
+    last = _last_merge(spark, store, ARCHIVE_SCHEMA)
+    publish_snapshot(spark, store, read_keyed_archive(spark, store), label=last)
 
 
 # -- author table -----------------------------------------------------------------
@@ -90,12 +134,40 @@ def _merge_author_states(states: DataFrame) -> DataFrame:
     )
 
 
-def merge_author_table(spark: SparkSession, store: str, valid: DataFrame) -> str:
+AUTHOR_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("user_name", T.StringType()),
+        T.StructField("id", T.StringType()),
+        T.StructField(
+            "latest",
+            T.StructType(
+                [
+                    *[POST_SCHEMA[c] for c in _PROFILE],
+                    T.StructField("ts_ms", T.LongType()),
+                    *[MESSAGE_SCHEMA[c] for c in _AUTHOR_ORDER[1:]],
+                ]
+            ),
+        ),
+        T.StructField("first_ms", T.LongType()),
+        T.StructField("last_ms", T.LongType()),
+    ]
+)
+
+
+def merge_author_table(spark: SparkSession, store: str, valid: DataFrame) -> None:
     """Upsert messages into the author table; merging in parts equals all at once."""
-    incoming = author_post_state(valid)
-    existing = current_snapshot(spark, store)
-    merged = incoming if existing is None else spark.read.parquet(existing).unionByName(incoming)
-    return publish_snapshot(spark, store, _merge_author_states(merged))
+    _append_merge(spark, store, author_post_state(valid))
+
+
+def read_author_table(spark: SparkSession, store: str) -> DataFrame:
+    """The author table's state, one row per author and post id."""
+    return _merge_author_states(_read_merges(spark, store, AUTHOR_STATE_SCHEMA))
+
+
+def compact_author_table(spark: SparkSession, store: str) -> None:
+    """Replace all merges so far by one resolved table."""
+    last = _last_merge(spark, store, AUTHOR_STATE_SCHEMA)
+    publish_snapshot(spark, store, read_author_table(spark, store), label=last)
 
 
 def author_profiles(state: DataFrame) -> DataFrame:

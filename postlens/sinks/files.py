@@ -8,6 +8,7 @@ on any storage Spark can write to.  Where the session has no JVM handle
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,6 +64,16 @@ def file_versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int],
     return tuple(sorted(found))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    jvm, sc = _jvm(spark)
+    if jvm is None:
+        shutil.rmtree(_local(path), ignore_errors=True)
+        return
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Content of a small text file, or None when it does not exist."""
     jvm, sc = _jvm(spark)

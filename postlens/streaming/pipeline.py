@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens.config import parse_tasks
 from postlens.operators.enrich import check_post_schema, flatten_valid, tagged_posts
 from postlens.operators.geocode import locate
+from postlens.operators.joins import lookups_removed_after
 from postlens.operators.parse import parse_messages
 from postlens.sinks.retention import expire_stores
 from postlens.sinks.stores import MODE_FILES, Sink, fan_out
@@ -101,7 +102,8 @@ def start_enrich_stream(
     cache.initialize(imported_cache)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, settings, cache)
+        with lookups_removed_after(spark):
+            process_batch(spark, batch, batch_id, settings, cache)
         if settings.expire_as_of_ms is not None and settings.mode == MODE_FILES:
             expire_stores(spark, settings.sinks, settings.root, settings.expire_as_of_ms)
 

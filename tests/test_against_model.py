@@ -441,7 +441,15 @@ def test_merges_in_parts_equal_merge_at_once(spark, case):
     from pyspark.sql import functions as F
 
     from postlens.plans.inputs import inputs_for
-    from postlens.sinks.archive import author_profiles, merge_author_table, merge_keyed_archive
+    from postlens.sinks.archive import (
+        author_profiles,
+        compact_author_table,
+        compact_keyed_archive,
+        merge_author_table,
+        merge_keyed_archive,
+        read_author_table,
+        read_keyed_archive,
+    )
     from postlens.sinks.snapshots import read_snapshot
 
     folder, model = case
@@ -455,17 +463,19 @@ def test_merges_in_parts_equal_merge_at_once(spark, case):
     work = _tempfile.mkdtemp(prefix="postlens-merge-")
     merge_author_table(spark, f"{work}/a1", valid)
     merge_author_table(spark, f"{work}/a2", valid.where(F.col("kafka_ts") < F.lit(cut)))
+    compact_author_table(spark, f"{work}/a2")
     merge_author_table(spark, f"{work}/a2", valid.where(F.col("kafka_ts") >= F.lit(cut)))
     merge_author_table(spark, f"{work}/a2", valid)  # replay
-    once = author_profiles(read_snapshot(spark, f"{work}/a1"))
-    parts = author_profiles(read_snapshot(spark, f"{work}/a2"))
+    once = author_profiles(read_author_table(spark, f"{work}/a1"))
+    parts = author_profiles(read_author_table(spark, f"{work}/a2"))
     assert rows(once) == rows(parts)
 
     merge_keyed_archive(spark, f"{work}/k1", enriched)
     merge_keyed_archive(spark, f"{work}/k2", enriched.where(F.col("kafka_ts") < F.lit(cut)))
     merge_keyed_archive(spark, f"{work}/k2", enriched.where(F.col("kafka_ts") >= F.lit(cut)))
+    compact_keyed_archive(spark, f"{work}/k2")
     merge_keyed_archive(spark, f"{work}/k2", enriched)
-    assert rows(read_snapshot(spark, f"{work}/k1")) == rows(read_snapshot(spark, f"{work}/k2"))
+    assert rows(read_keyed_archive(spark, f"{work}/k1")) == rows(read_keyed_archive(spark, f"{work}/k2"))
 
 
 def test_publish_raw_relays_every_payload(spark, case):
