@@ -1,11 +1,11 @@
 """Passing each post id through a stream once, keeping its first arrival.
 
-The set of ids already seen is Spark streaming state (checkpointed with the
-query), kept per id by `applyInPandasWithState`.  Within a micro-batch the
+The ids already seen are Spark streaming state (checkpointed with the query).
+Ids are dealt to hash buckets, and one Python call serves all ids of a bucket in
+a micro-batch; each bucket keeps its ids in a map that is read and written entry
+by entry, so state of any size is never loaded whole.  Within a micro-batch the
 earliest arrival, by (kafka_ts, kafka_partition, kafka_offset), wins; later
-copies, in the same or any later batch, are dropped.  The rows of one id are
-consumed chunk by chunk, so even an id repeated millions of times in one
-batch needs constant memory.
+copies, in the same or any later batch, are dropped.
 """
 
 from __future__ import annotations
@@ -13,17 +13,20 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from postlens.config import use_scalable_state_store
 from postlens.operators.parse import parse_messages
 
 FIRST_ARRIVAL_SCHEMA = "id string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp_ntz"
-SEEN_STATE_SCHEMA = "seen boolean"
+
+#: More than the cores of a large cluster. A running query's checkpoint depends on it.
+ID_BUCKETS = 1024
+
 _ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 _OUTPUT = ["id", "kafka_partition", "kafka_offset", "kafka_ts"]
 
@@ -32,39 +35,38 @@ _OUTPUT = ["id", "kafka_partition", "kafka_offset", "kafka_ts"]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _first_arrival(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in chunks:
-            pass
-        return
-    best = None
-    best_order = None
-    for chunk in chunks:
-        if len(chunk) == 0:
-            continue
-        if len(chunk) == 1:
-            candidate = chunk
-        else:
-            # Earliest arrival of the chunk: lexicographic minimum of the order.
-            position = np.lexsort([chunk[c].to_numpy() for c in reversed(_ORDER)])[0]
-            candidate = chunk.iloc[[position]]
-        order = tuple(candidate[c].iloc[0] for c in _ORDER)
-        if best is None or order < best_order:
-            best, best_order = candidate, order
-    if best is None:
-        return
-    state.update((True,))
-    yield best[_OUTPUT]
+class FirstArrivals(StatefulProcessor):
+    """For each bucket, the first arrival of every id that no earlier micro-batch had."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", "id string", "seen boolean")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first: pd.DataFrame | None = None
+        for chunk in rows:
+            both = chunk[_OUTPUT] if first is None else pd.concat([first, chunk[_OUTPUT]])
+            first = both.sort_values(_ORDER).drop_duplicates("id")
+        if first is None:
+            return
+        new = first[[not self.seen.containsKey((i,)) for i in first["id"]]]
+        for i in new["id"]:
+            self.seen.updateValue((i,), (True,))
+        yield new
+
+    def close(self) -> None:
+        pass
 
 
 def first_arrivals(valid_messages: DataFrame) -> DataFrame:
-    """Streaming DataFrame of the first arrival of each id (append mode)."""
-    return valid_messages.groupBy("id").applyInPandasWithState(
-        _first_arrival,
-        FIRST_ARRIVAL_SCHEMA,
-        SEEN_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
+    """Streaming DataFrame of the first arrival of each id (append mode).
+
+    Map state needs the RocksDB state store, which is chosen here unless the
+    session has picked a provider.
+    """
+    use_scalable_state_store(valid_messages.sparkSession)
+    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).alias("bucket")
+    return valid_messages.select(bucket, *_OUTPUT).groupBy("bucket").transformWithStateInPandas(
+        FirstArrivals(), FIRST_ARRIVAL_SCHEMA, "Append", "None"
     )
 
 
