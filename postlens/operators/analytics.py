@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.geo import haversine_km, point_or_null
 from postlens.functions.text import is_blank
 from postlens.functions.time import (
     HOUR_MS,
@@ -20,7 +21,7 @@ from postlens.functions.time import (
     utc_day,
     utc_from_ms,
 )
-from postlens.operators.geocode import METHODS
+from postlens.operators.geocode import METHOD_POINT, METHODS
 from postlens.sinks.retention import prune_days
 from postlens.sources.settings import TopicRule
 
@@ -432,3 +433,26 @@ def fill_missing_locations(current: DataFrame) -> DataFrame:
     ]
     found = near.select(F.col("id").alias("post"), F.least(*gaps).alias("s")).where(F.col("s").isNotNull())
     return found.select(F.col("post").alias("id"), F.col("s.id").alias("source_id"), "s.longitude", "s.latitude", "s.gap_ms")
+
+
+def profile_location_accuracy(current: DataFrame, cache: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """How far authors post from the place that their profile names, for each profile address.
+
+    Uses posts with an exact point whose address has a known place: the cached
+    point if the cache holds the address, else the gazetteer's.  Addresses known
+    to have no place, or placed at exactly [0, 0], are left out.  Posts are
+    counted per address and point before anything else, so a popular address
+    costs a row for each point, not for each post.
+    """
+    lon, lat = F.get("point", F.lit(0)), F.get("point", F.lit(1))
+    posts = current.where((F.col("method") == METHOD_POINT) & ~is_blank(F.col("address_key")))
+    posts = posts.where(lon.between(-180, 180) & lat.between(-90, 90))
+    points = posts.groupBy("address_key", lon.alias("lon"), lat.alias("lat")).agg(F.count(F.lit(1)).alias("n"))
+    cached = cache.select("address_key", F.lit(True).alias("cached"), F.col("lon").alias("c_lon"), F.col("lat").alias("c_lat"))
+    listed = gazetteer.select("address_key", F.col("lon").alias("g_lon"), F.col("lat").alias("g_lat"))
+    known = points.join(cached, "address_key", "left").join(listed, "address_key", "left")
+    place_lon, place_lat = (F.when(F.col("cached"), F.col(f"c_{c}")).otherwise(F.col(f"g_{c}")) for c in ("lon", "lat"))
+    known = known.where(point_or_null(place_lon, place_lat).isNotNull())
+    distance = haversine_km(F.col("lon"), F.col("lat"), place_lon, place_lat)
+    measured = known.select("address_key", "n", distance.alias("km"))
+    return measured.groupBy("address_key").agg(F.sum("n").alias("posts"), F.percentile("km", 0.5, F.col("n")).alias("median_km"))

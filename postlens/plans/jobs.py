@@ -528,6 +528,12 @@ def fill_missing_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.fill_missing_locations(_current(_inputs(spark, tables_dir)))
 
 
+def profile_location_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median distance between profile addresses and where their authors really post."""
+    inp = _inputs(spark, tables_dir)
+    return A.profile_location_accuracy(_current(inp), inp.cache, inp.gazetteer)
+
+
 # -- reviewing the rules --------------------------------------------------------------------------
 
 

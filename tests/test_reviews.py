@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+import statistics
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -81,6 +83,25 @@ def test_missing_locations_come_from_the_nearest_post(spark, case):
     assert {r.id: tuple(r)[1:] for r in jobs.fill_missing_locations(spark, folder).collect()} == expected
 
 
+def test_profile_accuracy(spark, case):
+    folder, _ = case
+    inp = inputs_for(spark, folder)
+    cache = {r.address_key: (r.lon, r.lat) for r in inp.cache.collect()}
+    places = {r.address_key: (r.lon, r.lat) for r in inp.gazetteer.collect()}
+    far = defaultdict(list)
+    for p in inp.current.where("method = 'point'").collect():
+        place = cache.get(p.address_key, places.get(p.address_key)) if p.address_key and p.address_key.strip() else None
+        if not place or None in place or place == (0, 0) or len(p.point) < 2 or None in p.point[:2]:
+            continue
+        if abs(p.point[0]) <= 180 and abs(p.point[1]) <= 90:
+            (a, b), (c, d) = (tuple(map(math.radians, x)) for x in (p.point[:2], place))
+            h = math.sin((d - b) / 2) ** 2 + math.cos(b) * math.cos(d) * math.sin((c - a) / 2) ** 2
+            far[p.address_key].append(2 * 6371.0 * math.asin(min(1, math.sqrt(h))))
+    expected = {k: (len(v), pytest.approx(statistics.median(v), abs=1e-6)) for k, v in far.items()}
+    found = {r.address_key: (r.posts, r.median_km) for r in jobs.profile_location_accuracy(spark, folder).collect()}
+    assert found == expected and found
+
+
 def test_bursts(spark, case):
     folder, _ = case
     counts = {(r.topic, r.hour_start): r.posts for r in jobs.topic_counts_hourly(spark, folder).collect()}
