@@ -32,6 +32,9 @@ SENTENCES = {
     "licensed under the gnu general public license version 2": "gpl-2-notice",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-or-later",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-or-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-grant",
+    "either version 3 of the license or at your option any later version": "gpl-3-version",
+    "either version 2 of the license or at your option any later version": "gpl-2-version",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2-notice",
     "licensed under cc by 4 0": "cc-by-4-notice",
     "licensed under cc by sa 4 0": "cc-by-sa-4-notice",
@@ -62,6 +65,8 @@ RULES = [
     ("BSD-3-Clause", ["bsd-3-tag"]),
     ("GPL-3.0-or-later", ["gpl-3-or-later"]),
     ("GPL-2.0-or-later", ["gpl-2-or-later"]),
+    ("GPL-3.0-or-later", ["gpl-grant", "gpl-3-version"]),
+    ("GPL-2.0-or-later", ["gpl-grant", "gpl-2-version"]),
     ("GPL-3.0-only", ["gpl-3-notice"]),
     ("GPL-2.0-only", ["gpl-2-notice"]),
     ("MPL-2.0", ["mpl-2-notice"]),
@@ -75,8 +80,9 @@ RULES = [
 #: Every known sentence has one of these; texts without any are not cut up.
 MARKS = ("licen", "permission", "permitted", "redistribut", "endorse", "public domain")
 
-#: A sentence ends at a mark followed by white space, at an empty line, or where the next line begins with a capital.
-_SENTENCE_END = r"[.!?;]\s+|\n\s*\n|\n(?=\p{Lu})"
+#: A sentence ends at a mark followed by white space, but not after "v." for version, at an empty line, at a list
+#: number, or where the next line begins with a capital, unless a wrapped licence name goes on there.
+_SENTENCE_END = r"(?<!\b[vV])\.\s+|[!?;]\s+|\n\s*\n|\n[^\p{L}\p{N}]*\d{1,2}[.)]\s+|\n(?!License\b)(?=\p{Lu})"
 
 
 def sentence_ids(text: Column) -> Column:

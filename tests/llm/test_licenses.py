@@ -57,6 +57,24 @@ def test_notices_and_full_texts(spark):
     ]
 
 
+def test_usual_notices_in_their_original_wording(spark):
+    gpl = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+    newer = gpl.replace("software;", "software:").replace("Foundation;", "Foundation,").replace("version 2", "version 3")
+    dense = BSD_2.replace("\n\n", "\n")
+    texts = [gpl, newer, mpl, "/* " + mpl.replace("\n", "\n * "), apache, dense, "/* " + dense.replace("\n", "\n * ")]
+    assert _found(spark, texts) == [
+        ["GPL-2.0-or-later"], ["GPL-3.0-or-later"], ["MPL-2.0"], ["MPL-2.0"], ["Apache-2.0"], ["BSD-2-Clause"], ["BSD-2-Clause"],
+    ]
+
+
 def test_odd_rows(spark):
     assert _found(spark, [None, "", "\n\n", prose(1, 50_000) + "\nReleased under the MIT License."]) == [[], [], [], ["MIT"]]
     assert _found(spark, []) == []
