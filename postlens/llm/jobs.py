@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import compression_quality, decontamination, html_extraction, language_id, licenses, mixing, quality_rules, toxicity
 from postlens.llm.near_duplicates import near_duplicate_classes
+from postlens.llm.periodic_runs import periodic_runs
 from postlens.llm.sampling import held_out
 from postlens.llm.url_filter import UrlRule, judge_urls
 
@@ -96,3 +97,24 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each web page's address is allowed or blocked."""
     return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """For each document the number of its periodic runs, the longest one, and digests of all runs and of the collapsed text.
+
+    The longest run (ties: smallest start, then period) is given by start,
+    length, period and exponent_milli, all null if there is none.
+    """
+    found = documents.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    ranked = F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"], run.alias("run")))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    report = found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.array_max(ranked)["run"].alias("longest"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    exponent = F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli")
+    return report.select("doc_id", "n_runs", "longest.*", exponent, "runs_sha256", "collapsed_sha256")
