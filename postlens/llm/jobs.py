@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import compression_quality, decontamination, html_extraction, language_id, licenses, mixing, quality_rules, toxicity
+from postlens.llm.lexical_search import searched
 from postlens.llm.near_duplicates import near_duplicate_classes
 from postlens.llm.periodic_runs import periodic_runs
 from postlens.llm.sampling import held_out
@@ -118,3 +119,8 @@ def periodic_run_report(documents: DataFrame) -> DataFrame:
     )
     exponent = F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli")
     return report.select("doc_id", "n_runs", "longest.*", exponent, "runs_sha256", "collapsed_sha256")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return searched(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
