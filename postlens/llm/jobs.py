@@ -9,6 +9,7 @@ from postlens.llm import compression_quality, decontamination, html_extraction,
 from postlens.llm.lexical_search import searched
 from postlens.llm.near_duplicates import near_duplicate_classes
 from postlens.llm.periodic_runs import periodic_runs
+from postlens.llm.personal_data import KINDS, personal_data
 from postlens.llm.sampling import held_out
 from postlens.llm.url_filter import UrlRule, judge_urls
 
@@ -124,3 +125,16 @@ def periodic_run_report(documents: DataFrame) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match the words of each benchmark item best."""
     return searched(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers and places of the personal data in each document.
+
+    `spans` lists kind:start:end of all of it, in characters; `base_sha256` is a
+    digest of the same list without revealing terms.
+    """
+    found = personal_data(_table(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
