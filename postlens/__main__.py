@@ -53,7 +53,8 @@ def _stream(args) -> int:
         messages = read_post_messages_stream(spark, args.log_dir, max_files_per_trigger=args.max_files)
     fetch = http_fetcher(args.geocoder_url) if args.geocoder_url else None
     settings = StreamSettings(
-        inp.rules, inp.phrase_words, sinks_from_rows(inp.sinks), inp.gazetteer, root, args.mode, fetch
+        inp.rules, inp.phrase_words, sinks_from_rows(inp.sinks), inp.gazetteer, root, args.mode, fetch,
+        honour_deletes=args.honour_deletes,
     )
     query = start_enrich_stream(
         spark, messages, settings, inp.cache, f"{root}/_checkpoint", available_now=args.available_now
@@ -67,6 +68,7 @@ def _expire(args) -> int:
 
     from postlens.config import work_dir
     from postlens.plans.inputs import inputs_for
+    from postlens.sinks.deletions import remove_deleted
     from postlens.sinks.retention import expire_stores
     from postlens.sinks.stores import sinks_from_rows
 
@@ -75,6 +77,8 @@ def _expire(args) -> int:
     sinks = sinks_from_rows(inputs_for(spark, args.tables).sinks)
     for row in expire_stores(spark, sinks, f"{work_dir(spark)}/stream", as_of).collect():
         print(f"{row.name}: kept {row.kept}, removed {row.removed}")
+    for name in remove_deleted(spark, sinks, f"{work_dir(spark)}/stream"):
+        print(f"{name}: deleted posts removed")
     return 0
 
 
@@ -145,9 +149,10 @@ def main(argv: list[str] | None = None) -> int:
         "--geocoder-url",
         help="online geocoder URL with {address}; misses are resolved against the gazetteer without it",
     )
+    stream.add_argument("--honour-deletes", action="store_true", help="store no post that a delete notice named before")
     stream.set_defaults(func=_stream)
 
-    expire = sub.add_parser("expire", help="purge the stream's rolling stores to their retention, between micro-batches")
+    expire = sub.add_parser("expire", help="purge the stream's rolling stores to their retention and all stores of deleted posts, between micro-batches")
     expire.add_argument("--tables", required=True, help="folder holding sink_registry")
     expire.add_argument("--out", required=True, help="the stream's --out")
     expire.add_argument("--as-of", type=int, default=None, help="event time in epoch ms that windows end at (default: now)")

@@ -60,6 +60,7 @@ def flatten_valid(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.size(entities["hashtags"]).cast("int").alias("hashtags_count"),
         F.size(entities["user_mentions"]).cast("int").alias("user_mentions_count"),
         text_at(user["screen_name"]).alias("user_name"),
+        text_at(p["retweeted_status"], "$.user.screen_name").alias("retweeted_user"),
         _count(user["followers_count"]).alias("followers"),
         _count(user["friends_count"]).alias("friends"),
         _flag(user["verified"]).alias("verified"),

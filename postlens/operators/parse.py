@@ -141,6 +141,12 @@ def _reason(p: Column) -> Column:
     )
 
 
+def deleted_post_ids(notices: DataFrame) -> DataFrame:
+    """Ids (digits, each once) of the posts that delete notices name; `notices` are messages rejected as not_post."""
+    named = F.get_json_object("value", "$.delete.status.id")
+    return notices.where(F.col("reason") == REASON_NOT_POST).select(named.alias("id")).where(F.col("id").rlike(r"^[0-9]+\z")).distinct()
+
+
 def parse_posts(messages: DataFrame) -> DataFrame:
     """One row per message: its kind, top-level id and timestamp text."""
     return parse_messages(messages).select(

@@ -47,6 +47,7 @@ FLAT_COLUMNS = [
     "hashtags_count",
     "user_mentions_count",
     "user_name",
+    "retweeted_user",
     "followers",
     "friends",
     "verified",
@@ -70,6 +71,7 @@ INTERNAL_COLUMNS = [
     "kafka_ts",
     "ts_ms",
     "method",
+    "retweeted_user",
     "tracked",
     "address_key",
     "profile_key",

@@ -31,13 +31,14 @@ from postlens.operators.geocode import (
     stale_cache_entries as _stale_cache_entries,
     update_cache as _update_cache,
 )
+from postlens.operators.influence import author_influence
 from postlens.operators.joins import attach_by_key
 from postlens.operators.spatial import geo_clusters, nearest_places
 from postlens.operators.topics import keyword_hit_counts as _keyword_hits
 from postlens.plans.batch import run_enrich_batch
 from postlens.plans.inputs import Inputs, inputs_for
 from postlens.schemas import POST_COLUMNS
-from postlens.sinks import retention
+from postlens.sinks import deletions, retention
 from postlens.sinks.archive import (
     author_profiles,
     merge_author_table,
@@ -374,6 +375,19 @@ def expire_rolling_stores(
     return retention.expire_stores(spark, sinks, root, as_of_ms)
 
 
+def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the registered stores, then remove the posts that delete notices name; report the rows removed for each.
+
+    `rows_removed` counts a post's rows once, not once for each store.
+    """
+    inp = _inputs(spark, tables_dir)
+    root, sinks = new_run_dir(spark, "stores"), _sinks(inp)
+    fan_out(spark, inp.enriched, sinks, 0, root, MODE_FILES)
+    deletions.note_deleted(inp.rejected, root, 0)
+    deletions.remove_deleted(spark, sinks, root)
+    return deletions.removal_report(inp.enriched, deletions.deleted_posts(spark, root))
+
+
 def archive_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the post rows into a keyed archive (latest received version per id)."""
     inp = _inputs(spark, tables_dir)
@@ -534,6 +548,11 @@ def profile_location_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame
     return A.profile_location_accuracy(_current(inp), inp.cache, inp.gazetteer)
 
 
+def author_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's share of all influence in the retweet network."""
+    return author_influence(_current(_inputs(spark, tables_dir)))
+
+
 # -- reviewing the rules --------------------------------------------------------------------------
 
 

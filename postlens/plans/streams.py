@@ -17,6 +17,7 @@ from postlens.operators.enrich import flatten_valid, tagged_posts
 from postlens.operators.parse import parse_messages
 from postlens.plans.inputs import inputs_for
 from postlens.schemas import POST_COLUMNS
+from postlens.sinks.deletions import remove_deleted
 from postlens.sinks.retention import DEFAULT_AS_OF_MS
 from postlens.sinks.snapshots import publish_snapshot, read_snapshot
 from postlens.sinks.stores import read_store_rows, sinks_from_rows
@@ -38,17 +39,28 @@ def stream_with_retention(
 
 
 def enrich_posts_stream(
-    spark: SparkSession, tables_dir: str, expire_as_of_ms: int | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    expire_as_of_ms: int | None = None,
+    files_per_batch: int | None = None,
+    honour_deletes: bool = False,
 ) -> DataFrame:
-    """Run the enrichment stream to the end of the log; return every store's rows."""
+    """Run the enrichment stream to the end of the log; return every store's rows.
+
+    With `honour_deletes`, no store keeps a post that a delete notice names.
+    """
     inp = inputs_for(spark, tables_dir)
     root = new_run_dir(spark, "stream")
     sinks = sinks_from_rows(inp.sinks)
-    settings = StreamSettings(inp.rules, inp.phrase_words, sinks, inp.gazetteer, root, expire_as_of_ms=expire_as_of_ms)
+    settings = StreamSettings(
+        inp.rules, inp.phrase_words, sinks, inp.gazetteer, root, expire_as_of_ms=expire_as_of_ms, honour_deletes=honour_deletes
+    )
     query = start_enrich_stream(
         spark, log_stream(spark, tables_dir, files_per_batch), settings, inp.cache, f"{root}/_checkpoint", available_now=True
     )
     query.awaitTermination()
+    if honour_deletes:
+        remove_deleted(spark, sinks, root)
     parts = [
         read_store_rows(spark, s, root).select(F.lit(s.name).alias("sink_name"), *POST_COLUMNS)
         for s in sinks

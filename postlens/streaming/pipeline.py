@@ -28,6 +28,7 @@ from postlens.operators.enrich import check_post_schema, flatten_valid, tagged_p
 from postlens.operators.geocode import locate
 from postlens.operators.joins import lookups_removed_after
 from postlens.operators.parse import parse_messages
+from postlens.sinks.deletions import deleted_posts, note_deleted, without_deleted
 from postlens.sinks.retention import expire_stores
 from postlens.sinks.stores import MODE_FILES, Sink, fan_out
 from postlens.sources.messages import spread_for_parsing
@@ -53,6 +54,8 @@ class StreamSettings:
     # Purge the rolling stores after each micro-batch, as of this event time
     # in epoch ms; None leaves them to `expire_stores`.
     expire_as_of_ms: int | None = None
+    # Note the posts that delete notices name, and store none of them from then on.
+    honour_deletes: bool = False
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings: StreamSettings, cache: IncrementalCache) -> None:
@@ -82,6 +85,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings
             known = cache.update(valid, settings.gazetteer, batch_id, settings.fetch)
             empty_gazetteer = spark.createDataFrame([], settings.gazetteer.schema)
             located = check_post_schema(locate(valid, known, empty_gazetteer))
+            if settings.honour_deletes:
+                note_deleted(rejected, settings.root, batch_id)
+                located = without_deleted(located, deleted_posts(spark, settings.root))
             fan_out(spark, located, settings.sinks, batch_id, settings.root, settings.mode)
             pending.result()
     finally:
@@ -98,13 +104,15 @@ def start_enrich_stream(
     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
 ) -> StreamingQuery:
     """Start the pipeline on a streaming DataFrame of log messages."""
+    if settings.expire_as_of_ms is not None and settings.mode != MODE_FILES:
+        raise ValueError("Live stores are not purged by the stream; give them a retention of their own and leave expire_as_of_ms out")
     cache = IncrementalCache(spark, f"{settings.root}/geocode_cache")
     cache.initialize(imported_cache)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with lookups_removed_after(spark):
             process_batch(spark, batch, batch_id, settings, cache)
-        if settings.expire_as_of_ms is not None and settings.mode == MODE_FILES:
+        if settings.expire_as_of_ms is not None:
             expire_stores(spark, settings.sinks, settings.root, settings.expire_as_of_ms)
 
     writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
