@@ -50,9 +50,13 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics have their target shares of the tokens."""
-    mixed = mixing.mixed(docs)
-    return mixed.where("mix.taken").select(*docs.columns, "mix.topic", "mix.tokens", "mix.chance")
+    """Sample documents so that sources, languages and topics have their target shares of the tokens.
+
+    Adds topic, tokens and chance; columns of these names that the documents have are replaced.
+    """
+    mixed, added = mixing.mixed(docs), ("topic", "tokens", "chance")
+    own = [name for name in docs.columns if name.lower() not in added]
+    return mixed.where("mix.taken").select(*own, *[f"mix.{name}" for name in added])
 
 
 STAGES: list[tuple[str, Stage]] = [
