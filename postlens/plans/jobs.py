@@ -48,6 +48,8 @@ from postlens.sinks.archive import (
     read_keyed_archive,
     write_by_day,
 )
+from postlens.sinks.day_store import replace_days
+from postlens.sinks.relocation import relocate_posts
 from postlens.sinks.stores import (
     MODE_FILES,
     fan_out,
@@ -388,6 +390,13 @@ def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deletions.removal_report(inp.enriched, deletions.deleted_posts(spark, root))
 
 
+def relocate_stored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the current posts by day, apply the logged geocoder replies to them, and report the posts that moved."""
+    inp, store = _inputs(spark, tables_dir), new_run_dir(spark, "located_archive")
+    replace_days(spark, store, _current(inp).select(*POST_COLUMNS, "profile_key"))
+    return relocate_posts(spark, store, inp.cache, _extract(inp.table("geocoder_responses")))
+
+
 def archive_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the post rows into a keyed archive (latest received version per id)."""
     inp = _inputs(spark, tables_dir)
