@@ -33,6 +33,7 @@ from postlens.operators.geocode import (
 )
 from postlens.operators.influence import author_influence
 from postlens.operators.joins import attach_by_key
+from postlens.operators.reach import hourly_sketches, reach
 from postlens.operators.spatial import geo_clusters, nearest_places
 from postlens.operators.topics import keyword_hit_counts as _keyword_hits
 from postlens.plans.batch import run_enrich_batch
@@ -58,6 +59,7 @@ from postlens.sinks.stores import (
     write_document_store as _write_docs,
     write_search_index as _write_index,
 )
+from postlens.sinks.topic_report import topic_corrections, update_topic_report
 from postlens.sources.settings import load_sink_registry as _load_sinks
 from postlens.sources.settings import track_phrases as _track_phrases
 from postlens.streaming.publish import publish_messages, tracked_messages
@@ -562,6 +564,18 @@ def author_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return author_influence(_current(_inputs(spark, tables_dir)))
 
 
+def topic_reach_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors and median followers of each product in every 24 hours, from stored hourly sketches."""
+    return reach(_written(spark, hourly_sketches(_current(_inputs(spark, tables_dir))), "reach"))
+
+
+def topic_report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each hour of arrivals changed in the hourly figures per product."""
+    store = new_run_dir(spark, "topic_report")
+    update_topic_report(spark, store, _inputs(spark, tables_dir).enriched, 0)
+    return topic_corrections(spark, store)
+
+
 # -- reviewing the rules --------------------------------------------------------------------------
 
 

@@ -73,6 +73,11 @@ def _last_merge(spark: SparkSession, store: str, schema: T.StructType) -> int:
     return max(-1 if last is None else last, snapshot_label(compacted) if compacted else -1)
 
 
+def merges_so_far(spark: SparkSession, store: str) -> int:
+    """How many batches of posts a keyed archive has taken in."""
+    return _last_merge(spark, store, ARCHIVE_SCHEMA) + 1
+
+
 def _append_merge(spark: SparkSession, store: str, rows: DataFrame) -> None:
     number = _last_merge(spark, store, rows.schema) + 1
     rows.write.mode("errorifexists").parquet(f"{store}/merges/merge_id={number}")
