@@ -108,7 +108,8 @@ def topic_cooccurrence(current: DataFrame, rules: list[TopicRule]) -> DataFrame:
     aggregation; there are few combinations), then each combination's pairs,
     ordered by rule order, are weighted by its count.
     """
-    order = {r.name: r.rule_order for r in rules}
+    # A name that several rules have counts from the first of them.
+    order = {r.name: r.rule_order for r in sorted(rules, key=lambda r: r.rule_order, reverse=True)}
     rank_map = F.create_map(*[x for name, o in order.items() for x in (F.lit(name), F.lit(o))]) if order else None
     combos = current.where(F.size("topics") >= 2).groupBy("topics").agg(F.count(F.lit(1)).alias("n"))
     tagged = combos.select(F.posexplode("topics").alias("i", "a"), "topics", "n")

@@ -133,12 +133,14 @@ def geo_clusters(current: DataFrame, k: int = 20, seed: int = 7, max_iter: int =
     number (many posts share a place vertex or a town), which gives the same
     clusters as clustering every post.  Each cluster's centre is projected
     back to longitude and latitude.  One row per cluster: cluster,
-    center_lon, center_lat, posts.
+    center_lon, center_lat, posts; none if no post is located.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     located = current.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    if located.isEmpty():
+        return current.sparkSession.createDataFrame([], "cluster int, center_lon double, center_lat double, posts bigint")
     distinct_points = located.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).cast("double").alias("w"))
     pts = _with_xyz(distinct_points, "longitude", "latitude")
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)

@@ -34,6 +34,7 @@ from postlens.operators.geocode import (
 from postlens.operators.influence import author_influence
 from postlens.operators.joins import attach_by_key
 from postlens.operators.reach import hourly_sketches, reach
+from postlens.operators.sentiment import topic_sentiment as _topic_sentiment
 from postlens.operators.spatial import geo_clusters, nearest_places
 from postlens.operators.topics import keyword_hit_counts as _keyword_hits
 from postlens.plans.batch import run_enrich_batch
@@ -569,6 +570,11 @@ def topic_reach_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reach(_written(spark, hourly_sketches(_current(_inputs(spark, tables_dir))), "reach"))
 
 
+def topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of favourable posts about each product and day, by a model that learns from emoji."""
+    return _topic_sentiment(_current(_inputs(spark, tables_dir)))
+
+
 def topic_report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each hour of arrivals changed in the hourly figures per product."""
     store = new_run_dir(spark, "topic_report")

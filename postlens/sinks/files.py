@@ -12,6 +12,7 @@ import shutil
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _jvm(spark: SparkSession):
@@ -46,8 +47,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def file_versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
-    """Path, length and modification time of every file at or below `path`, on any storage; empty if there is none."""
+def file_versions(spark: SparkSession, path: str) -> tuple:
+    """What changes when any file at or below `path` changes, is added or removed, on any storage; empty if there is none.
+
+    Spark itself lists a folder and reduces path, length and modification time
+    of its files to one hash, so many files cost no calls from Python.
+    """
     jvm, sc = _jvm(spark)
     if jvm is None:
         local = _local(path)
@@ -57,11 +62,12 @@ def file_versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int],
     fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return ()
-    found, files = [], fs.listFiles(hpath, True)
-    while files.hasNext():
-        status = files.next()
-        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(found))
+    status = fs.getFileStatus(hpath)
+    if not status.isDirectory():
+        return status.getPath().toString(), status.getLen(), status.getModificationTime()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    version = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(version)).first())
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
