@@ -10,7 +10,6 @@ not decide.  The network is trained in numpy on labelled excerpts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -40,7 +39,6 @@ RATE = 4e-3
 
 #: Windows that go through the network at once.
 _AT_ONCE = 512
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +137,7 @@ class ByteNetwork:
         if not self.languages:
             return [UNDETERMINED] * len(column), np.zeros(len(column))
         names, scores = [], np.zeros(len(column))
-        known = np.array([t.is_valid and _LETTER.search(t.as_py()) is not None for t in column], bool)
+        known = np.array([t.is_valid and any(map(str.isalpha, t.as_py())) for t in column], bool)
         for first, texts in slices(column):
             text, windows = windows_of(texts)
             weight = (windows != 0).sum(axis=1) + 1e-3

@@ -109,3 +109,26 @@ def test_many_branches_become_a_wildcard(spark):
     found = _judged(spark, urls)
     assert {r.template for r in found} == {"/user/*/home", "/x/x/x/x/x/x/**"}
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
+
+
+def _text(*pages: str) -> str:
+    return extract_run(list(pages))[0]
+
+
+def test_broken_and_very_large_pages_end_in_time():
+    """Made-up pages that real crawls resemble: endless nesting, long lists, quotes that never close."""
+    nested = "<div>" * 20_000 + "deep" + "</div>" * 20_000 + "<p>after"
+    assert _text(nested, nested) == "deep\n\nafter"
+    listed = ["<ul>" + "".join(f"<li>item {k} {i}</li>" for i in range(20_000)) + "</ul>" for k in range(2)]
+    assert _text(*listed).startswith("item 0 0\n\nitem 0 1\n\n") and _text(*listed).endswith("item 0 19999")
+    quoted = '<p title="odd>one</p>' + "<p>two</p>" * 20_000
+    assert _text(quoted).startswith("one\n\ntwo\n\ntwo")
+    assert _text("</b></div>" * 20_000 + "<div>" * 5_000 + "text" + "</p>" * 20_000) == "text"
+
+
+def test_only_marks_in_names_count():
+    assert _text('<p title="the hidden valley">Valley</p><p data-id="ad">Data</p><p hidden>no</p><p class="ad">no</p>') == "Valley\n\nData"
+    inline = 'Before <span class="advert">Buy <span>two</span> now</span>after<b> that</b>'
+    assert _text(f"<p>{inline}</p><p>Next</p>") == "Before after that\n\nNext"
+    assert _text('<p>Open <span class="advert">buy</p><p>Next</p>') == "Open\n\nNext"
+    assert _text('<p>A <span class="advert"><div>buy</div> it</span> b</p>') == "A b"
