@@ -95,6 +95,12 @@ def test_language(spark):
     assert all(0 <= r.f.score <= 1 for r in odd)
 
 
+def test_fractions_and_raised_digits_are_no_letters(spark):
+    network = language_id.train([(prose((lang, i), 40, lang), lang) for lang in ("en", "de") for i in range(20)])
+    found = table(spark, ["½ ² ① 7", "½ é"]).select("doc_id", language_id.identifier(network)(F.col("text"))["lang"].alias("l"))
+    assert [r.l == "und" for r in found.orderBy("doc_id").collect()] == [True, False]
+
+
 def test_long_text_is_read_to_its_end(spark):
     network = language_id.train([(prose((lang, i), 60, lang), lang) for lang in WORDS for i in range(60)])
     text = prose("a", 60, "en") + " " + prose("b", 2000, "de")
