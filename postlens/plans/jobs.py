@@ -18,7 +18,9 @@ from postlens.functions.geo import point_or_null
 from postlens.operators import analytics as A
 from postlens.operators import rule_review
 from postlens.operators.archive import dedupe_redeliveries as _dedupe
+from postlens.operators.contacts import place_by_contacts, with_mentions
 from postlens.operators.enrich import post_rows
+from postlens.operators.field_profile import field_profile
 from postlens.operators.geocode import (
     cache_hit_rate as _cache_hit_rate,
     cache_misses as _cache_misses,
@@ -31,8 +33,10 @@ from postlens.operators.geocode import (
     stale_cache_entries as _stale_cache_entries,
     update_cache as _update_cache,
 )
+from postlens.operators.inexact_addresses import match_inexactly
 from postlens.operators.influence import author_influence
 from postlens.operators.joins import attach_by_key
+from postlens.operators.parse import REASON_NOT_JSON, parse_messages
 from postlens.operators.reach import hourly_sketches, reach
 from postlens.operators.sentiment import topic_sentiment as _topic_sentiment
 from postlens.operators.spatial import geo_clusters, nearest_places
@@ -150,6 +154,12 @@ def rejected_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that the feed delivers, by path and JSON type, with its messages and first and last arrival."""
+    parsed = parse_messages(_inputs(spark, tables_dir).messages)
+    return field_profile(parsed.where(~F.col("reason").eqNullSafe(REASON_NOT_JSON)))
+
+
 # -- per-post projections ---------------------------------------------------------------------
 
 
@@ -247,6 +257,12 @@ def geocode_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _geocode_addresses(_cache_misses(inp.valid_posts, inp.cache), inp.gazetteer)
 
 
+def geocode_inexact_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses unknown to the gazetteer, placed by a name they contain or else by the closest spelling."""
+    unknown = _written(spark, geocode_addresses(spark, tables_dir).where(~F.col("found")).select("address_key"), "unknown_addresses")
+    return match_inexactly(unknown, _inputs(spark, tables_dir).gazetteer)
+
+
 def extract_geocodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive, negative or uncacheable result of each logged geocoder reply."""
     return _extract(_inputs(spark, tables_dir).table("geocoder_responses"))
@@ -565,6 +581,12 @@ def author_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return author_influence(_current(_inputs(spark, tables_dir)))
 
 
+def locate_authors_by_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors without a located post, placed where most of their contacts are."""
+    inp = _inputs(spark, tables_dir)
+    return place_by_contacts(_written(spark, with_mentions(_current(inp), inp.messages), "mentions"))
+
+
 def topic_reach_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct authors and median followers of each product in every 24 hours, from stored hourly sketches."""
     return reach(_written(spark, hourly_sketches(_current(_inputs(spark, tables_dir))), "reach"))
