@@ -33,6 +33,7 @@ from postlens.operators.geocode import (
     stale_cache_entries as _stale_cache_entries,
     update_cache as _update_cache,
 )
+from postlens.operators.hotspots import hotspots
 from postlens.operators.inexact_addresses import match_inexactly
 from postlens.operators.influence import author_influence
 from postlens.operators.joins import attach_by_key
@@ -581,6 +582,11 @@ def author_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return author_influence(_current(_inputs(spark, tables_dir)))
 
 
+def map_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas of any shape where many current posts lie close together, with their number of posts."""
+    return hotspots(_current(_inputs(spark, tables_dir)))
+
+
 def locate_authors_by_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors without a located post, placed where most of their contacts are."""
     inp = _inputs(spark, tables_dir)
