@@ -21,9 +21,13 @@ from postlens.llm.words import runs, slices, split_words
 
 SEED_WORDS = 3
 
-#: A seed is rare if at most this share of documents has it; an item's rarer half are always seeds.
+#: A seed is rare if at most this share of documents has it.
 RARE_SHARE = 1e-3
 
+#: Others are kept too, unless this many times as many documents have them as the item's median seed: most seeds
+#: of an item that leaked often are frequent for that reason alone, while stock phrases stand out.
+STOCK_PHRASE = 3
+
 #: A text leaks an item from this score on.
 LEAKED = 0.5
 
@@ -97,19 +101,18 @@ def _seed_documents(documents: DataFrame, seeds: np.ndarray) -> tuple[np.ndarray
 
 
 def _with_rare_seeds(items: Items, documents: DataFrame) -> Items:
-    """Keep the seeds that few documents have, and in any case the rarer half of each item's."""
+    """Keep the seeds that few documents have, or not many more than have the item's other seeds."""
     if len(items.seeds) == 0:
         return items
     distinct, which = np.unique(items.seeds, return_inverse=True)
     counts, n = _seed_documents(documents, distinct)
     often = counts[which]
     item = np.searchsorted(items.bounds, items.places, side="right") - 1
-    order = np.lexsort((items.places, often, item))
-    first = np.searchsorted(item[order], item[order])
-    size = np.bincount(item, minlength=len(items.ids))[item[order]]
-    rarer_half = np.zeros(len(item), bool)
-    rarer_half[order] = np.arange(len(item)) - first < (size + 1) // 2
-    kept = rarer_half | (often <= RARE_SHARE * n)
+    order = np.lexsort((often, item))
+    size = np.bincount(item, minlength=len(items.ids))
+    # The upper median: a text that holds half of an item leaks it.
+    median = often[order][np.minimum((np.cumsum(size) - size) + size // 2, len(order) - 1)]
+    kept = often <= np.maximum(RARE_SHARE * n, STOCK_PHRASE * median[item])
     return Items(items.ids, items.words, items.bounds, items.seeds[kept], items.places[kept])
 
 

@@ -2,10 +2,12 @@
 
 A path's segments that hold numbers or long codes become wildcards, and so do
 segments at a place where a host has very many different ones.  Each template
-counts the addresses that explicit rules allow and block.  Sibling templates
-that do not differ significantly share their counts.  A template is blocked if
-its share of blocked addresses, smoothed towards that of its host and of all
-hosts, is at least one half.
+counts the addresses that explicit rules allow and block, and so does each
+beginning of it.  From the host down to the template, the share of blocked
+addresses is smoothed towards that of the place above, and what other hosts
+have at the same place counts a little too.  A branch that does not differ
+significantly from all branches beside it is merged with them.  A template is
+blocked if its share is at least one half.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.operators.joins import attach_by_key
 from postlens.sinks.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
@@ -25,12 +28,15 @@ DEPTH = 6
 #: A place in the tree with more different segments than this becomes a wildcard.
 MOST_BRANCHES = 50
 
-#: Siblings are merged if their blocked shares lie within so many standard errors.
+#: Branches are merged with those beside them if their blocked shares lie within so many standard errors.
 SIMILAR_WITHIN = 1.96
 
-#: Weight of the host's share, in addresses, when a template's own is smoothed; and of all hosts' for a host.
+#: Weight, in addresses, of the share above when a place's own is smoothed; and of all hosts' for a host.
 PRIOR = 5.0
 
+#: Weight, in addresses, of the same place on all hosts; less if they have fewer.
+ELSEWHERE = 10.0
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -93,6 +99,38 @@ def _generalised(shapes: DataFrame, scratch: Scratch) -> DataFrame:
     return shapes
 
 
+def _place_shares(templates: DataFrame, scratch: Scratch) -> DataFrame:
+    """Smoothed share of blocked addresses of every host and template (host, template, known, blocked)."""
+    sums = [F.sum("known").alias("known"), F.sum("blocked").alias("blocked")]
+    depths = F.sequence(F.lit(0), F.size("template"))
+    beginnings = F.explode(F.transform(depths, lambda d: F.struct(d.alias("depth"), F.slice("template", 1, d).alias("place"))))
+    below = templates.select("host", "template", "known", "blocked", beginnings.alias("at")).select("*", "at.*").drop("at")
+    places = scratch.keep("places", below.groupBy("host", "depth", "place").agg(*sums))
+
+    above = F.when(F.col("depth") > 0, F.slice("place", 1, F.col("depth") - 1))
+    around = places.select("host", above.alias("above"), F.col("known").alias("known_around"), F.col("blocked").alias("blocked_around"))
+    around = around.where("above IS NOT NULL").groupBy("host", "above").agg(F.sum("known_around").alias("known_around"), F.sum("blocked_around").alias("blocked_around"))
+    every = places.groupBy("place").agg(F.count("*").alias("rows"), *[s.alias(f"{n}_elsewhere") for s, n in zip((F.sum("known"), F.sum("blocked")), ("known", "blocked"))])
+    counted = attach_by_key(places.withColumn("above", above).withColumn("key", F.to_json("place")), "key", every.withColumn("key", F.to_json("place")).drop("place"), ["host", "key"])
+    counted = counted.join(around, ["host", "above"], "left")
+
+    pooled = (F.col("blocked_around") + 1) / (F.col("known_around") + 2)
+    own = F.col("blocked") / F.col("known")
+    alike = (F.col("known") > 0) & (F.abs(own - pooled) <= SIMILAR_WITHIN * F.sqrt(pooled * (1 - pooled) / F.col("known")))
+    merged = F.coalesce(alike, F.lit(False))
+    weight = F.least(F.lit(ELSEWHERE), F.col("known_elsewhere"))
+    lent = F.when(F.col("known_elsewhere") > 0, weight * F.col("blocked_elsewhere") / F.col("known_elsewhere")).otherwise(0.0)
+    evidence = counted.select(
+        "host", "place", "depth",
+        (F.when(merged, F.col("known_around")).otherwise(F.col("known")) + weight).alias("known"),
+        (F.when(merged, F.col("blocked_around")).otherwise(F.col("blocked")) + lent).alias("blocked"),
+    )
+    chains = below.select("host", "template", "place").join(evidence, ["host", "place"])
+    chains = chains.groupBy("host", "template").agg(F.array_sort(F.collect_list(F.struct("depth", "known", "blocked"))).alias("chain"))
+    share = F.aggregate("chain", F.lit(0.5), lambda s, at: (at["blocked"] + PRIOR * s) / (at["known"] + PRIOR))
+    return chains.select("host", "template", share.alias("block_share"))
+
+
 def template_verdicts(judged: DataFrame) -> DataFrame:
     """Columns host, shape, template, block_share and verdict for every host and path shape.
 
@@ -103,28 +141,8 @@ def template_verdicts(judged: DataFrame) -> DataFrame:
         F.count("ruled").alias("known"), F.count(F.when(F.col("ruled") == BLOCK, 1)).alias("blocked")
     )
     shapes = _generalised(scratch.keep("0", counts.withColumn("template", F.col("shape"))), scratch)
-
-    sums = [F.sum("known").alias("known"), F.sum("blocked").alias("blocked")]
-    templates = shapes.groupBy("host", "template").agg(*sums)
-    hosts = templates.groupBy("host").agg(F.sum("known").alias("host_known"), F.sum("blocked").alias("host_blocked"))
-    every = hosts.agg(F.sum("host_known").alias("all_known"), F.sum("host_blocked").alias("all_blocked"))
-    overall = (F.col("all_blocked") + 1) / (F.col("all_known") + 2)
-    hosts = hosts.crossJoin(F.broadcast(every)).select(
-        "host", ((F.col("host_blocked") + PRIOR * overall) / (F.col("host_known") + PRIOR)).alias("host_share")
-    )
-
-    # Siblings differ in their first segment only.
-    family = F.concat_ws("/", F.lit("*"), F.slice("template", 2, DEPTH + 1))
-    templates = templates.withColumn("family", family)
-    families = templates.groupBy("host", "family").agg(F.sum("known").alias("all_known"), F.sum("blocked").alias("all_blocked"))
-    compared = templates.join(families, ["host", "family"]).join(hosts, "host")
-    pooled = (F.col("all_blocked") + 1) / (F.col("all_known") + 2)
-    error = F.sqrt(pooled * (1 - pooled) / F.greatest(F.col("known"), F.lit(1)))
-    alike = (F.col("known") > 0) & (F.abs(F.col("blocked") / F.greatest(F.col("known"), F.lit(1)) - pooled) <= SIMILAR_WITHIN * error)
-    blocked, known = (F.when(alike, F.col(f"all_{c}")).otherwise(F.col(c)) for c in ("blocked", "known"))
-    share = (blocked + PRIOR * F.col("host_share")) / (known + PRIOR)
-    scored = compared.select("host", "template", share.alias("block_share"))
-    found = shapes.select("host", "shape", "template").join(scored, ["host", "template"])
+    templates = shapes.groupBy("host", "template").agg(F.sum("known").alias("known"), F.sum("blocked").alias("blocked"))
+    found = shapes.select("host", "shape", "template").join(_place_shares(templates, scratch), ["host", "template"])
     return found.withColumn("verdict", F.when(F.col("block_share") >= 0.5, BLOCK).otherwise(ALLOW))
 
 

@@ -43,6 +43,23 @@ def test_item_that_most_documents_have_is_still_found(spark):
     assert _leaks(spark, texts, [(1, item)]) == {i: {1} for i in range(60) if i % 3}
 
 
+def test_edited_copies_of_a_widely_leaked_item(spark):
+    """Every text whose alignment with the item reaches the threshold is found, whichever of its words are left."""
+    item = prose("leaked", 16, distinct=True)
+    texts = []
+    for i in range(400):
+        pick, words = random.Random(i), item.split()
+        for at in pick.sample(range(16), 4):
+            words[at] = f"changed{i}"
+        texts.append(f"{prose(i, 40)} {' '.join(words)}" if i % 2 else prose(i, 40))
+    code = {word: n for n, word in enumerate(sorted({w for t in [item, *texts] for w in t.lower().split()}))}
+    coded = lambda text: np.array([code[w] for w in text.lower().split()])
+    joined = lambda text: any(three in text for three in (" ".join(item.split()[i : i + 3]) for i in range(14)))
+    expected = {i: {1} for i, t in enumerate(texts) if joined(t) and decontamination.alignment(coded(t), coded(item)) >= decontamination.LEAKED}
+    assert len(expected) > 100
+    assert _leaks(spark, texts, [(1, item)]) == expected
+
+
 def test_odd_rows(spark):
     item = prose("x", 20, distinct=True)
     items = [(1, None), (None, item), (2, ""), (3, "two words"), (4, item), (4, item)]

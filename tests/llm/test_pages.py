@@ -104,6 +104,20 @@ def test_templates_learn_from_the_rules(spark):
     assert found["http://shop.example/about/3"].verdict == "allow" and other.rule is None
 
 
+def test_undecided_paths_of_one_host_follow_the_same_places_elsewhere(spark):
+    """Made-up addresses; no rule decides any of news.net, nor the branch b of mixed.com."""
+    rules = [UrlRule("allow", "com/en/"), UrlRule("block", "com/de/"), UrlRule("block", "mixed.com/a/x/"), UrlRule("allow", "mixed.com/a/y/")]
+    urls = [f"http://h{i % 9}.com/{lang}/{i}" for i in range(90) for lang in ("en", "de")]
+    urls += [f"http://mixed.com/a/{b}/{i}" for i in range(40) for b in "xyz"]
+    urls += [f"http://news.net/{lang}/{i}.html" for i in range(5) for lang in ("en", "de")]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {urls[r.page_id]: r for r in judge_urls(rows, rules).collect()}
+    assert len(found) == len(set(urls))
+    assert {found[f"http://news.net/en/{i}.html"].verdict for i in range(5)} == {"allow"}
+    assert {found[f"http://news.net/de/{i}.html"].verdict for i in range(5)} == {"block"}
+    assert all(found[u].rule is None for u in urls if "news.net" in u)
+
+
 def test_many_branches_become_a_wildcard(spark):
     urls = [f"http://a.example/user/{chr(97 + i % 26)}{chr(97 + i // 26)}/home" for i in range(120)] + ["http://a.example/" + "x/" * 50]
     found = _judged(spark, urls)
