@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 from made_up import prose, table
 from pyspark.sql import functions as F
@@ -75,6 +76,37 @@ you may not use this file except in compliance with the License."""
     ]
 
 
+def test_every_licence_at_every_line_width(spark):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    notices = {
+        "MIT": MIT.split("\n\n", 1)[1],
+        "BSD-2-Clause": BSD_2,
+        "GPL-3.0-or-later": gnu.format("General Public License", "3"),
+        "LGPL-2.1-or-later": gnu.format("Lesser General Public License", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("Affero General Public License", "3"),
+        "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "CC0-1.0": "This work is licensed under the CC0 1.0 Universal License.",
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    }
+    texts, expected = [], []
+    for licence, notice in notices.items():
+        for width in range(60, 101):
+            wrapped = "\n\n".join(textwrap.fill(part, width) for part in notice.strip().split("\n\n"))
+            texts.append(f"Copyright 2020 Somebody\n{wrapped}\n{prose(width)}")
+            expected.append([licence])
+    assert _found(spark, texts) == expected
+
+
+def test_tags_and_sentences_of_readme_files(spark):
+    for form in ("// SPDX-License-Identifier: {}\nint x;", "It works. This project is licensed under the {} - see the LICENSE file for details."):
+        assert _found(spark, [form.format(name) for name in licenses.NAMES]) == [[name] for name in licenses.NAMES]
+    texts = ["Licensed under the Apache License 2.0.", "SPDX-License-Identifier: MIT-0", "Nothing here is licensed under the MIT License."]
+    assert _found(spark, texts) == [["Apache-2.0"], [], []]
+
+
 def test_odd_rows(spark):
     assert _found(spark, [None, "", "\n\n", prose(1, 50_000) + "\nReleased under the MIT License."]) == [[], [], [], ["MIT"]]
     assert _found(spark, []) == []
@@ -82,7 +114,7 @@ def test_odd_rows(spark):
 
 def test_every_known_sentence_is_normalised_marked_and_used():
     used = {i for _, needed in licenses.RULES for i in needed}
-    for sentence, name in licenses.SENTENCES.items():
+    for sentence, name in (licenses.SENTENCES | licenses.NOTICES).items():
         assert sentence == re.sub(r"[^a-z0-9]+", " ", sentence).strip()
-        assert any(mark in sentence for mark in licenses.MARKS), sentence
         assert name in used, name
+    assert all(any(mark in sentence for mark in licenses.MARKS) for sentence in licenses.SENTENCES)
