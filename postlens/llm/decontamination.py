@@ -144,19 +144,20 @@ def _found(column: pa.Array, items: Items) -> list[list[dict]]:
         item = np.searchsorted(items.bounds, place, side="right") - 1
         text = words.text[at]
         length = np.diff(items.bounds)[item]
-        begin = at - (place - items.bounds[item]) - length // 2
+        # The stretch around a seed holds any copy that the seed is part of; stretches that overlap are aligned as one.
+        begin = np.maximum(at - (place - items.bounds[item]) - length // 2, np.searchsorted(words.text, text))
+        end = np.minimum(begin + 2 * length + SEED_WORDS, np.searchsorted(words.text, text, side="right"))
+        stretches: dict[tuple[int, int], list[list[int]]] = {}
+        for i in np.lexsort((begin, item, text)).tolist():
+            known = stretches.setdefault((int(text[i]), int(item[i])), [])
+            if known and begin[i] <= known[-1][1]:
+                known[-1][1] = max(known[-1][1], int(end[i]))
+            else:
+                known.append([int(begin[i]), int(end[i])])
         best: dict[tuple[int, int], float] = {}
-        reach, last = -1, None
-        for i in np.lexsort((begin, item, text)):
-            key = (int(text[i]), int(item[i]))
-            # A seed inside the stretch just aligned belongs to the same copy.
-            if key == last and at[i] + SEED_WORDS <= reach:
-                continue
-            first, end = np.searchsorted(words.text, key[0]), np.searchsorted(words.text, key[0], side="right")
-            stretch = slice(max(first, begin[i]), min(end, begin[i] + 2 * length[i] + SEED_WORDS))
-            score = alignment(words.hash[stretch], items.words[items.bounds[key[1]] : items.bounds[key[1] + 1]])
-            best[key] = max(score, best.get(key, 0.0))
-            last, reach = key, stretch.stop
+        for key, known in stretches.items():
+            wanted = items.words[items.bounds[key[1]] : items.bounds[key[1] + 1]]
+            best[key] = max(alignment(words.hash[first:last], wanted) for first, last in known)
         for (t, k), score in sorted(best.items()):
             if score >= LEAKED:
                 out[start + t].append({"item_id": items.ids[k], "score": score})

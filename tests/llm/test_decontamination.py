@@ -60,6 +60,15 @@ def test_edited_copies_of_a_widely_leaked_item(spark):
     assert _leaks(spark, texts, [(1, item)]) == expected
 
 
+def test_stray_words_of_an_item_before_its_copy(spark):
+    item = prose("stray", 20, distinct=True)
+    words = item.split()
+    texts = [f"{prose(n, 50)} {' '.join(words[-3:])} {prose(-n, n)} {item}" for n in range(1, 25)]
+    assert _leaks(spark, texts, [(1, item)]) == {i: {1} for i in range(24)}
+    texts = [f"{' '.join(words[:3])} {prose(-n, n)} {' '.join(words[4:15])}" for n in range(1, 25)]
+    assert _leaks(spark, texts, [(1, item)]) == {i: {1} for i in range(24)}
+
+
 def test_odd_rows(spark):
     item = prose("x", 20, distinct=True)
     items = [(1, None), (None, item), (2, ""), (3, "two words"), (4, item), (4, item)]
