@@ -14,8 +14,10 @@ again.  So a round costs at most one comparison for each text and band.
 
 Texts with a common template fill the same buckets though few of them are
 similar.  After some rounds, texts of buckets that still hold several classes
-are therefore put together anew: by the rarest shingles that they share with
-another such text, which is what similar texts of one family have in common.
+are therefore put together anew, by their rarest shingles: two similar texts
+always have one in common among the rarest that make up a fifth of each text.
+After some more rounds, all texts that still share such a shingle and are of
+different classes are compared, so that none of these is left out.
 What comes out are enough links to connect each group, not all of its pairs.
 """
 
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.components import components
 from postlens.sinks.scratch import Scratch
-from postlens.llm.words import Texts, mixed, shingles, slices, split_words
+from postlens.llm.words import Texts, shingles, slices, split_words
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
@@ -41,8 +43,8 @@ BANDS = 18
 DRAWS = 5
 #: Rounds of comparisons in the buckets of the bands, and then in those of rare shared shingles.
 ROUNDS = (3, 4)
-#: Texts are put together by so many of their rarest shared shingles, picked from a sample of so many of each text.
-RAREST, SAMPLED = 12, 128
+#: Share of the weight of two texts together that similar ones have in common at least.
+SHARED = SIMILAR / (1 + SIMILAR) * (1 - 1e-9)
 
 #: Tables of keys with at most so many rows, some ten megabytes, are sent to all tasks; larger ones are shuffled.
 FEW_KEYS = 250_000
@@ -156,9 +158,17 @@ def _bin_counts(counted: DataFrame) -> tuple[np.ndarray, int]:
     return np.concatenate([found[i] for i in range(_PARTS)]), int(found[-1][0])
 
 
+def shingle_counts(documents: DataFrame, text: str = "text") -> tuple[np.ndarray, int]:
+    """How many documents have a shingle in each bin, and the number of documents."""
+    return _bin_counts(documents.select(text).mapInArrow(_count_bins, "part int, counts binary"))
+
+
 def shingle_rarity(documents: DataFrame, text: str = "text") -> np.ndarray:
     """Weight of the shingles of each bin, from the share of all documents that have one there."""
-    counts, texts = _bin_counts(documents.select(text).mapInArrow(_count_bins, "part int, counts binary"))
+    return _rarity(*shingle_counts(documents, text))
+
+
+def _rarity(counts: np.ndarray, texts: int) -> np.ndarray:
     if not texts:
         return np.ones(BINS)
     share = counts / texts
@@ -221,29 +231,70 @@ def _similarity(one: Column, other: Column) -> Column:
     return similarity(one, other)
 
 
-def _sampled_shingles(pack: Column) -> Column:
-    """The SAMPLED shingles of a packed text that have the smallest scrambled hashes, the same ones in similar texts."""
+def _rare_end(counts: np.ndarray) -> Callable[[Column], Column]:
+    """A column function: packed text to its rarest shingles, which two similar texts cannot all have apart.
 
-    @F.arrow_udf("array<long>")
-    def sampled(pack: pa.Array) -> pa.Array:
-        found = [np.zeros(0, np.int64)]
-        for p in pack:
-            h = _unpacked(p.as_buffer())[0].astype(np.int64)
-            found.append(h[np.argsort(mixed(h.view(np.uint64)), kind="stable")[:SAMPLED]])
-        return pa.ListArray.from_arrays(np.cumsum([len(h) for h in found]).astype(np.int32), np.concatenate(found))
+    Shingles are in one order for all texts, the rarest first.  `left` is the
+    weight of a shingle and all after it, so no text that has none of those
+    before in common shares more.  `weight` is that of the whole text.
+    """
 
-    return sampled(pack)
+    @F.arrow_udf("struct<weight: double, shingles: array<struct<bucket: long, left: double>>>")
+    def rarest(pack: pa.Array) -> pa.Array:
+        weights, buckets, lefts = np.zeros(len(pack)), [np.zeros(0, np.int64)], [np.zeros(0)]
+        for i, p in enumerate(pack):
+            h, weight = _unpacked(p.as_buffer())
+            order = np.lexsort((h, counts[h % BINS]))
+            left = np.cumsum(weight[order][::-1])[::-1]
+            weights[i] = left[0]
+            n = np.count_nonzero(left >= SIMILAR * (1 - 1e-9) * left[0])
+            buckets.append(h[order[:n]].astype(np.int64))
+            lefts.append(left[:n])
+        ends = np.cumsum([len(b) for b in buckets]).astype(np.int32)
+        shingles = pa.StructArray.from_arrays([np.concatenate(buckets), np.concatenate(lefts)], ["bucket", "left"])
+        return pa.StructArray.from_arrays([pa.array(weights), pa.ListArray.from_arrays(ends, shingles)], ["weight", "shingles"])
 
+    return rarest
 
-def _by_rare_shingles(placed: DataFrame, packs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The texts of all open buckets in new ones, one for each of the rarest shingles that they share."""
-    nodes = scratch.keep("doubtful", placed.groupBy("node").agg(F.first("label").alias("label")))
-    sampled = packs.join(_hint(nodes), "node").select("node", "label", F.explode(_sampled_shingles(F.col("pack"))).alias("shingle"))
-    sampled = scratch.keep("sampled", sampled)
-    shared = sampled.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    ranked = F.array_sort(F.collect_list(F.struct("n", "shingle")))
-    rarest = sampled.join(shared, "shingle").groupBy("node", "label").agg(F.slice(ranked, 1, RAREST).alias("rarest"))
-    return rarest.select("node", "label", F.explode("rarest.shingle").alias("bucket"))
+
+def _by_rare_shingles(placed: DataFrame, packs: DataFrame, counts: np.ndarray, scratch: Scratch) -> DataFrame:
+    """The texts of all open buckets in new ones, one for each of their rarest shingles: node, label, bucket, weight, left, early.
+
+    Of two similar texts, the lighter one has a common shingle among its `early` ones, about a ninth of its weight.
+    """
+    several = F.min("label") != F.max("label")
+    still = placed.groupBy("bucket").agg(several.alias("open")).where("open").select("bucket")
+    nodes = placed.join(still, "bucket", "left_semi").groupBy("node").agg(F.first("label").alias("label"))
+    nodes = scratch.keep("doubtful", nodes)
+    rare = packs.join(_hint(nodes), "node").select("node", "label", _rare_end(counts)(F.col("pack")).alias("rare"))
+    rare = rare.select("node", "label", "rare.weight", F.inline("rare.shingles"))
+    rare = scratch.keep("rare", rare.withColumn("early", F.col("left") >= 2 * SHARED * F.col("weight")))
+    shared = rare.groupBy("bucket").agg(several.alias("open"), F.max("early").alias("early")).where("open AND early").select("bucket")
+    return rare.join(shared, "bucket", "left_semi")
+
+
+def _not_compared(rare: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """All pairs of different classes that share a rare shingle and have enough weight left from there to be similar.
+
+    Texts of a bucket's largest class meet only those outside it, so a large
+    class costs no more than there are pairs to compare.
+    """
+    classes = components(links)
+    rare = rare.drop("label").join(classes, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    rare = scratch.keep("classed", rare)
+    sizes = rare.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("classes"))
+    rare = rare.join(largest.where("classes > 1").drop("classes"), "bucket").withColumn("inside", F.col("label") == F.col("largest"))
+    one = rare.where("early").select(
+        "bucket", F.col("inside").alias("side"), F.col("node").alias("leader"), F.col("label").alias("leader_label"),
+        F.col("weight").alias("leader_weight"), F.col("left").alias("leader_left"),
+    )
+    sides = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    other = rare.select("bucket", F.explode(sides).alias("side"), "node", "label", "weight", "left")
+    lighter = F.struct("leader_weight", "leader") < F.struct("weight", "node")
+    enough = F.least("leader_left", "left") >= SHARED * (F.col("leader_weight") + F.col("weight"))
+    pairs = one.join(other, ["bucket", "side"]).where((F.col("leader_label") != F.col("label")) & lighter & enough)
+    return scratch.keep("not_compared", pairs.select("leader", "leader_label", "node", "label").distinct())
 
 
 def _hint(keys: DataFrame) -> DataFrame:
@@ -288,7 +339,7 @@ def _round(placed: DataFrame, packs: DataFrame, turn: int, scratch: Scratch) ->
     return links.select("leader", "node"), rest
 
 
-def _links(nodes: DataFrame, documents: DataFrame, rarity: np.ndarray, scratch: Scratch) -> DataFrame:
+def _links(nodes: DataFrame, documents: DataFrame, counts: np.ndarray, rarity: np.ndarray, scratch: Scratch) -> DataFrame:
     """Pairs of similar nodes that connect every group; nodes: node, first_id, drawn."""
     placed = nodes.select("node", F.explode("drawn").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("bucket")
@@ -298,15 +349,18 @@ def _links(nodes: DataFrame, documents: DataFrame, rarity: np.ndarray, scratch:
     texts = texts.where(F.unhex(F.md5("text")) == F.col("node"))
     packs = scratch.keep("packs", texts.select("node", _packer(rarity)(F.col("text")).alias("pack")).dropDuplicates(["node"]))
 
-    links, turn = [], 0
+    links, turn, rare = [], 0, None
     for rounds in ROUNDS:
         if links:
-            placed = scratch.keep("by_shingle", _by_rare_shingles(placed, packs, scratch))
+            rare = scratch.keep("by_shingle", _by_rare_shingles(placed, packs, counts, scratch))
+            placed = rare.where("early").select("node", "bucket", "label")
         for _ in range(rounds):
             found, placed = _round(placed, packs, turn, scratch)
             links.append(found)
             turn += 1
-    scratch.forget("packs", "wanted", "doubtful", "sampled", "by_shingle", f"placed{turn - 1}")
+    rest = _not_compared(rare, reduce(DataFrame.union, links), scratch)
+    links.append(scratch.keep("last_links", _compared(rest, packs)).select("leader", "node"))
+    scratch.forget("packs", "wanted", "doubtful", "rare", "by_shingle", "classed", "not_compared", f"placed{turn - 1}")
     return reduce(DataFrame.union, links)
 
 
@@ -318,13 +372,14 @@ def _node(text: Column, doc_id: Column) -> Column:
 def _classified(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every document's node, and for each node its class and whether the class is kept in it."""
     scratch = Scratch(documents.sparkSession, "near-duplicates")
-    rarity = shingle_rarity(documents)
+    counts, texts = shingle_counts(documents)
+    rarity = _rarity(counts, texts)
     node = _node(F.col("text"), F.col("doc_id"))
     placed = documents.select("doc_id", node.alias("node"), _drawer(rarity)(F.col("text")).alias("drawn"))
     placed = scratch.keep("placed", placed)
     nodes = placed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("drawn").alias("drawn"), F.count("*").alias("n"))
     nodes = scratch.keep("nodes", nodes)
-    found = components(_links(nodes.where(F.size("drawn") > 0), documents, rarity, scratch))
+    found = components(_links(nodes.where(F.size("drawn") > 0), documents, counts, rarity, scratch))
     named = nodes.select("node", "first_id", "n").join(found, "node", "left")
     named = named.select("node", "first_id", "n", F.coalesce("component", "node").alias("component"))
     first = F.min(F.struct(F.isnull("first_id"), "first_id", "node")).alias("first")

@@ -68,6 +68,18 @@ def test_large_groups_of_barely_similar_copies_equal_all_pairs(spark):
     assert sum(found[i] == exact.get(i, i) for i in range(500)) >= 490
 
 
+def test_texts_left_by_the_rounds_are_all_compared(spark, monkeypatch):
+    """However few rounds there are, a text that is similar to some members of a group only joins it."""
+    monkeypatch.setattr(near_duplicates, "ROUNDS", (1, 1))
+    base = prose("base", 200, distinct=True)
+    documents = table(spark, [_edited(base, 2 + i % 3, i) for i in range(150)])
+    rarity = near_duplicates.shingle_rarity(documents)
+    packs = [r[0] for r in documents.orderBy("doc_id").select(near_duplicates._packer(rarity)(documents.text)).collect()]
+    links = [(i, j) for i in range(150) for j in range(i) if near_duplicates.weighted_jaccard(packs[i], packs[j]) >= near_duplicates.SIMILAR]
+    exact = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert _classes(documents) == {i: exact.get(i, i) for i in range(150)}
+
+
 def test_odd_rows(spark):
     rows = [(0, None), (1, None), (2, ""), (3, ""), (4, "!!"), (5, "??"), (6, "one"), (7, "One"), (7, "One"), (None, "other words")]
     found = near_duplicates.near_duplicate_classes(table(spark, rows)).collect()
