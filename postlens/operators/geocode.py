@@ -216,9 +216,13 @@ def key_counts(posts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def geocode_profiles(posts: DataFrame, cache: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Attach geo_lon, geo_lat, hit and negative_hit for `profile_key`."""
-    resolved = resolve_keys(key_counts(posts, "profile_key"), cache, gazetteer)
+def geocode_profiles(posts: DataFrame, cache: DataFrame, gazetteer: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
+    """Attach geo_lon, geo_lat, hit and negative_hit for `profile_key`.
+
+    `keyed` are rows with at least the keys of `posts`, for posts that are
+    costly to compute: their keys are then counted there.
+    """
+    resolved = resolve_keys(key_counts(posts if keyed is None else keyed, "profile_key"), cache, gazetteer)
     per_key = resolved.select(
         F.col("address_key").alias("profile_key"),
         "rows",
@@ -392,12 +396,13 @@ def location_method() -> Column:
     )
 
 
-def locate(posts: DataFrame, cache: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def locate(posts: DataFrame, cache: DataFrame, gazetteer: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
     """Add location, longitude, latitude and method.
 
-    `posts` carries point, vertex and the keys of `with_address_keys`.
+    `posts` carries point, vertex and the keys of `with_address_keys`; for
+    `keyed` see `geocode_profiles`.
     """
-    geocoded = geocode_profiles(posts, cache, gazetteer)
+    geocoded = geocode_profiles(posts, cache, gazetteer, keyed)
     located = geocoded.withColumn("location", resolved_location())
     return located.select(
         "*",

@@ -198,9 +198,10 @@ class Inputs:
             "kafka_partition", "kafka_offset", "kafka_ts", "value", "reason"
         )
 
-    def locate_posts(self) -> DataFrame:
-        """Every valid message as a located post row (computed, not stored)."""
-        located = locate(self.valid_posts, self.cache, self.gazetteer)
+    def locate_posts(self, posts: DataFrame | None = None) -> DataFrame:
+        """Every valid message, or those of them given, as a located post row (computed, not stored)."""
+        valid = self.valid_posts
+        located = locate(valid if posts is None else posts, self.cache, self.gazetteer, keyed=valid)
         return located.select(*POST_COLUMNS, *[c for c in INTERNAL_COLUMNS if c not in POST_COLUMNS])
 
     @cached_property
@@ -218,11 +219,15 @@ class Inputs:
 
     @cached_property
     def current(self) -> DataFrame:
-        """Current version of each post id (latest received), stored once."""
+        """Current version of each post id (latest received), stored once.
+
+        Picked from the staged log before they are located, so reports over
+        current posts need no located copy of the whole log.
+        """
         return self._materialized(
             "current",
             ("post_messages", "geocode_cache", "gazetteer"),
-            lambda path: write_by_day(current_posts(self.enriched), path, all_columns=True),
+            lambda path: write_by_day(self.locate_posts(current_posts(self.valid_posts)), path, all_columns=True),
         )
 
 
