@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,24 @@ def test_texts_left_by_the_rounds_are_all_compared(spark, monkeypatch):
     assert _classes(documents) == {i: exact.get(i, i) for i in range(150)}
 
 
+def test_similar_texts_always_share_one_of_their_rarest_shingles(spark):
+    base = [prose(f"base{k}", 120, distinct=True) for k in range(3)]
+    documents = table(spark, [_edited(base[i % 3], 1 + i % 4, i) for i in range(120)])
+    counts, texts = near_duplicates.shingle_counts(documents)
+    pack = near_duplicates._packer(near_duplicates._rarity(counts, texts))(documents.text).alias("pack")
+    packs = documents.select("doc_id", pack)
+    rows = packs.select("pack", near_duplicates._rare_end(counts)(packs.pack).alias("rare")).collect()
+    similar = 0
+    for one, other in combinations(rows, 2):
+        if near_duplicates.weighted_jaccard(one.pack, other.pack) >= near_duplicates.SIMILAR:
+            similar += 1
+            light, heavy = sorted((one.rare, other.rare), key=lambda r: r.weight)
+            enough = near_duplicates.SHARED * (light.weight + heavy.weight)
+            left = {s.bucket: s.left for s in heavy.shingles}
+            assert any(min(s.left, left.get(s.bucket, 0)) >= enough for s in light.shingles)
+    assert similar > 100
+
+
 def test_odd_rows(spark):
     rows = [(0, None), (1, None), (2, ""), (3, ""), (4, "!!"), (5, "??"), (6, "one"), (7, "One"), (7, "One"), (None, "other words")]
     found = near_duplicates.near_duplicate_classes(table(spark, rows)).collect()
