@@ -15,10 +15,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from postlens.operators.archive import current_posts
 from postlens.operators.geocode import extract_geocodes, import_cache
 from postlens.operators.parse import conform_posts
 from postlens.operators.topics import keyword_hit_counts, phrase_words, topics_expression, tracked_expression
 from postlens.plans import jobs, streams
+from postlens.plans.inputs import Inputs
 from postlens.schemas import GAZETTEER_SCHEMA, POST_COLUMNS
 from postlens.sinks.retention import expire_stores, rolling_windows
 from postlens.sinks.stores import Sink, read_store_rows
@@ -65,6 +67,20 @@ def test_streams_read_a_log_stored_as_a_folder(spark, copied):
     assert set(stores.values()) == {jobs.enrich_posts_batch(spark, source).count()}
 
 
+def test_current_posts_need_no_located_copy_of_the_log(spark, monkeypatch):
+    source, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="postlens-tables-")
+    for name in ("topic_rules", "geocode_cache", "gazetteer"):
+        shutil.copy(f"{source}/{name}.parquet", folder)
+    log = [post(id=10**18 + i % 20, retweet_count=i) for i in range(50)]
+    messages(spark, log).write.parquet(f"{folder}/post_messages.parquet")
+    inp = Inputs(spark, folder)
+    expected = current_posts(inp.locate_posts())
+    monkeypatch.setattr(Inputs, "enriched", None)
+    columns = [c for c in expected.columns if c != "ts_ms"]
+    rows = Counter(map(str, inp.current.select(columns).collect()))
+    assert rows == Counter(map(str, expected.select(columns).collect())) and rows.total() == 20
+
+
 def test_thousands_of_keywords_and_phrases(spark):
     rules = [TopicRule(i, f"t{i}", (f"p{i}x q{i}",), (f"key{i}x",), ((f"p{i}x", f"q{i}"),)) for i in range(12_000)]
     posts = spark.createDataFrame([("has KEY7x and key11999x",), ("q5 then p5x",), ("none",)], "text string")
