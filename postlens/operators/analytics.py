@@ -329,10 +329,14 @@ def author_sessions(current: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def approx_distinct_authors_per_topic(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per product (1% rel. error)."""
+def approx_distinct_authors_per_topic(current: DataFrame, bits: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct authors per product (2^14 registers: 0.8% rel. error).
+
+    The sketch is one value of each group; `approx_count_distinct` would
+    spread its registers over more than a thousand columns.
+    """
     return by_topic(current, "user_name").groupBy("topic").agg(
-        F.approx_count_distinct("user_name", rsd).cast("bigint").alias("authors")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_name", bits)).alias("authors")
     )
 
 

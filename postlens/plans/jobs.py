@@ -536,7 +536,7 @@ def tracked_vs_tagged_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_authors_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct authors per product (HyperLogLog++)."""
+    """Estimated distinct authors per product (HyperLogLog sketches)."""
     return A.approx_distinct_authors_per_topic(_current(_inputs(spark, tables_dir)))
 
 

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from postlens.operators.analytics import approx_distinct_authors_per_topic
 from postlens.operators.archive import current_posts
 from postlens.operators.geocode import extract_geocodes, import_cache
 from postlens.operators.parse import conform_posts
@@ -81,6 +82,14 @@ def test_current_posts_need_no_located_copy_of_the_log(spark, monkeypatch):
     assert rows == Counter(map(str, expected.select(columns).collect())) and rows.total() == 20
 
 
+def test_estimates_of_few_authors_are_exact(spark):
+    """The registers of an estimate are one value, so a group of any size has a row of a few columns."""
+    rows = [([f"t{n}"], f"author{n}x{i}") for n in range(50, 250, 10) for i in range(n)]
+    posts = spark.createDataFrame(rows, "topics array<string>, user_name string")
+    found = {r.topic: r.authors for r in approx_distinct_authors_per_topic(posts).collect()}
+    assert found == {f"t{n}": n for n in range(50, 250, 10)}
+
+
 def test_thousands_of_keywords_and_phrases(spark):
     rules = [TopicRule(i, f"t{i}", (f"p{i}x q{i}",), (f"key{i}x",), ((f"p{i}x", f"q{i}"),)) for i in range(12_000)]
     posts = spark.createDataFrame([("has KEY7x and key11999x",), ("q5 then p5x",), ("none",)], "text string")
