@@ -60,6 +60,16 @@ def test_matching_pairs_as_many_nodes_as_possible():
     assert size == 8
 
 
+def test_long_lists_are_matched_in_full():
+    items = [f"<li>entry {i}<p>read on</p></li>" for i in range(700)]
+    one, other = parse(f"<ul>{''.join(items)}</ul>"), parse(f"<ul><li>new</li>{''.join(items[:300] + items[310:])}<li>last</li></ul>")
+    size, pairs = match(one, other)
+    assert [a.text for a, b in pairs if a.label == "#" and a.text == b.text].count("read on") == 690
+    assert {a.text for a, b in pairs if a.text == b.text} >= {f"entry {i}" for i in range(700) if not 300 <= i < 310}
+    # The page, the list, and for each entry that both have: itself, its paragraph and two equal texts.
+    assert size >= 2 + 690 * 6
+
+
 def test_every_page_comes_back_once(spark):
     pick = random.Random(1)
     rows = [(i, f"http://{pick.choice(['a.example', 'a.example', 'b.example'])}/{i}", _page(i, [prose(i, 20)])) for i in range(300)]
