@@ -24,7 +24,7 @@ from postlens.operators.geocode import import_cache, locate
 from postlens.operators.parse import parse_messages
 from postlens.operators.topics import phrase_words
 from postlens.schemas import POST_COLUMNS, TABLE_SCHEMAS
-from postlens.sinks.archive import write_by_day
+from postlens.sinks.archive import with_day, write_by_day
 from postlens.sinks.files import file_versions
 from postlens.sources.messages import read_post_messages, spread_for_parsing
 from postlens.sources.settings import (
@@ -222,13 +222,16 @@ class Inputs:
         """Current version of each post id (latest received), stored once.
 
         Picked from the staged log before they are located, so reports over
-        current posts need no located copy of the whole log.
+        current posts need no located copy of the whole log.  Nearly all reports
+        read every day, so the rows are stored as they were grouped, by id, and
+        not shuffled once more to be ordered by day.
         """
-        return self._materialized(
-            "current",
-            ("post_messages", "geocode_cache", "gazetteer"),
-            lambda path: write_by_day(self.locate_posts(current_posts(self.valid_posts)), path, all_columns=True),
-        )
+
+        def write(path: str) -> None:
+            located = self.locate_posts(current_posts(self.valid_posts))
+            with_day(located.withColumn("ts_ms", F.col("timestamp").cast("bigint"))).write.mode("overwrite").parquet(path)
+
+        return self._materialized("current", ("post_messages", "geocode_cache", "gazetteer"), write)
 
 
 _INPUTS: dict[tuple, tuple[tuple, Inputs]] = {}

@@ -20,7 +20,7 @@ from postlens.operators.archive import current_posts
 from postlens.operators.geocode import extract_geocodes, import_cache
 from postlens.operators.parse import conform_posts
 from postlens.operators.topics import keyword_hit_counts, phrase_words, topics_expression, tracked_expression
-from postlens.plans import jobs, streams
+from postlens.plans import inputs, jobs, streams
 from postlens.plans.inputs import Inputs
 from postlens.schemas import GAZETTEER_SCHEMA, POST_COLUMNS
 from postlens.sinks.retention import expire_stores, rolling_windows
@@ -82,6 +82,17 @@ def test_current_posts_need_no_located_copy_of_the_log(spark, monkeypatch):
     assert rows == Counter(map(str, expected.select(columns).collect())) and rows.total() == 20
 
 
+def test_current_posts_are_stored_without_ordering_them_by_day(spark, monkeypatch):
+    source, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="postlens-tables-")
+    for name in ("topic_rules", "geocode_cache", "gazetteer"):
+        shutil.copy(f"{source}/{name}.parquet", folder)
+    messages(spark, [post(id=10**18 + i % 20) for i in range(50)]).write.parquet(f"{folder}/post_messages.parquet")
+    monkeypatch.setattr(inputs, "write_by_day", None)
+    rows = Inputs(spark, folder).current.select("id", "ts_ms", "timestamp", "day", "date").collect()
+    assert len({r.id for r in rows}) == len(rows) == 20
+    assert all(r.ts_ms == int(r.timestamp) and str(r.day) == r.date[:10] for r in rows)
+
+
 def test_estimates_of_few_authors_are_exact(spark):
     """The registers of an estimate are one value, so a group of any size has a row of a few columns."""
     rows = [([f"t{n}"], f"author{n}x{i}") for n in range(50, 250, 10) for i in range(n)]
