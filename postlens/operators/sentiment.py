@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import tokens
 from postlens.operators.analytics import by_topic
+from postlens.sinks.scratch import Scratch
 
 FAVOURABLE = r"[👍😀😁😃😄😊😍🙌🎉💯✨🚀🔥❤]|[:;=]-?[)D](?!\w)"
 UNFAVOURABLE = r"[👎😠😡😞😢😭😤💔🙃🤔🤬🤮]|[:=]-?[(](?!\w)"
@@ -48,6 +49,8 @@ def topic_sentiment(posts: DataFrame) -> DataFrame:
     words = with_words(posts)
     known = words.where("label IS NOT NULL AND size(words) > 0").groupBy("words").agg(F.avg("label").alias("mean"))
     known = known.where("mean != 0.5").select("words", F.round("mean").alias("label"))
+    # Stored, as it is read three times and each time would take the signs out of all posts again.
+    known = Scratch(posts.sparkSession, "sentiment").keep("known", known)
     held_out = F.pmod(F.xxhash64("words"), F.lit(SPLITS)) == 0
     sizes = {r.label: r["count"] for r in known.where(~held_out).groupBy("label").count().collect()}
     if len(sizes) < 2:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from postlens.operators.analytics import topic_cooccurrence
 from postlens.operators.sentiment import topic_sentiment, with_words
 from postlens.operators.spatial import geo_clusters
@@ -43,6 +45,19 @@ def test_posts_without_signs_are_judged(spark):
     assert liked.low < 0.8 < liked.high and disliked.low < 0.1 < disliked.high
 
 
+def test_every_post_is_read_once_to_learn_and_once_to_judge(spark):
+    read, pick = spark.sparkContext.accumulator(0), random.Random(6)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    posts = _posts(spark, [(_text(pick, i % 2 == 0, True), ["A"], "2026-05-04 10:00:00") for i in range(400)])
+    posts = posts.withColumn("text", F.udf(counted).asNondeterministic()("text"))
+    assert topic_sentiment(posts).first().posts == 400
+    assert read.value <= 2 * 400
+
+
 def test_without_labels_of_both_kinds_there_is_no_result(spark):
     assert topic_sentiment(_posts(spark, [])).count() == 0
     assert topic_sentiment(_posts(spark, [("fine 👍", ["A"], "2026-05-04 10:00:00")] * 9)).count() == 0
