@@ -9,10 +9,13 @@ cubes so small that any two points in one are within reach of each other:
   linking cubes, not posts.
 
 Whether a point has enough posts within reach, or two cubes have dense points
-within reach, is told from the bounds of what the cubes hold.  Where bounds do
-not tell, both sides are halved along each axis and their parts compared, until
-the parts are small enough to compare their points.  Most pairs are settled at
-once, so a city with millions of points costs little more than a village.
+within reach, is told in one of two ways.  Most cubes hold a few points: these
+are sent to the cubes around them and compared there at once, so that only what
+is within reach leaves the comparison.  Around a crowded cube the bounds of what
+the cubes hold are compared instead.  Where bounds do not tell, both sides are
+halved along each axis and their parts compared, until the parts are small
+enough to compare their points.  So a city with millions of points costs little
+more than a village.
 """
 
 from __future__ import annotations
@@ -34,6 +37,9 @@ REACH_KM = 10.0
 #: Two parts are compared point by point if they have at most so many pairs.
 FEW_PAIRS = 256
 
+#: A cube with more points is crowded; two others have few pairs.
+FEW_POINTS = math.isqrt(FEW_PAIRS)
+
 #: Bounds decide only beyond this relative distance from the reach; rounding errors are far smaller.
 _ROUNDING = 1e-9
 
@@ -44,9 +50,14 @@ def _chord(km: float) -> float:
     return 2 * math.sin(km / (2 * EARTH_RADIUS_KM))
 
 
+def _side(reach_km: float) -> float:
+    """The side of a cube at level 0; its diagonal is just below the reach."""
+    return _chord(reach_km) * (1 - 10 * _ROUNDING) / math.sqrt(3)
+
+
 def _cube(level: int, reach_km: float) -> Column:
-    """The cube of a point; its diagonal at level 0 is just below the reach, and each level halves it."""
-    side = _chord(reach_km) * (1 - 10 * _ROUNDING) / math.sqrt(3) / 2**level
+    """The cube of a point; each level halves its sides."""
+    side = _side(reach_km) / 2**level
     return F.struct(*[F.floor(F.col(a) / F.lit(side)).cast("long").alias(a) for a in _AXES])
 
 
@@ -66,31 +77,64 @@ def _parts(points: DataFrame, level: int, reach_km: float, side: str) -> DataFra
     return held.select(*[F.col(c).alias(f"{side}_{c}") for c in held.columns])
 
 
-def _neighbours(cube: Column, reach_km: float) -> Column:
-    """The cubes, up to two away on each axis, that the globe's surface can pass through."""
-    side = _chord(reach_km) / math.sqrt(3)
+def _node(cube: Column, reach_km: float) -> Column:
+    """A short name of a level 0 cube: its place in one number, unless the reach is a few metres only."""
+    bits = 21
+    if 1 / _side(reach_km) >= 2 ** (bits - 1) - 4:
+        return cube
+    x, y, z = (cube[a] + 2 ** (bits - 1) for a in _AXES)
+    return F.shiftleft(x, 2 * bits).bitwiseOR(F.shiftleft(y, bits)).bitwiseOR(z)
+
+
+def _around(cube: Column, reach_km: float, low: dict[str, Column], high: dict[str, Column]) -> Column:
+    """The cubes on the globe's surface that can hold a point within reach of the box from `low` to `high` in `cube`."""
+    side = _side(reach_km)
     steps = F.array(*[F.struct(*[F.lit(s).alias(a) for a, s in zip(_AXES, step)]) for step in product(range(-2, 3), repeat=3)])
     near = F.transform(steps, lambda s: F.struct(*[(cube[a] + s[a]).cast("long").alias(a) for a in _AXES]))
 
-    def on_surface(c: Column) -> Column:
-        centre = F.sqrt(sum((F.pow((c[a] + 0.5) * side, 2) for a in _AXES), F.lit(0.0)))
-        return F.abs(centre - 1) <= side
+    def reached(c: Column) -> Column:
+        centre = F.sqrt(sum(((c[a] + 0.5) * side * ((c[a] + 0.5) * side) for a in _AXES), F.lit(0.0)))
+        gaps = [F.greatest(F.lit(0.0), c[a] * side - high[a], low[a] - (c[a] + 1) * side) for a in _AXES]
+        return (F.abs(centre - 1) <= side) & (sum((g * g for g in gaps), F.lit(0.0)) <= (_chord(reach_km) * (1 + _ROUNDING)) ** 2)
+
+    return F.filter(near, reached)
 
-    return F.filter(near, on_surface)
+
+def _few_in_reach(left: DataFrame, right: DataFrame, keys: list[str], reach_km: float) -> DataFrame:
+    """Keys and r_posts of all pairs of points within reach, where the right one's cube is not crowded.
+
+    With both nodes as keys, neither cube is.
+    """
+    place = {a: F.col(a) for a in _AXES}
+    sent = left.where(F.col("cube_points") <= FEW_POINTS) if len(keys) == 2 else left
+    sent = sent.withColumn("to", F.explode(_around(_cube(0, reach_km), reach_km, place, place)))
+    sent = sent.select(_node(F.col("to"), reach_km).alias("r_cube_node"), *[F.col(c).alias(f"l_{c}") for c in ("node", "longitude", "latitude")])
+    if len(keys) == 2:
+        sent = sent.where("l_node < r_cube_node")
+    there = right.where(F.col("cube_points") <= FEW_POINTS).select(
+        F.col("cube_node").alias("r_cube_node"), *[F.col(c).alias(f"r_{c}") for c in ("node", "longitude", "latitude", "posts")]
+    )
+    near = haversine_km(*[F.col(c) for c in ("l_longitude", "l_latitude", "r_longitude", "r_latitude")]) <= reach_km
+    return sent.join(there, "r_cube_node").where(near).groupBy(*keys).agg(F.sum("r_posts").alias("r_posts"))
 
 
 def _within_reach(scratch: Scratch, name: str, left: DataFrame, right: DataFrame, keys: list[str], needed: int, reach_km: float) -> DataFrame:
     """The keys (of l_node, r_node) for which at least `needed` posts of `right` are within reach of `left`.
 
-    Both sides have node, x, y, z, longitude, latitude and posts.  With both
-    nodes as keys, each pair of different nodes is looked at once.
+    Both sides have node, x, y, z, longitude, latitude and posts, and of their
+    level 0 cube its name cube_node and its points in `right`, cube_points.
+    With both nodes as keys, which are cubes then, each pair of different nodes
+    is looked at once.
     """
-    l_parts, r_parts = _parts(left, 0, reach_km, "l"), _parts(right, 0, reach_km, "r")
-    around = l_parts.withColumn("r_cube", F.explode(_neighbours(F.col("l_cube"), reach_km)))
-    pairs = around.join(r_parts, "r_cube")
+    found = scratch.keep(f"{name}-few", _few_in_reach(left, right, keys, reach_km))
+    crowded = _parts(right.where(F.col("cube_points") > FEW_POINTS), 0, reach_km, "r")
+    low, high = ({a: F.col(f"r_{a}_{end}") for a in _AXES} for end in ("min", "max"))
+    around = crowded.withColumn("l_cube", F.explode(_around(F.col("r_cube"), reach_km, low, high)))
+    pairs = around.join(_parts(left, 0, reach_km, "l"), "l_cube")
     if len(keys) == 2:
-        pairs = pairs.where("l_node < r_node")
-    reach, level, found = _chord(reach_km), 0, None
+        # Two crowded cubes find each other from both sides.
+        pairs = pairs.where((F.col("l_node") < F.col("r_node")) | ((F.col("l_points") <= FEW_POINTS) & (F.col("l_node") != F.col("r_node"))))
+    reach, level = _chord(reach_km), 0
     while True:
         gaps = [F.greatest(F.lit(0.0), F.col(f"l_{a}_min") - F.col(f"r_{a}_max"), F.col(f"r_{a}_min") - F.col(f"l_{a}_max")) for a in _AXES]
         spans = [F.greatest(F.col(f"l_{a}_max") - F.col(f"r_{a}_min"), F.col(f"r_{a}_max") - F.col(f"l_{a}_min")) for a in _AXES]
@@ -107,9 +151,7 @@ def _within_reach(scratch: Scratch, name: str, left: DataFrame, right: DataFrame
             few = few.join(own.select(*[F.col(c).alias(f"{side}_{c}") for c in own.columns]), [f"{side}_node", f"{side}_cube"])
         few = few.where(haversine_km(*[F.col(c) for c in ("l_longitude", "l_latitude", "r_longitude", "r_latitude")]) <= reach_km)
         counts = judged.where("state = 'near'").select(*keys, "r_posts").union(few.select(*keys, "r_posts"))
-        if found is not None:
-            counts = counts.union(found)
-        found = scratch.keep(f"{name}-found-{level}", counts.groupBy(*keys).agg(F.sum("r_posts").alias("r_posts")))
+        found = scratch.keep(f"{name}-found-{level}", counts.union(found).groupBy(*keys).agg(F.sum("r_posts").alias("r_posts")))
 
         enough = found.where(F.col("r_posts") >= needed).select(*keys)
         unsettled = judged.where("state = 'open'").join(enough, keys, "left_anti")
@@ -135,17 +177,17 @@ def hotspots(posts: DataFrame, dense_posts: int = DENSE_POSTS, reach_km: float =
     # Posts at one point are handled as one, with their number.
     points = placed.groupBy("longitude", "latitude").agg(F.count("*").alias("posts"), first.alias("first"))
     x, y, z = unit_vector(F.col("longitude"), F.col("latitude"))
-    points = points.select("*", x.alias("x"), y.alias("y"), z.alias("z")).withColumn("node", _cube(0, reach_km))
+    points = points.select("*", x.alias("x"), y.alias("y"), z.alias("z")).withColumn("cube_node", _node(_cube(0, reach_km), reach_km))
     points = scratch.keep("points", points)
+    held = points.groupBy("cube_node").agg(F.count("*").alias("cube_points"), F.sum("posts").alias("cube_posts"))
+    points = scratch.keep("held-points", points.join(held, "cube_node").withColumn("node", F.col("cube_node")))
+    scratch.forget("points")
 
-    full = points.groupBy("node").agg(F.sum("posts").alias("held")).where(F.col("held") >= dense_posts).select("node")
-    full = scratch.keep("full", full)
-    own = F.struct("longitude", "latitude")
-    thin = points.join(full, "node", "left_anti").withColumn("cube", F.col("node")).withColumn("node", own)
-    thin = scratch.keep("thin", thin)
+    full, own = F.col("cube_posts") >= dense_posts, F.struct("longitude", "latitude")
+    thin = points.where(~full).withColumn("node", own)
     enough = _within_reach(scratch, "dense", thin, points, ["l_node"], dense_posts, reach_km)
-    dense = thin.join(enough.withColumnRenamed("l_node", "node"), "node", "left_semi").withColumn("node", F.col("cube")).drop("cube")
-    dense = scratch.keep("all-dense", points.join(full, "node", "left_semi").unionByName(dense))
+    dense = thin.join(enough.withColumnRenamed("l_node", "node"), "node", "left_semi").withColumn("node", F.col("cube_node"))
+    dense = scratch.keep("all-dense", points.where(full).unionByName(dense))
 
     links = _within_reach(scratch, "links", dense, dense, ["l_node", "r_node"], 1, reach_km)
     cubes = dense.groupBy("node").agg(F.sum("posts").alias("posts"), F.min("first").alias("first"))

@@ -9,6 +9,7 @@ from conftest import data_dir
 from postlens.operators.hotspots import hotspots
 from postlens.plans import jobs
 from postlens.plans.inputs import inputs_for
+from postlens.sinks.scratch import Scratch
 
 
 def _all_pairs(posts: list[tuple], needed: int, reach: float) -> dict:
@@ -71,3 +72,29 @@ def test_hotspots_of_the_tables(spark, folder):
     tables = data_dir(folder)
     posts = [tuple(r) for r in inputs_for(spark, tables).current.select("id", "longitude", "latitude").collect()]
     assert _rows(jobs.map_hotspots(spark, tables)) == _all_pairs(posts, 10, 10.0)
+
+
+def _made_up(places) -> list[tuple]:
+    return [(str(i), float(lon), float(lat)) for i, (lon, lat) in enumerate(places, 1)]
+
+
+def test_points_of_a_crowded_cube_count_those_of_its_neighbours(spark):
+    pick = np.random.default_rng(8)
+    posts = _made_up(np.r_[pick.normal([20, 5], 0.012, (24, 2)), pick.normal([20.05, 5.05], 0.03, (24, 2))])
+    expected = _all_pairs(posts, 30, 10.0)
+    assert expected and _found(spark, posts, 30, 10.0) == expected
+
+
+def test_scattered_posts_are_compared_without_tables_of_pairs(spark, monkeypatch):
+    """Whatever grows with the pairs of neighbouring places must not be stored; only crowded cubes need such tables."""
+    rows, keep = {}, Scratch.keep
+
+    def counted(self, name, table):
+        kept = keep(self, name, table)
+        rows[name] = kept.count()
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", counted)
+    posts = _made_up(np.random.default_rng(9).uniform([10, 0], [10.6, 0.6], (250, 2)))
+    assert _found(spark, posts) == _all_pairs(posts, 10, 10.0)
+    assert rows["dense-pairs-0"] == rows["links-pairs-0"] == 0
