@@ -8,12 +8,15 @@ stored earlier, and can run between micro-batches at any interval.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.parse import deleted_post_ids
 from postlens.sinks.files import exists
-from postlens.sinks.stores import Sink, purge_store, read_store_rows
+from postlens.sinks.scratch import Scratch
+from postlens.sinks.stores import MAX_PARALLEL_WRITES, Sink, purge_store, read_store_rows
 
 _SCHEMA = "id string, batch_id bigint"
 
@@ -48,15 +51,24 @@ def without_deleted(rows: DataFrame, deleted: DataFrame) -> DataFrame:
 def remove_deleted(spark: SparkSession, sinks: list[Sink], root: str) -> list[str]:
     """Remove deleted posts from every store, permanent or rolling; returns the names of the stores that had any.
 
-    A store without such a post keeps its files.
+    A store without such a post keeps its files.  The deleted posts that a store
+    holds are few: they are found once, from its ids alone, and noted in a table,
+    so that the rewrite need not shuffle whole rows.  Stores are independent and
+    are rewritten at the same time.
     """
-    deleted, changed = deleted_posts(spark, root), []
-    for sink in sinks:
-        if not sink.supported or read_store_rows(spark, sink, root).select("id").join(deleted, "id", "left_semi").isEmpty():
-            continue
-        purge_store(spark, sink, root, lambda rows: without_deleted(rows, deleted))
-        changed.append(sink.name)
-    return changed
+    deleted = deleted_posts(spark, root)
+
+    def purge(sink: Sink) -> bool:
+        held = read_store_rows(spark, sink, root).select("id").join(deleted, "id", "left_semi").distinct()
+        held = Scratch(spark, "deletions").keep("held", held)
+        if held.isEmpty():
+            return False
+        purge_store(spark, sink, root, lambda rows: rows.join(held, "id", "left_anti"))
+        return True
+
+    supported = [s for s in sinks if s.supported]
+    with ThreadPoolExecutor(max_workers=max(1, min(len(supported), MAX_PARALLEL_WRITES))) as pool:
+        return [s.name for s, changed in zip(supported, pool.map(purge, supported)) if changed]
 
 
 def removal_report(rows: DataFrame, deleted: DataFrame) -> DataFrame:

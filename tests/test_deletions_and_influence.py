@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from threading import Barrier
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from postlens.operators.influence import author_influence
 from postlens.operators.parse import deleted_post_ids, rejected_messages
 from postlens.plans import jobs, streams
 from postlens.plans.inputs import inputs_for
+from postlens.sinks import deletions
 from postlens.sinks.deletions import deleted_posts, note_deleted, remove_deleted, removal_report, without_deleted
 from postlens.sinks.snapshots import current_snapshot
 from postlens.sinks.stores import fan_out, read_store_rows, sinks_from_rows, store_path
@@ -58,6 +60,16 @@ def test_deleted_posts_leave_every_store_and_stay_out(spark):
     assert _stores(spark, sinks, root) == after
 
 
+def test_stores_are_rewritten_at_the_same_time(spark, monkeypatch):
+    inp, root = inputs_for(spark, data_dir("sf0.001")), tempfile.mkdtemp(prefix="postlens-deletes-")
+    sinks = [s for s in sinks_from_rows(inp.sinks) if s.supported]
+    fan_out(spark, inp.enriched, sinks, 0, root)
+    note_deleted(rejected_messages(messages(spark, [_notice(int(inp.enriched.first().id))])), root, 0)
+    together = Barrier(len(sinks), timeout=120)
+    monkeypatch.setattr(deletions, "purge_store", lambda *_: together.wait())
+    assert remove_deleted(spark, sinks, root) == [s.name for s in sinks]
+
+
 def test_stream_honours_notices(spark):
     """Notices of the stream's own log, with the ids of posts that are in it."""
     folder, work = data_dir("sf0.001"), tempfile.mkdtemp(prefix="postlens-deletes-")
