@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.sinks.scratch import Scratch
+
 ARRIVAL_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 
 
@@ -32,8 +34,18 @@ def latest_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 
 def current_posts(enriched: DataFrame) -> DataFrame:
-    """The current version of each post id: its most recently received row."""
-    return latest_by_key(enriched, "id", ARRIVAL_ORDER)
+    """The current version of each post id: its most recently received row.
+
+    Most ids arrive once.  Those that may not have are told first, by their
+    hashes alone, so that only their rows are sorted and shuffled to find the
+    latest; all others stay where they are.  The hashes are written to a table,
+    which is broadcast while it is small.
+    """
+    hashed = enriched.withColumn("__id_hash", F.xxhash64("id"))
+    repeated = hashed.groupBy("__id_hash").agg(F.count("*").alias("n")).where("n > 1").select("__id_hash")
+    repeated = Scratch(enriched.sparkSession, "current_posts").keep("repeated", repeated)
+    latest = latest_by_key(hashed.join(repeated, "__id_hash", "left_semi").drop("__id_hash"), "id", ARRIVAL_ORDER)
+    return hashed.join(repeated, "__id_hash", "left_anti").drop("__id_hash").unionByName(latest)
 
 
 def dedupe_redeliveries(messages: DataFrame) -> DataFrame:

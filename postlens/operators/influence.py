@@ -37,20 +37,30 @@ def author_influence(posts: DataFrame) -> DataFrame:
     step before added, and only to authors that are retweeted.  What all later
     steps can add to anyone is known from what is still on its way, so the
     steps end when that is too little to matter.
+
+    The links are dealt by who retweets once, and stay so for all steps.
     """
     spark, folder = posts.sparkSession, new_run_dir(posts.sparkSession, "influence")
     retweet_links(posts).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     # Only authors who retweet someone pass anything on.
-    added = links.select("user_name").distinct().withColumn("added", F.lit(1.0))
+    readers = links.select("user_name").distinct()
+    added = readers.select("user_name", F.lit(1.0).alias("added"), F.lit(True).alias("passes_on"))
+    passes_on = readers.select(F.col("user_name").alias("retweeted_user"), F.lit(True).alias("passes_on"))
+    dealt = links.join(passes_on, "retweeted_user", "left").select("user_name", "retweeted_user", "share", F.coalesce("passes_on", F.lit(False)).alias("passes_on"))
+    dealt = dealt.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_name").sortWithinPartitions("user_name").persist()
     step, moving = 0, float("inf")
-    while moving * PASSED_ON / (1 - PASSED_ON) > MOST_ERROR:
-        received = links.join(added, "user_name").groupBy(F.col("retweeted_user").alias("user_name"))
-        received = received.agg((PASSED_ON * F.sum(F.col("share") * F.col("added"))).alias("added"))
-        received.write.parquet(f"{folder}/added/step={step}")
-        added = spark.read.parquet(f"{folder}/added/step={step}")
-        moving = added.join(links.select("user_name").distinct(), "user_name", "left_semi").agg(F.sum("added")).first()[0] or 0.0
-        step += 1
+    try:
+        while moving * PASSED_ON / (1 - PASSED_ON) > MOST_ERROR:
+            received = dealt.join(added.where("passes_on").select("user_name", "added"), "user_name")
+            received = received.groupBy(F.col("retweeted_user").alias("user_name"), "passes_on")
+            received = received.agg((PASSED_ON * F.sum(F.col("share") * F.col("added"))).alias("added"))
+            received.write.parquet(f"{folder}/added/step={step}")
+            added = spark.read.parquet(f"{folder}/added/step={step}")
+            moving = added.where("passes_on").agg(F.sum("added")).first()[0] or 0.0
+            step += 1
+    finally:
+        dealt.unpersist()
     own = posts.select("user_name").union(links.select("retweeted_user")).distinct().withColumn("added", F.lit(1.0))
     every = own.unionByName(spark.read.schema("user_name string, added double").parquet(f"{folder}/added").drop("step"))
     every.groupBy("user_name").agg(F.sum("added").alias("influence")).write.parquet(f"{folder}/influence")

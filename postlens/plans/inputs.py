@@ -223,8 +223,8 @@ class Inputs:
 
         Picked from the staged log before they are located, so reports over
         current posts need no located copy of the whole log.  Nearly all reports
-        read every day, so the rows are stored as they were grouped, by id, and
-        not shuffled once more to be ordered by day.
+        read every day, so the rows are stored as they come, and not shuffled
+        once more to be ordered by day.
         """
 
         def write(path: str) -> None:

@@ -10,6 +10,7 @@ import os
 import shutil
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -211,3 +212,16 @@ def test_one_wrong_clock_does_not_drop_later_posts(spark):
     found = {r.hour_start.hour: r.posts for r in spark.table("clock").collect()}
     # Three posts of hour 0 (one with the wrong clock) and one of hour 1; the post of hour 0 that comes at 5 is too late.
     assert {h: n for h, n in found.items() if h < 5} == {0: 3, 1: 1}
+
+
+def test_posts_that_arrive_once_are_not_moved_to_find_the_current_ones(spark):
+    """Made-up rows: ids 0 to 89 arrive once, 90 to 99 twice, and two rows have no id."""
+    rows = spark.range(0, 112, numPartitions=3).select(
+        F.when(F.col("id") < 110, F.when(F.col("id") < 100, F.col("id")).otherwise(F.col("id") - 10).cast("string")).alias("id"),
+        F.lit(datetime(2026, 5, 4)).alias("kafka_ts"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+        F.spark_partition_id().alias("task"),
+    ).localCheckpoint()
+    found = current_posts(rows).select("*", F.spark_partition_id().alias("now")).collect()
+    assert {r.id: r.kafka_offset for r in found} == {None: 111, **{str(i): i if i < 90 else i + 10 for i in range(100)}}
+    assert len(found) == 101
+    assert all(r.now == r.task for r in found if r.id and int(r.id) < 90)
